@@ -139,7 +139,8 @@ def storage_cost(daily: DataFrame, price: float = 23, since: dt.date | str | Non
         daily.withColumn("month", month_start(F.col("usage_date")))
         .where(_since("month", since))
         .groupBy("month")
-        .agg(F.avg("total_storage_tb").cast("double").alias("avg_storage"))
+        # The exact decimal sum over the count; Spark's decimal avg would round to 7 places first.
+        .agg((F.sum("total_storage_tb").cast("double") / F.count("total_storage_tb")).alias("avg_storage"))
     )
     return monthly.withColumn("avg_storage_cost", F.col("avg_storage") * F.lit(float(price)))
 
