@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 # Wide enough for any integer-valued field and for epoch seconds with a fraction.
 _NUMBER = "decimal(38,9)"
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _path(key: str) -> str:
@@ -72,6 +75,6 @@ def json_epoch_timestamp(v: Column, key: str) -> Column:
     the NTZ epoch keeps the result independent of the session time zone.
     """
     seconds = F.try_variant_get(v, _path(key), "decimal(18,6)")
-    from_epoch = _EPOCH + F.make_dt_interval(secs=seconds)
+    from_epoch = _epoch() + F.make_dt_interval(secs=seconds)
     iso = F.try_variant_get(v, _path(key), "string").try_cast("timestamp_ntz")
     return F.when(seconds.isNotNull(), from_epoch).otherwise(iso)
