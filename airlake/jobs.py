@@ -103,6 +103,10 @@ def registry_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.unmatched_codes(loaded["master"][0], loaded["models"][0], loaded["engines"][0])
 
 
+def registry_reused_hex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.reused_hex_codes(load_master(spark, tables_dir))
+
+
 # Costs.
 
 

@@ -81,3 +81,15 @@ def unmatched_codes(master: DataFrame, models: DataFrame, engines: DataFrame) ->
     return counts("model", coded, "mfr_mdl_code", model_codes).unionByName(
         counts("engine", engined, "eng_mfr_mdl", engine_codes)
     )
+
+
+def reused_hex_codes(master: DataFrame) -> DataFrame:
+    """Hex codes held by more than one master record: ``mode_s_hex_code, records, owners``.
+
+    Each such code multiplies the enriched rows of its observations.
+    """
+    coded = master.where(F.col("mode_s_hex_code").isNotNull())
+    grouped = coded.groupBy("mode_s_hex_code").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("name").alias("owners")
+    )
+    return grouped.where(F.col("records") >= 2)
