@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,9 +126,15 @@ def write_clustered(df: DataFrame, path: str, column: str = "record_ts") -> None
     """Replace the table at ``path`` with ``df`` range-partitioned and sorted on ``column``.
 
     Each output file then covers a narrow slice of time, so Parquet min/max
-    statistics skip most files for a time-range filter.
+    statistics skip most files for a time-range filter. Range partitioning
+    samples its input in a job of its own; keeping the input on executor
+    disks lets the sample and the shuffle share one pass over the JSON.
     """
-    df.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode("overwrite").parquet(path)
+    kept = df.persist(StorageLevel.DISK_ONLY)
+    try:
+        kept.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode("overwrite").parquet(path)
+    finally:
+        kept.unpersist()
 
 
 def read_observations(spark: SparkSession, paths: list[str], precise_position: bool = False) -> DataFrame:
