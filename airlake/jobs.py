@@ -54,6 +54,16 @@ def path_date_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from airlake.plans.landing import arrival_lag
+
+    frames = []
+    for name, layout in (("flat_feed", FLAT_LAYOUT), ("snapshot_feed", SNAPSHOT_LAYOUT)):
+        files = table(spark, tables_dir, name).select(F.col("path").alias("name"), "modified_at")
+        frames.append(arrival_lag(files, Stage("", layout)))
+    return frames[0].unionByName(frames[1])
+
+
 # Registry.
 
 

@@ -122,17 +122,22 @@ def conform(flat_raw: DataFrame, snapshot_raw: DataFrame, precise_position: bool
     return conform_flat(flat_raw, precise_position).unionByName(conform_snapshot(snapshot_raw, precise_position))
 
 
-def write_clustered(df: DataFrame, path: str, column: str = "record_ts") -> None:
+def write_clustered(
+    df: DataFrame, path: str, column: str = "record_ts", tie_breakers: tuple[str, ...] = ("filename", "file_row_number")
+) -> None:
     """Replace the table at ``path`` with ``df`` range-partitioned and sorted on ``column``.
 
     Each output file then covers a narrow slice of time, so Parquet min/max
-    statistics skip most files for a time-range filter. Range partitioning
+    statistics skip most files for a time-range filter. The tie-breaking
+    columns split a single hot value (many NULL or equal times) across
+    partitions instead of sending it to one task. Range partitioning
     samples its input in a job of its own; keeping the input on executor
     disks lets the sample and the shuffle share one pass over the JSON.
     """
+    order = [column, *tie_breakers]
     kept = df.persist(StorageLevel.DISK_ONLY)
     try:
-        kept.repartitionByRange(F.col(column)).sortWithinPartitions(column).write.mode("overwrite").parquet(path)
+        kept.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
     finally:
         kept.unpersist()
 
@@ -236,6 +241,14 @@ def fleet_by_year(owned: DataFrame, hex_column: Column | None = None) -> DataFra
     )
 
 
+def monthly_activity(owned: DataFrame) -> DataFrame:
+    """Observations and distinct aircraft per owner and calendar month of record time."""
+    rows = owned.where(F.col("name").isNotNull() & F.col("record_ts").isNotNull())
+    return rows.groupBy(F.col("name").alias("owner"), F.trunc("record_ts", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("observations"), F.count_distinct("aircraft_hex").alias("aircraft")
+    )
+
+
 def owners_on(owned: DataFrame, day: dt.date | str) -> DataFrame:
     rows = owned.where(day_range(F.col("record_ts"), as_date(day)))
     return rows.agg(F.count_distinct("name").alias("owners"))

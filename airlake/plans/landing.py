@@ -177,3 +177,18 @@ def path_date_mismatch(files: DataFrame, stage: Stage) -> DataFrame:
     return dated.where(F.col("path_date") != F.col("modified_date")).withColumn(
         "days_late", F.datediff("modified_date", "path_date").cast("int")
     )
+
+
+def arrival_lag(files: DataFrame, stage: Stage) -> DataFrame:
+    """Per path date: files, and the least and greatest days from path date to modification date."""
+    per_file = files.groupBy("name").agg(F.max("modified_at").alias("modified_at"))
+    dated = per_file.select(
+        stage.layout.path_date(stage.relative(F.col("name"))).alias("path_date"),
+        F.to_date("modified_at").alias("modified_date"),
+    ).where(F.col("path_date").isNotNull())
+    lag = F.datediff("modified_date", "path_date")
+    return dated.groupBy("path_date").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.min(lag).cast("int").alias("min_days_late"),
+        F.max(lag).cast("int").alias("max_days_late"),
+    ).select(F.lit(stage.layout.name).alias("feed"), "path_date", "files", "min_days_late", "max_days_late")

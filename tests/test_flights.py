@@ -131,3 +131,35 @@ def test_dedup_keeps_least_lineage_and_duplicates_count_files(spark):
     assert [(r.copies, r.files) for r in dup] == [(3, 2)]
     first = {(r.aircraft_gs, r.filename, r.file_row_number) for r in flights.dedup_observations(obs).collect()}
     assert first == {(1, "a.json", 2), (9, "c.json", 1)}
+
+
+def test_shuffle_join_fallback_gives_the_same_rows(spark, workdir):
+    fl = _lake(spark, workdir)
+    fl.load_registry(_registry(spark))
+    obs, master = fl.observations(), fl.registry_table("master")
+    models, engines = fl.registry_table("models"), fl.registry_table("engines")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = flights.enrich(obs, master, models, engines, broadcast_rows=0)
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+        rows = sorted(map(str, shuffled.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert rows == sorted(map(str, flights.enrich(obs, master, models, engines).collect()))
+
+
+def test_null_times_spread_over_partitions(spark, workdir):
+    cols = ", ".join(f"{c} {'string' if c in ('aircraft_flight', 'aircraft_hex', 'air_ground', 'filename') else 'timestamp_ntz' if c == 'record_ts' else 'bigint'}" for c in flights.OBSERVATION_COLUMNS)
+    rows = [(None,) * 8 + (None, None, None, f"f{i % 7}.json", i) for i in range(4000)]
+    path = os.path.join(workdir, "obs")
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        flights.write_clustered(spark.createDataFrame(rows, cols).repartition(8), path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    sizes = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 2000
+    assert sum(r["count"] for r in sizes) == 4000
