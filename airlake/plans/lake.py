@@ -119,6 +119,25 @@ class FlightLake:
             self.observations(), self.registry_table("master"), models, engines, normalize_keys=normalize_keys
         )
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Temporary views over both raw tables and both stages read in place.
+
+        The flat raw view adds ``recorded_ts`` read from the record's clock.
+        Returns the view names.
+        """
+        from airlake.plans.stages import external_table
+
+        names = []
+        for layout in self.layouts:
+            raw = self.raw(layout.name)
+            if layout.name == "flat":
+                raw = landing.raw_view_with_clock(raw)
+            for kind, df in (("raw", raw), ("external", external_table(self.spark, self.stage(layout.name)))):
+                name = f"{prefix}{layout.name}_{kind}"
+                df.createOrReplaceTempView(name)
+                names.append(name)
+        return names
+
     def row_counts(self) -> DataFrame:
         parts = [
             ("flat_raw", self.raw("flat")),

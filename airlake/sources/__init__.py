@@ -7,7 +7,9 @@ from airlake.sources.stage import (
     Stage,
     list_files,
     read_numbered_lines,
+    read_json_documents,
     read_numbered_lines_split,
+    read_text_lines,
     read_whole_files,
 )
 from airlake.sources.csv_lines import Field, load_positional, numbered_lines_from_table
@@ -19,7 +21,9 @@ __all__ = [
     "Stage",
     "list_files",
     "read_numbered_lines",
+    "read_json_documents",
     "read_numbered_lines_split",
+    "read_text_lines",
     "read_whole_files",
     "Field",
     "load_positional",

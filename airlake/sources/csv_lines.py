@@ -51,12 +51,14 @@ def load_positional(
 ) -> tuple[DataFrame, DataFrame]:
     """Typed rows and rejected lines from ``lines(line_no, line)``.
 
-    Lines numbered up to ``header_lines`` are headers and skipped. Returns
+    Lines numbered up to ``header_lines`` are headers and skipped, and blank
+    lines are not records. Returns
     ``(loaded, rejected)``: ``loaded`` has one column per field, in order;
     ``rejected`` has ``line_no`` and ``line`` of every line that failed.
     """
     parts = F.split(F.col("line"), delimiter)
-    data = lines.where(F.col("line_no") > header_lines).withColumn("_parts", parts)
+    records = (F.col("line_no") > header_lines) & ~F.regexp_like(F.col("line"), F.lit(r"^\s*$"))
+    data = lines.where(records).withColumn("_parts", parts)
     typed, failures = [], []
     for position, field in enumerate(fields, start=1):
         value, failed = _convert(_clean(F.try_element_at(F.col("_parts"), F.lit(position))), field.kind)

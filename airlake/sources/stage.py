@@ -164,13 +164,19 @@ def _blank(line: Column) -> Column:
     return F.regexp_like(line, F.lit(r"^\s*$"))
 
 
-def number_lines(files: DataFrame) -> DataFrame:
-    """Split whole files into their non-blank lines, numbered from 1 within each file.
+def number_lines(files: DataFrame, skip_blank: bool = True) -> DataFrame:
+    """Split whole files into their lines, numbered from 1 within each file.
 
-    Blank lines (empty or white space only) take no number. Works on batch
-    and streaming frames alike.
+    With ``skip_blank`` (the default) blank lines (empty or white space
+    only) take no number; otherwise every line does, except the empty
+    remainder after a final newline. Works on batch and streaming frames.
     """
-    lines = F.filter(F.split(F.col("content"), "\n"), lambda line: ~_blank(line))
+    parts = F.split(F.col("content"), "\n")
+    if skip_blank:
+        lines = F.filter(parts, lambda line: ~_blank(line))
+    else:
+        ends_with_newline = F.col("content").endswith("\n")
+        lines = F.when(ends_with_newline, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return files.select(
         "filename", "modified_at", F.posexplode(lines).alias("pos", "line")
     ).select(
@@ -227,3 +233,40 @@ def read_numbered_lines_split(spark: SparkSession, stage: Stage, under: str = ""
         (F.col("before") + F.col("scan_id") - F.col("first_id") + 1).cast("bigint").alias("file_row_number"),
         "line",
     )
+
+
+def read_json_documents(spark: SparkSession, stage: Stage, under: str = "", per_file: bool = False) -> DataFrame:
+    """``filename, file_row_number, v``: one VARIANT per JSON line, or per file with ``per_file``.
+
+    A document that is not exactly one JSON value gives NULL ``v``, so bad
+    input is visible rather than silently dropped.
+    """
+    from airlake.functions.variant import parse_json_strict
+
+    if per_file:
+        files = read_whole_files(spark, stage, under)
+        return files.select(
+            "filename", F.lit(1).cast("bigint").alias("file_row_number"), parse_json_strict(F.col("content")).alias("v")
+        )
+    lines = read_numbered_lines(spark, stage, under)
+    return lines.select("filename", "file_row_number", parse_json_strict(F.col("line")).alias("v"))
+
+
+def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
+    """``filename, line_no, line`` for every line of the text files at ``location``.
+
+    Lines are numbered from 1 in file order, blank lines included, so a
+    header is line 1. Compressed files (``.gz``) are read transparently.
+    File names are the full paths.
+    """
+    files = (
+        spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(location)
+    )
+    named = files.select(
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("filename"),
+        F.lit(None).cast("timestamp_ntz").alias("modified_at"),
+        F.col("value").alias("content"),
+    )
+    return number_lines(named, skip_blank=False).select(
+        "filename", F.col("file_row_number").alias("line_no"), "line"
+    )
