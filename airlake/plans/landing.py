@@ -37,6 +37,9 @@ LANDED_SCHEMA = T.StructType(
 
 RECORD_DATES = ("path", "modified")
 
+# Files per landing micro-batch: about 10 GB of feed files of usual size.
+DEFAULT_FILES_PER_BATCH = 50_000
+
 
 def landed_rows(lines: DataFrame, stage: Stage, record_date: str = "path") -> DataFrame:
     """Parse numbered lines into landing rows.
@@ -67,9 +70,14 @@ def start_landing(
     checkpoint_path: str,
     record_date: str = "path",
     every: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Start the landing query; ``every=None`` loads what is there and stops."""
+    """Start the landing query; ``every=None`` loads what is there and stops.
+
+    A backlog is taken in micro-batches of at most ``max_files_per_trigger``
+    files, each committed on its own, so a large backfill makes durable
+    progress and a failure repeats one batch, not the whole load.
+    """
     lines = read_numbered_lines(spark, stage, streaming=True, max_files_per_trigger=max_files_per_trigger)
     writer = (
         landed_rows(lines, stage, record_date)
