@@ -67,23 +67,27 @@ def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Registry.
 
 
-def _registry_tables(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+def _load_registry(spark: SparkSession, tables_dir: str, kinds) -> dict[str, DataFrame]:
+    """Parse and write each registry file once; return the written frames."""
     root = lake_dir(spark, tables_dir, "registry")
+    lines = registry_lines(spark, tables_dir)
     out = {}
-    for kind, lines in registry_lines(spark, tables_dir).items():
-        loaded, rejected = registry.load_registry_file(lines, kind)
-        loaded.write.mode("overwrite").parquet(f"{root}/{kind}")
-        registry.rejected_with_file(rejected, kind).write.mode("overwrite").parquet(f"{root}/{kind}_quarantine")
-        out[kind] = (spark.read.parquet(f"{root}/{kind}"), spark.read.parquet(f"{root}/{kind}_quarantine"))
+    for kind in kinds:
+        registry.checked_registry_file(lines[kind], kind).write.mode("overwrite").parquet(f"{root}/{kind}")
+        out[kind] = spark.read.parquet(f"{root}/{kind}")
     return out
 
 
+def _registry_tables(spark: SparkSession, tables_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    checked = _load_registry(spark, tables_dir, registry.REGISTRY_FILES)
+    return {
+        kind: (registry.registry_rows(frame, kind), registry.registry_rejects(frame, kind))
+        for kind, frame in checked.items()
+    }
+
+
 def _load_one(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    root = lake_dir(spark, tables_dir, "registry")
-    loaded, rejected = registry.load_registry_file(registry_lines(spark, tables_dir)[kind], kind)
-    loaded.write.mode("overwrite").parquet(f"{root}/{kind}")
-    registry.rejected_with_file(rejected, kind).write.mode("overwrite").parquet(f"{root}/{kind}_quarantine")
-    return spark.read.parquet(f"{root}/{kind}")
+    return registry.registry_rows(_load_registry(spark, tables_dir, [kind])[kind], kind)
 
 
 def load_master(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,24 +88,28 @@ class FlightLake:
         return self.path("registry", kind)
 
     def load_registry(self, lines: dict[str, DataFrame], again: bool = False) -> None:
-        """Replace the three registry tables and their quarantine from ``line_no, line`` frames."""
+        """Replace the three registry tables from ``line_no, line`` frames.
+
+        Each file is parsed once and written once; its rejected lines live in
+        the same table and are read back as the quarantine.
+        """
         if "registry" in self._done and not again:
             return
         for kind in registry.REGISTRY_FILES:
-            loaded, rejected = registry.load_registry_file(lines[kind], kind)
-            loaded.write.mode("overwrite").parquet(self.registry_path(kind))
-            registry.rejected_with_file(rejected, kind).write.mode("overwrite").parquet(
-                self.path("registry_quarantine", kind)
-            )
+            checked = registry.checked_registry_file(lines[kind], kind)
+            checked.write.mode("overwrite").parquet(self.registry_path(kind))
         self._done.add("registry")
 
-    def registry_table(self, kind: str) -> DataFrame:
+    def _checked(self, kind: str) -> DataFrame:
         if not path_exists(self.spark, self.registry_path(kind)):
             raise RuntimeError("load the registry first")
         return self.spark.read.parquet(self.registry_path(kind))
 
+    def registry_table(self, kind: str) -> DataFrame:
+        return registry.registry_rows(self._checked(kind), kind)
+
     def registry_quarantine(self) -> DataFrame:
-        frames = [self.spark.read.parquet(self.path("registry_quarantine", kind)) for kind in registry.REGISTRY_FILES]
+        frames = [registry.registry_rejects(self._checked(kind), kind) for kind in registry.REGISTRY_FILES]
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame)

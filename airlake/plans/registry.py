@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.operators.joins import integer_key
-from airlake.sources.csv_lines import Field, load_positional
+from airlake.sources.csv_lines import Field, check_positional, load_positional, loaded_rows, rejected_lines
 
 S, I, D = "string", "integer", "date"
 
@@ -54,6 +54,19 @@ def load_registry_file(lines: DataFrame, kind: str) -> tuple[DataFrame, DataFram
     return load_positional(lines, REGISTRY_FILES[kind], header_lines=1)
 
 
+def checked_registry_file(lines: DataFrame, kind: str) -> DataFrame:
+    """One frame holding a registry file's typed rows and its rejected lines."""
+    return check_positional(lines, REGISTRY_FILES[kind], header_lines=1)
+
+
+def registry_rows(checked: DataFrame, kind: str) -> DataFrame:
+    return loaded_rows(checked, REGISTRY_FILES[kind])
+
+
+def registry_rejects(checked: DataFrame, kind: str) -> DataFrame:
+    return rejected_with_file(rejected_lines(checked), kind)
+
+
 def rejected_with_file(rejected: DataFrame, kind: str) -> DataFrame:
     return rejected.select(F.lit(kind).alias("file"), "line_no", "line")
 

@@ -46,15 +46,14 @@ def _convert(text: Column, kind: str) -> tuple[Column, Column]:
     return value, text.isNotNull() & value.isNull()
 
 
-def load_positional(
-    lines: DataFrame, fields: list[Field], header_lines: int = 1, delimiter: str = ","
-) -> tuple[DataFrame, DataFrame]:
-    """Typed rows and rejected lines from ``lines(line_no, line)``.
+def check_positional(lines: DataFrame, fields: list[Field], header_lines: int = 1, delimiter: str = ",") -> DataFrame:
+    """Typed columns for every record of ``lines(line_no, line)``, plus lineage.
 
     Lines numbered up to ``header_lines`` are headers and skipped, and blank
-    lines are not records. Returns
-    ``(loaded, rejected)``: ``loaded`` has one column per field, in order;
-    ``rejected`` has ``line_no`` and ``line`` of every line that failed.
+    lines are not records. Besides one column per field, in order, the
+    result has ``line_no`` and ``rejected_line``: the line's text when a
+    present field failed to convert (its typed values are then not to be
+    used), else NULL. One pass yields both the table and its quarantine.
     """
     parts = F.split(F.col("line"), delimiter)
     records = (F.col("line_no") > header_lines) & ~F.regexp_like(F.col("line"), F.lit(r"^\s*$"))
@@ -65,10 +64,23 @@ def load_positional(
         typed.append(value.alias(field.name))
         failures.append(failed)
     bad = F.greatest(*[f.cast("int") for f in failures]) == 1
-    checked = data.select("line_no", "line", bad.alias("_bad"), *typed)
-    loaded = checked.where(~F.col("_bad")).select(*[f.name for f in fields])
-    rejected = checked.where(F.col("_bad")).select("line_no", "line")
-    return loaded, rejected
+    return data.select(*typed, "line_no", F.when(bad, F.col("line")).alias("rejected_line"))
+
+
+def loaded_rows(checked: DataFrame, fields: list[Field]) -> DataFrame:
+    return checked.where(F.col("rejected_line").isNull()).select(*[f.name for f in fields])
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("rejected_line").isNotNull()).select("line_no", F.col("rejected_line").alias("line"))
+
+
+def load_positional(
+    lines: DataFrame, fields: list[Field], header_lines: int = 1, delimiter: str = ","
+) -> tuple[DataFrame, DataFrame]:
+    """``(loaded, rejected)`` from ``lines(line_no, line)``; see :func:`check_positional`."""
+    checked = check_positional(lines, fields, header_lines, delimiter)
+    return loaded_rows(checked, fields), rejected_lines(checked)
 
 
 def numbered_lines_from_table(table: DataFrame, number: str = "line_no", text: str = "line") -> DataFrame:
