@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airlake.functions.variant import parse_json_strict
 from airlake.session import path_exists
-from airlake.sources.stage import Stage, read_numbered_lines
+from airlake.sources.stage import Stage, number_lines, read_whole_files
 
 LANDED_SCHEMA = T.StructType(
     [
@@ -41,19 +41,28 @@ RECORD_DATES = ("path", "modified")
 DEFAULT_FILES_PER_BATCH = 50_000
 
 
+def _record_date(stage: Stage, record_date: str):
+    if record_date not in RECORD_DATES:
+        raise ValueError(f"record_date must be one of {RECORD_DATES}")
+    if record_date == "path":
+        return stage.layout.path_date(stage.relative(F.col("filename")))
+    return F.to_date("modified_at")
+
+
+def dated_lines(files: DataFrame, stage: Stage, record_date: str = "path") -> DataFrame:
+    """Numbered lines of whole files with ``record_dt``, computed once per file."""
+    return number_lines(files.withColumn("record_dt", _record_date(stage, record_date)))
+
+
 def landed_rows(lines: DataFrame, stage: Stage, record_date: str = "path") -> DataFrame:
     """Parse numbered lines into landing rows.
 
     ``record_date='path'`` dates a row by the folders of its file,
-    ``'modified'`` by the file's modification date.
+    ``'modified'`` by the file's modification date. Lines from
+    :func:`dated_lines` already carry ``record_dt``.
     """
-    if record_date not in RECORD_DATES:
-        raise ValueError(f"record_date must be one of {RECORD_DATES}")
     parsed = parse_json_strict(F.col("line"))
-    if record_date == "path":
-        record_dt = stage.layout.path_date(stage.relative(F.col("filename")))
-    else:
-        record_dt = F.to_date("modified_at")
+    record_dt = F.col("record_dt") if "record_dt" in lines.columns else _record_date(stage, record_date)
     return lines.select(
         "filename",
         "file_row_number",
@@ -78,7 +87,8 @@ def start_landing(
     files, each committed on its own, so a large backfill makes durable
     progress and a failure repeats one batch, not the whole load.
     """
-    lines = read_numbered_lines(spark, stage, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    files = read_whole_files(spark, stage, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    lines = dated_lines(files, stage, record_date)
     writer = (
         landed_rows(lines, stage, record_date)
         .writeStream.format("parquet")

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.plans.landing import external_rows
-from airlake.sources.stage import Stage, list_files, number_lines, read_numbered_lines, read_whole_files
+from airlake.plans.landing import dated_lines, external_rows
+from airlake.sources.stage import Stage, list_files, read_whole_files
 
 
 def count_files_under(spark: SparkSession, stages_and_prefixes: list[tuple[Stage, str]]) -> DataFrame:
@@ -39,8 +39,8 @@ def records_on(spark: SparkSession, stage: Stage, day: dt.date) -> DataFrame:
 
     The path date decides, so the folder alone selects the rows.
     """
-    lines = read_numbered_lines(spark, stage, under=stage.layout.folder_of(day))
-    return external_rows(lines, stage)
+    files = read_whole_files(spark, stage, under=stage.layout.folder_of(day))
+    return external_rows(dated_lines(files, stage), stage)
 
 
 def external_table(spark: SparkSession, stage: Stage) -> DataFrame:
@@ -50,4 +50,4 @@ def external_table(spark: SparkSession, stage: Stage) -> DataFrame:
     opened, so a filter on it skips files. A new scan is built per call, so
     files added later are seen without a refresh.
     """
-    return external_rows(number_lines(read_whole_files(spark, stage)), stage)
+    return external_rows(dated_lines(read_whole_files(spark, stage), stage), stage)

@@ -169,7 +169,9 @@ def number_lines(files: DataFrame, skip_blank: bool = True) -> DataFrame:
 
     With ``skip_blank`` (the default) blank lines (empty or white space
     only) take no number; otherwise every line does, except the empty
-    remainder after a final newline. Works on batch and streaming frames.
+    remainder after a final newline. Columns of ``files`` other than
+    ``content`` are carried to every line, so per-file values are computed
+    once per file. Works on batch and streaming frames.
     """
     parts = F.split(F.col("content"), "\n")
     if skip_blank:
@@ -177,13 +179,12 @@ def number_lines(files: DataFrame, skip_blank: bool = True) -> DataFrame:
     else:
         ends_with_newline = F.col("content").endswith("\n")
         lines = F.when(ends_with_newline, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return files.select(
-        "filename", "modified_at", F.posexplode(lines).alias("pos", "line")
-    ).select(
-        "filename",
-        "modified_at",
+    carried = [c for c in files.columns if c != "content"]
+    return files.select(*carried, F.posexplode(lines).alias("pos", "line")).select(
+        *carried[:2],
         (F.col("pos") + 1).cast("bigint").alias("file_row_number"),
         "line",
+        *carried[2:],
     )
 
 
