@@ -134,3 +134,29 @@ def test_path_date_mismatch(spark):
     )
     rows = landing.path_date_mismatch(files, Stage("", FLAT_LAYOUT)).collect()
     assert [(r.path.split("/")[-1], r.days_late) for r in rows] == [("b.json", 40)]
+
+
+def test_running_pipe_takes_files_as_they_arrive_and_resumes(spark, workdir):
+    stage = Stage(os.path.join(workdir, "stage"), FLAT_LAYOUT)
+    table, checkpoint = os.path.join(workdir, "raw"), os.path.join(workdir, "checkpoint")
+    write_file(stage.root, "flat-0001/year=2021/month=12/day=07/a.json", '{"n":1}\n{"n":2}\n')
+    query = landing.start_landing(spark, stage, table, checkpoint, record_date="modified", every="1 second")
+    try:
+        query.processAllAvailable()
+        assert landing.raw_rows(spark, table).count() == 2
+        write_file(stage.root, "flat-0001/year=2021/month=12/day=08/b.json", '{"n":3}\n', dt.datetime(2021, 1, 1))
+        query.processAllAvailable()
+        assert landing.raw_rows(spark, table).count() == 3
+    finally:
+        query.stop()
+    # Rewritten under a loaded name while stopped, plus one new file: only the new one loads.
+    write_file(stage.root, "flat-0001/year=2021/month=12/day=07/a.json", '{"n":1}\n{"n":2}\n{"n":9}\n')
+    write_file(stage.root, "flat-0001/year=2021/month=12/day=09/c.json", '{"n":4}\n')
+    query = landing.start_landing(spark, stage, table, checkpoint, record_date="modified", every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = sorted((r.filename.split("/")[-1], r.file_row_number, str(r.record_dt)) for r in landing.raw_rows(spark, table).collect())
+    assert [r[:2] for r in rows] == [("a.json", 1), ("a.json", 2), ("b.json", 1), ("c.json", 1)]
+    assert rows[2][2] == "2021-01-01"
