@@ -28,22 +28,17 @@ def _clean(raw: Column) -> Column:
     return F.nullif(F.btrim(raw, F.lit(" ")), F.lit(""))
 
 
-def _convert(text: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value, conversion failed) for one cleaned field."""
+def _convert(text: Column, kind: str) -> Column:
+    """The typed value of one cleaned field; NULL when it does not convert."""
     if kind == "string":
-        return text, F.lit(False)
+        return text
     if kind == "integer":
-        digits = F.regexp_like(text, F.lit(r"^[0-9]+$"))
-        value = F.when(digits, text.try_cast("bigint"))
-    elif kind == "date":
+        return F.when(F.regexp_like(text, F.lit(r"^[0-9]+$")), text.try_cast("bigint"))
+    if kind == "date":
         compact = F.when(F.regexp_like(text, F.lit(r"^[0-9]{8}$")), F.try_to_date(text, "yyyyMMdd"))
-        iso = F.when(
-            F.regexp_like(text, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")), F.try_to_date(text, "yyyy-MM-dd")
-        )
-        value = F.coalesce(compact, iso)
-    else:
-        raise ValueError(f"unknown field kind {kind!r}")
-    return value, text.isNotNull() & value.isNull()
+        iso = F.when(F.regexp_like(text, F.lit(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")), F.try_to_date(text, "yyyy-MM-dd"))
+        return F.coalesce(compact, iso)
+    raise ValueError(f"unknown field kind {kind!r}")
 
 
 def check_positional(lines: DataFrame, fields: list[Field], header_lines: int = 1, delimiter: str = ",") -> DataFrame:
@@ -57,14 +52,22 @@ def check_positional(lines: DataFrame, fields: list[Field], header_lines: int =
     """
     parts = F.split(F.col("line"), delimiter)
     records = (F.col("line_no") > header_lines) & ~F.regexp_like(F.col("line"), F.lit(r"^\s*$"))
-    data = lines.where(records).withColumn("_parts", parts)
-    typed, failures = [], []
-    for position, field in enumerate(fields, start=1):
-        value, failed = _convert(_clean(F.try_element_at(F.col("_parts"), F.lit(position))), field.kind)
-        typed.append(value.alias(field.name))
-        failures.append(failed)
-    bad = F.greatest(*[f.cast("int") for f in failures]) == 1
-    return data.select(*typed, "line_no", F.when(bad, F.col("line")).alias("rejected_line"))
+    # Three projections: clean the text, convert it, then compare the two.
+    # Each conversion is written once, and the check refers to its column.
+    raw = [f"_raw{i}" for i in range(len(fields))]
+    cleaned = lines.where(records).withColumn("_parts", parts).select(
+        "line_no",
+        "line",
+        *[_clean(F.try_element_at(F.col("_parts"), F.lit(i + 1))).alias(r) for i, r in enumerate(raw)],
+    )
+    typed = cleaned.select(
+        "line_no", "line", *raw, *[_convert(F.col(r), f.kind).alias(f.name) for r, f in zip(raw, fields)]
+    )
+    misfits = [F.col(r).isNotNull() & F.col(f.name).isNull() for r, f in zip(raw, fields) if f.kind != "string"]
+    bad = F.lit(False)
+    for misfit in misfits:
+        bad = bad | misfit
+    return typed.select(*[f.name for f in fields], "line_no", F.when(bad, F.col("line")).alias("rejected_line"))
 
 
 def loaded_rows(checked: DataFrame, fields: list[Field]) -> DataFrame:
