@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from airlake.functions.dates import as_date, day_range, year_range
 from airlake.functions.variant import (
@@ -314,3 +315,46 @@ def duplicate_observations(observations: DataFrame) -> DataFrame:
 def dedup_observations(observations: DataFrame) -> DataFrame:
     """Exact repeats removed; each group keeps its least ``(filename, file_row_number)``."""
     return first_of_each_group(observations, VALUE_COLUMNS, ["filename", "file_row_number"])
+
+
+def _seconds_between(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+
+
+def track_gaps(observations: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per aircraft and day: observations and the longest gap between consecutive times.
+
+    ``max_gap_seconds`` is NULL for an aircraft seen once that day. A plain
+    window per aircraft and day would hold a hot aircraft's whole day in one
+    task. Instead rows are range-partitioned on (hex, day, time), so a large
+    group spans several partitions in time order; gaps are computed within
+    each partition's slice of a group, and the slices of a group (at most
+    one per partition) are then stitched together by comparing each slice's
+    first time with the previous slice's last time.
+    """
+    rows = observations.where(F.col("aircraft_hex").isNotNull() & F.col("record_ts").isNotNull()).select(
+        "aircraft_hex", F.to_date("record_ts").alias("day"), "record_ts"
+    )
+    keys = ["aircraft_hex", "day", "record_ts"]
+    ranged = rows.repartitionByRange(partitions, *keys) if partitions else rows.repartitionByRange(*keys)
+    sliced = ranged.withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", "aircraft_hex", "day").orderBy("record_ts")
+    gaps = sliced.withColumn("_gap", _seconds_between(F.lag("record_ts").over(in_slice), F.col("record_ts")))
+    slices = gaps.groupBy("_slice", "aircraft_hex", "day").agg(
+        F.min("record_ts").alias("first"),
+        F.max("record_ts").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("_gap").alias("gap"),
+    )
+    grouped = slices.groupBy("aircraft_hex", "day").agg(
+        F.array_sort(F.collect_list(F.struct("first", "last", "n", "gap"))).alias("s")
+    )
+    later = F.slice("s", 2, F.size("s"))
+    between = F.zip_with(later, F.slice("s", 1, F.size("s") - 1), lambda b, a: _seconds_between(a["last"], b["first"]))
+    within = F.transform("s", lambda x: x["gap"])
+    return grouped.select(
+        "aircraft_hex",
+        "day",
+        F.aggregate("s", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]).alias("observations"),
+        F.array_max(F.concat(within, between)).alias("max_gap_seconds"),
+    )

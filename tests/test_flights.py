@@ -163,3 +163,29 @@ def test_null_times_spread_over_partitions(spark, workdir):
     sizes = spark.read.parquet(path).groupBy(F.input_file_name()).count().collect()
     assert len(sizes) > 4 and max(r["count"] for r in sizes) < 2000
     assert sum(r["count"] for r in sizes) == 4000
+
+
+def test_track_gaps_stitch_a_hot_day_split_over_partitions(spark):
+    # Made-up observations: one hot aircraft-day of 3,000 times, a few other aircraft, repeats.
+    import random
+
+    rng = random.Random(7)
+    start = dt.datetime(2021, 3, 17)
+    rows = [("HOT", start + dt.timedelta(seconds=rng.randrange(86_400))) for _ in range(3000)]
+    rows += [("HOT", rows[0][1]), ("ONE", start), ("TWO", start), ("TWO", start + dt.timedelta(seconds=90))]
+    rows += [("HOT", start + dt.timedelta(days=1, seconds=5)), (None, start)]
+    obs = spark.createDataFrame(rows, "aircraft_hex string, record_ts timestamp_ntz")
+    previous = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.aircraft_hex, r.day): (r.observations, r.max_gap_seconds) for r in flights.track_gaps(obs, partitions=16).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", previous)
+    want = {}
+    for hex_code in {h for h, _ in rows if h}:
+        times = sorted(t for h, t in rows if h == hex_code)
+        for day in {t.date() for t in times}:
+            day_times = [t for t in times if t.date() == day]
+            gaps = [(b - a).total_seconds() for a, b in zip(day_times, day_times[1:])]
+            want[(hex_code, day)] = (len(day_times), max(gaps) if gaps else None)
+    assert got == want
