@@ -120,13 +120,15 @@ def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
 def raw_rows(spark: SparkSession, table_path: str) -> DataFrame:
     """The raw table: ``filename, file_row_number, record_dt, v``."""
     landed = read_landed(spark, table_path)
-    return landed.where(F.col("v").isNotNull()).select("filename", "file_row_number", "record_dt", "v")
+    # A line is rejected exactly when it does not parse; testing the small
+    # rejected_line column keeps counts from reading the documents.
+    return landed.where(F.col("rejected_line").isNull()).select("filename", "file_row_number", "record_dt", "v")
 
 
 def quarantined_lines(spark: SparkSession, table_path: str, feed: str) -> DataFrame:
     """Lines that failed JSON validation: ``feed, filename, file_row_number, line``."""
     landed = read_landed(spark, table_path)
-    return landed.where(F.col("v").isNull()).select(
+    return landed.where(F.col("rejected_line").isNotNull()).select(
         F.lit(feed).alias("feed"), "filename", "file_row_number", F.col("rejected_line").alias("line")
     )
 
