@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return max_rows > 0 and df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
     """``df`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table is.
+    large the table is. Pass ``fits`` when the answer is already known for
+    the table ``df`` comes from (a filter only makes it smaller).
     """
-    if max_rows <= 0:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    if fits is None:
+        fits = fits_broadcast(df, max_rows)
+    return F.broadcast(df) if fits else df
 
 
 def integer_key(code: Column) -> Column:

@@ -173,6 +173,7 @@ def enrich(
     engines: DataFrame | None = None,
     normalize_keys: bool = False,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: dict[str, bool] | None = None,
 ) -> DataFrame:
     """Left-join observations to the registry, then to model and engine.
 
@@ -180,8 +181,11 @@ def enrich(
     upper-casing when ``normalize_keys``. The engine number is compared with
     the engine code read as an integer. Unmatched observations keep NULL
     registry columns; k matching records give k rows. Leave out ``models``
-    and ``engines`` when a question needs only the owner.
+    and ``engines`` when a question needs only the owner. ``fits`` may give
+    the broadcast check's answer per table (``master``, ``models``,
+    ``engines``) when the caller already knows it.
     """
+    fits = fits or {}
     master_key = F.col("mode_s_hex_code")
     obs_key = F.col("aircraft_hex")
     if normalize_keys:
@@ -190,12 +194,14 @@ def enrich(
     else:
         master_side = master.withColumn("_hex", master_key)
         obs_side = observations.withColumn("_hex", obs_key)
-    master_side = bounded_broadcast(master_side.where(F.col("_hex").isNotNull()), broadcast_rows)
+    master_side = bounded_broadcast(master_side.where(F.col("_hex").isNotNull()), broadcast_rows, fits.get("master"))
     out = obs_side.join(master_side, "_hex", "left").drop("_hex")
     columns = [*observations.columns, *master.columns]
     if models is not None:
         model_side = bounded_broadcast(
-            models.select(*[F.col(c) for c in MODEL_COLUMNS]).where(F.col("code").isNotNull()), broadcast_rows
+            models.select(*[F.col(c) for c in MODEL_COLUMNS]).where(F.col("code").isNotNull()),
+            broadcast_rows,
+            fits.get("models"),
         )
         out = out.join(model_side, out["mfr_mdl_code"] == model_side["code"], "left")
         columns += MODEL_COLUMNS
@@ -205,6 +211,7 @@ def enrich(
                 F.col("_engine").isNotNull()
             ),
             broadcast_rows,
+            fits.get("engines"),
         )
         out = out.join(engine_side, out["eng_mfr_mdl"] == engine_side["_engine"], "left")
         columns += ENGINE_COLUMNS

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from airlake.plans import flights, landing, registry
 from airlake.session import path_exists
 from airlake.sources.stage import FLAT_LAYOUT, SNAPSHOT_LAYOUT, FeedLayout, Stage
@@ -24,7 +25,9 @@ class FlightLake:
     stage_root: str
     root: str
     layouts: tuple[FeedLayout, ...] = (FLAT_LAYOUT, SNAPSHOT_LAYOUT)
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
     _done: set = field(default_factory=set)
+    _fits: dict = field(default_factory=dict)
 
     def stage(self, feed: str) -> Stage:
         layout = next(layout for layout in self.layouts if layout.name == feed)
@@ -98,8 +101,12 @@ class FlightLake:
         for kind in registry.REGISTRY_FILES:
             checked = registry.checked_registry_file(lines[kind], kind)
             checked.write.mode("overwrite").parquet(self.registry_path(kind))
+        self._fits.clear()
         self._done.add("registry")
 
+    def registry_loaded(self) -> bool:
+        return "registry" in self._done
+
     def _checked(self, kind: str) -> DataFrame:
         if not path_exists(self.spark, self.registry_path(kind)):
             raise RuntimeError("load the registry first")
@@ -117,10 +124,20 @@ class FlightLake:
 
     def flights(self, normalize_keys: bool = False, with_reference: bool = True) -> DataFrame:
         """Observations enriched with owner, and with model and engine unless ``with_reference`` is off."""
-        models = self.registry_table("models") if with_reference else None
-        engines = self.registry_table("engines") if with_reference else None
+        kinds = ("master", "models", "engines") if with_reference else ("master",)
+        tables = {kind: self.registry_table(kind) for kind in kinds}
+        for kind in kinds:
+            # Decided once per registry load: one bounded count per table.
+            if kind not in self._fits:
+                self._fits[kind] = fits_broadcast(tables[kind], self.broadcast_rows)
         return flights.enrich(
-            self.observations(), self.registry_table("master"), models, engines, normalize_keys=normalize_keys
+            self.observations(),
+            tables["master"],
+            tables.get("models"),
+            tables.get("engines"),
+            normalize_keys=normalize_keys,
+            broadcast_rows=self.broadcast_rows,
+            fits=self._fits,
         )
 
     def register_views(self, prefix: str = "") -> list[str]:
