@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from airlake.functions.variant import parse_json_strict
+from airlake.functions.variant import json_epoch_timestamp, parse_json_strict
 from airlake.session import path_exists
 from airlake.sources.stage import Stage, number_lines, read_whole_files
 
@@ -135,8 +135,6 @@ def quarantined_lines(spark: SparkSession, table_path: str, feed: str) -> DataFr
 
 def raw_view_with_clock(raw: DataFrame, clock_key: str = "clock") -> DataFrame:
     """Flat raw rows plus ``recorded_ts`` read from the document's clock."""
-    from airlake.functions.variant import json_epoch_timestamp
-
     return raw.select(
         "filename",
         "file_row_number",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlake.functions.dates import ntz_literal
-from airlake.plans.alerts import Schedule, counting_rows
+from airlake.plans.alerts import Schedule, append_outbox, counting_rows, outbox_rows
 
 
 def triggered_ticks(values: DataFrame, schedule: Schedule, threshold: int = 100, lateness: str = "5 minutes", **columns) -> DataFrame:
@@ -62,8 +62,6 @@ def start_outbox_stream(
     threshold: int = 100,
 ) -> StreamingQuery:
     """Write triggered ticks to the outbox; the keyed append makes a replayed batch add nothing."""
-    from airlake.plans.alerts import append_outbox, outbox_rows
-
     def write(batch: DataFrame, _batch_id: int) -> None:
         append_outbox(spark, outbox_rows(batch, alert_name, channel, body), outbox_path)
 
