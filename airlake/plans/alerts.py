@@ -48,8 +48,13 @@ class Schedule:
     def ticks(self) -> int:
         return (self.until - self.origin) // self.period
 
-    def index_of(self, when: dt.datetime) -> float:
-        return (when - self.origin) / self.period
+    def floor_index(self, when: dt.datetime) -> int:
+        """The last tick index at or before ``when`` (exact integer arithmetic)."""
+        return (when - self.origin) // self.period
+
+    def ceil_index(self, when: dt.datetime) -> int:
+        """The first tick index at or after ``when``."""
+        return -((self.origin - when) // self.period)
 
     def tick_time(self, k: int) -> dt.datetime:
         return self.origin + k * self.period
@@ -58,8 +63,8 @@ class Schedule:
         """Failed ticks as merged inclusive index ranges."""
         spans = []
         for start, end in self.failed:
-            first = max(1, -int(-self.index_of(as_datetime(start)) // 1))
-            last = min(self.ticks, int(self.index_of(as_datetime(end)) // 1))
+            first = max(1, self.ceil_index(as_datetime(start)))
+            last = min(self.ticks, self.floor_index(as_datetime(end)))
             if first <= last:
                 spans.append((first, last))
         spans.sort()
@@ -176,8 +181,8 @@ def history_window(
     Only those ticks are evaluated, so only rows near them are read.
     """
     as_of = as_datetime(as_of)
-    first = max(1, -int(-schedule.index_of(as_of - span) // 1))
-    last = min(schedule.ticks, int(schedule.index_of(as_of) // 1))
+    first = max(1, schedule.ceil_index(as_of - span))
+    last = min(schedule.ticks, schedule.floor_index(as_of))
     return evaluate(spark, values, schedule, first_tick=first, last_tick=last, **kw).orderBy(F.col("scheduled_time").desc())
 
 
