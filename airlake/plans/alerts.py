@@ -84,6 +84,18 @@ def _offset_us(schedule: Schedule, ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", ntz_literal(schedule.origin), ts)
 
 
+def _ceil_ticks(offset: Column, period_us: int) -> Column:
+    """``ceil(offset / period)`` for a non-negative offset, in exact integer arithmetic.
+
+    ``offset - offset mod period`` is an exact multiple of the period, so its
+    quotient is an exact integer.
+    """
+    period = F.lit(period_us)
+    remainder = F.pmod(offset, period)
+    whole = ((offset - remainder) / period).cast("bigint")
+    return whole + (remainder != 0).cast("bigint")
+
+
 def _next_success(schedule: Schedule, k: Column) -> Column:
     """The first successful tick at or after tick ``k``."""
     out = k
@@ -93,12 +105,15 @@ def _next_success(schedule: Schedule, k: Column) -> Column:
 
 
 def _candidate_ticks(schedule: Schedule, ts: Column, closed: str) -> Column:
-    """The tick indices whose interval holds ``ts`` (before failures are applied)."""
+    """The tick indices whose interval holds ``ts`` (before failures are applied).
+
+    Callers keep only rows at or after the origin, so offsets are never negative.
+    """
     offset = _offset_us(schedule, ts)
     period = F.lit(schedule.period_us)
-    k = F.ceil(offset / period).cast("bigint")
+    k = _ceil_ticks(offset, schedule.period_us)
     if closed == "both":
-        on_tick = (offset % period) == 0
+        on_tick = F.pmod(offset, period) == 0
         return F.when(on_tick, F.array(k, k + 1)).otherwise(F.array(k))
     if closed == "right":
         return F.array(k)
@@ -219,8 +234,8 @@ def missed_late_rows(
     )
     offset = _offset_us(schedule, F.col(ts))
     period = F.lit(schedule.period_us)
-    k = F.ceil(offset / period).cast("bigint")
-    last_cover = F.least(F.when((offset % period) == 0, k + 1).otherwise(k), F.lit(schedule.ticks))
+    k = _ceil_ticks(offset, schedule.period_us)
+    last_cover = F.least(F.when(F.pmod(offset, period) == 0, k + 1).otherwise(k), F.lit(schedule.ticks))
     missed = _offset_us(schedule, F.col(inserted)) > last_cover * period
     return rows.where(missed).select("id", value, ts, inserted)
 
