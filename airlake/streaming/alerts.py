@@ -19,7 +19,10 @@ from airlake.functions.dates import ntz_literal
 from airlake.plans.alerts import Schedule, append_outbox, counting_rows, outbox_rows
 
 
-def triggered_ticks(values: DataFrame, schedule: Schedule, threshold: int = 100, lateness: str = "5 minutes", **columns) -> DataFrame:
+def triggered_ticks(
+    values: DataFrame, schedule: Schedule, threshold: int = 100, lateness: str = "5 minutes", **columns
+) -> DataFrame:
+    """``tick_instant, scheduled_time`` once per triggered tick of a stream of values."""
     ticks = counting_rows(values, schedule, threshold, **columns)
     # The watermark needs a TIMESTAMP, which the NTZ tick time is not.
     tick_instant = F.timestamp_micros(F.lit(schedule.origin_epoch_us()) + F.col("tick") * F.lit(schedule.period_us))
@@ -62,6 +65,7 @@ def start_outbox_stream(
     threshold: int = 100,
 ) -> StreamingQuery:
     """Write triggered ticks to the outbox; the keyed append makes a replayed batch add nothing."""
+
     def write(batch: DataFrame, _batch_id: int) -> None:
         append_outbox(spark, outbox_rows(batch, alert_name, channel, body), outbox_path)
 

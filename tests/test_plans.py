@@ -59,3 +59,33 @@ def test_year_range_is_half_open(spark):
         [(dt.datetime(2020, 12, 31, 23, 59, 59),), (dt.datetime(2021, 1, 1),), (dt.datetime(2022, 1, 1),)], "t timestamp_ntz"
     )
     assert df.where(year_range(F.col("t"), 2021)).count() == 1
+
+
+def test_unbroadcast_registry_join_splits_the_hot_aircraft(spark):
+    # Made-up observations: seven in ten belong to one aircraft.
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        hex_code = F.when(F.col("id") % 10 < 7, F.lit("HOT")).otherwise(F.concat(F.lit("A"), (F.col("id") % 97).cast("string")))
+        obs = spark.range(20000).select(hex_code.alias("aircraft_hex"), F.col("id").alias("n"))
+        master = spark.range(100).select(
+            F.concat(F.lit("A"), F.col("id").cast("string")).alias("mode_s_hex_code"), F.lit("X").alias("name")
+        ).union(spark.createDataFrame([("HOT", "HOT OWNER")], "mode_s_hex_code string, name string"))
+        joined = flights.enrich(obs, master, broadcast_rows=0)
+        rows = joined.collect()
+        final_plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert len(rows) == 20000
+    assert sum(r.name == "HOT OWNER" for r in rows) == 14000
+    assert "SortMergeJoin(skew=true)" in final_plan
