@@ -71,7 +71,7 @@ def test_unbroadcast_registry_join_splits_the_hot_aircraft(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    previous = {k: spark.conf.get(k) for k in settings}
+    previous = {k: spark.conf.get(k, None) for k in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
@@ -85,7 +85,10 @@ def test_unbroadcast_registry_join_splits_the_hot_aircraft(spark):
         final_plan = joined._jdf.queryExecution().executedPlan().toString()
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     assert len(rows) == 20000
     assert sum(r.name == "HOT OWNER" for r in rows) == 14000
     assert "SortMergeJoin(skew=true)" in final_plan
