@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlake.plans.flights import conform_flat
+from airlake.plans.flights import conform_flat, conform_snapshot
 from airlake.plans.landing import LANDED_SCHEMA, raw_rows
 from airlake.session import path_exists
 
@@ -24,15 +24,18 @@ def start_incremental_conform(
     checkpoint: str,
     every: str | None = "3 minutes",
     precise_position: bool = False,
+    feed: str = "flat",
 ) -> StreamingQuery:
     """Conform raw rows appended since the last commit and append them to ``target``.
 
-    ``every=None`` runs once over what is pending and stops.
+    ``every=None`` runs once over what is pending and stops. ``feed`` names
+    the raw table's feed: ``flat`` or ``snapshot``.
     """
+    conform = {"flat": conform_flat, "snapshot": conform_snapshot}[feed]
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(raw_table)
-    raw = landed.where(F.col("v").isNotNull())
+    raw = landed.where(F.col("rejected_line").isNull())
     writer = (
-        conform_flat(raw, precise_position)
+        conform(raw, precise_position)
         .writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
@@ -57,7 +60,8 @@ def pending(spark: SparkSession, raw_table: str, targets: list[str]) -> DataFram
     """Raw rows whose file the consumer has not committed yet; reading does not consume.
 
     The consumer takes whole files in one commit, so a file is either fully
-    in the target or not at all. Rows are counted per file before the anti
+    in the target or not at all. (A snapshot file whose documents hold no
+    aircraft yields no observation and so stays listed as pending.) Rows are counted per file before the anti
     join, so both sides are one row per file.
     """
     per_file = raw_rows(spark, raw_table).groupBy("filename").agg(F.count(F.lit(1)).alias("rows"))
@@ -76,11 +80,11 @@ def has_data(spark: SparkSession, raw_table: str, targets: list[str]) -> bool:
     return not pending(spark, raw_table, targets).isEmpty()
 
 
-def run_if_pending(spark: SparkSession, raw_table: str, target: str, checkpoint: str) -> bool:
+def run_if_pending(spark: SparkSession, raw_table: str, target: str, checkpoint: str, feed: str = "flat") -> bool:
     """One scheduled run: skip when nothing is pending, else conform what is. True if it ran."""
     if not has_data(spark, raw_table, [target]):
         return False
-    query = start_incremental_conform(spark, raw_table, target, checkpoint, every=None)
+    query = start_incremental_conform(spark, raw_table, target, checkpoint, every=None, feed=feed)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -63,3 +63,18 @@ def test_incremental_conform_runs_once_per_new_row(spark, workdir):
     hexes = sorted(r.aircraft_hex for r in spark.read.parquet(target).collect())
     assert hexes == ["A", "B", "C"]
     assert pipes.pending_rows(spark, raw, [target]).first().pending_rows == 0
+
+
+def test_incremental_conform_of_the_snapshot_feed(spark, workdir):
+    from airlake.sources.stage import SNAPSHOT_LAYOUT
+
+    stage = Stage(os.path.join(workdir, "stage"), SNAPSHOT_LAYOUT)
+    raw, target, consumer = (os.path.join(workdir, p) for p in ("raw", "obs", "consumer"))
+    write_file(stage.root, "snap-0001/2021/03/17/a.json", '{"now":1,"aircraft":[{"hex":"a1"},{"hex":"A2","alt_baro":"ground"}]}\n')
+    landing.land_files(spark, stage, raw, os.path.join(workdir, "land"))
+    assert pipes.run_if_pending(spark, raw, target, consumer, feed="snapshot")
+    write_file(stage.root, "snap-0001/2021/03/18/b.json", '{"now":2,"aircraft":[{"hex":"A3","alt_baro":500}]}\n')
+    landing.land_files(spark, stage, raw, os.path.join(workdir, "land"))
+    assert pipes.run_if_pending(spark, raw, target, consumer, feed="snapshot")
+    rows = sorted((r.aircraft_hex, r.air_ground) for r in spark.read.parquet(target).collect())
+    assert rows == [("A2", "G"), ("A3", "A"), ("a1", None)]
