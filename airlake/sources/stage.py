@@ -200,26 +200,18 @@ def read_numbered_lines(
     return number_lines(read_whole_files(spark, stage, under, streaming, max_files_per_trigger))
 
 
-def read_numbered_lines_split(spark: SparkSession, stage: Stage, under: str = "") -> DataFrame:
-    """The same rows as :func:`read_numbered_lines`, for files too large for one task.
-
-    Files are read as splittable line scans. Within a split, scan order is
-    kept by ``monotonically_increasing_id``; the splits of a file are ordered
-    by their start offset. Counting lines per split (one small row per
-    split) and summing the counts of earlier splits gives every line its
-    number with no sort of the lines themselves. Batch only.
+def _number_across_splits(lines: DataFrame) -> DataFrame:
+    """Number ``lines(filename, modified_at, block_start, line)`` from 1 within each file.
+
+    ``lines`` must come straight from a line scan (filtered or not, but with
+    no shuffle), so that scan order holds within each split. Within a split
+    that order is kept by ``monotonically_increasing_id``; the splits of a
+    file are ordered by their start offset. Counting lines per split (one
+    small row per split) and summing the counts of earlier splits gives
+    every line its number with no sort of the lines themselves. Batch only.
     """
-    location = stage.under(under)
-    scan = spark.read.format("text").option("recursiveFileLookup", "true").load(location)
-    # Filter before numbering so the ids of one split are consecutive.
-    lines = scan.where(~_blank(F.col("value"))).select(
-        stage.name_of(spark, F.col("_metadata.file_path"), encoded=True).alias("filename"),
-        ntz_from_instant(F.col("_metadata.file_modification_time")).alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("scan_id"),
-        F.col("value").alias("line"),
-    )
-    per_split = lines.groupBy("filename", "block_start").agg(
+    ided = lines.withColumn("scan_id", F.monotonically_increasing_id())
+    per_split = ided.groupBy("filename", "block_start").agg(
         F.count(F.lit(1)).alias("n"), F.min("scan_id").alias("first_id")
     )
     earlier = Window.partitionBy("filename").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -229,7 +221,7 @@ def read_numbered_lines_split(spark: SparkSession, stage: Stage, under: str = ""
         "first_id",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
     )
-    return lines.join(offsets, ["filename", "block_start"]).select(
+    return ided.join(F.broadcast(offsets), ["filename", "block_start"]).select(
         "filename",
         "modified_at",
         (F.col("before") + F.col("scan_id") - F.col("first_id") + 1).cast("bigint").alias("file_row_number"),
@@ -237,6 +229,24 @@ def read_numbered_lines_split(spark: SparkSession, stage: Stage, under: str = ""
     )
 
 
+def read_numbered_lines_split(spark: SparkSession, stage: Stage, under: str = "") -> DataFrame:
+    """The same rows as :func:`read_numbered_lines`, for files too large for one task.
+
+    Files are read as splittable line scans and numbered by
+    :func:`_number_across_splits`; blank lines take no number.
+    """
+    location = stage.under(under)
+    scan = spark.read.format("text").option("recursiveFileLookup", "true").load(location)
+    # Filter before numbering so the ids of one split are consecutive.
+    lines = scan.where(~_blank(F.col("value"))).select(
+        stage.name_of(spark, F.col("_metadata.file_path"), encoded=True).alias("filename"),
+        ntz_from_instant(F.col("_metadata.file_modification_time")).alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    )
+    return _number_across_splits(lines)
+
+
 def read_json_documents(spark: SparkSession, stage: Stage, under: str = "", per_file: bool = False) -> DataFrame:
     """``filename, file_row_number, v``: one VARIANT per JSON line, or per file with ``per_file``.
 
@@ -256,17 +266,16 @@ def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     """``filename, line_no, line`` for every line of the text files at ``location``.
 
     Lines are numbered from 1 in file order, blank lines included, so a
-    header is line 1. Compressed files (``.gz``) are read transparently.
-    File names are the full paths.
+    header is line 1. Files of any size are read as splittable line scans
+    (compressed ``.gz`` files are read whole, as they cannot be split). A
+    UTF-8 byte-order mark at the start of a file is dropped. File names are
+    the full paths.
     """
-    files = (
-        spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(location)
-    )
-    named = files.select(
+    scan = spark.read.format("text").option("recursiveFileLookup", "true").load(location)
+    lines = scan.select(
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("filename"),
         F.lit(None).cast("timestamp_ntz").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
-    return number_lines(named, skip_blank=False).select(
-        "filename", F.col("file_row_number").alias("line_no"), "line"
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
     )
+    return _number_across_splits(lines).select("filename", F.col("file_row_number").alias("line_no"), "line")

@@ -42,8 +42,9 @@ def test_gzipped_csv_lines_keep_their_numbers(spark, workdir):
     with gzip.open(path, "wt", encoding="utf-8") as handle:
         handle.write(text)
     lines = read_text_lines(spark, path)
+    # The line reader drops the byte-order mark at the start of the file.
     assert [(r.line_no, r.line) for r in lines.orderBy("line_no").collect()] == [
-        (1, "﻿CODE,MFR,"), (2, ""), (3, "00401,EMK  ,"), (4, "0A401,X,"),
+        (1, "CODE,MFR,"), (2, ""), (3, "00401,EMK  ,"), (4, "0A401,X,"),
     ]
     loaded, rejected = load_positional(lines, [Field("code"), Field("mfr")])
     assert sorted(tuple(r) for r in loaded.collect()) == [("00401", "EMK"), ("0A401", "X")]
@@ -58,3 +59,19 @@ def test_views_over_raw_and_external(spark, workdir):
     assert names == ["t_flat_raw", "t_flat_external", "t_snapshot_raw", "t_snapshot_external"]
     assert str(spark.sql("select recorded_ts from t_flat_raw").first()[0]) == "2021-12-07 00:00:00"
     assert spark.sql("select count(*) from t_snapshot_external where record_dt = date'2021-03-17'").first()[0] == 1
+
+
+def test_large_csv_is_numbered_across_splits(spark, workdir):
+    # Made-up CSV lines, some blank, in a file cut into many splits.
+    lines = ["CODE,NAME,"] + [("" if i % 11 == 0 else f"{i:05d},N{i},") for i in range(1, 4000)]
+    path = os.path.join(workdir, "big.txt")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert spark.read.text(path).rdd.getNumPartitions() > 10
+        got = sorted((r.line_no, r.line) for r in read_text_lines(spark, path).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
