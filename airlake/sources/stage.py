@@ -221,7 +221,8 @@ def _number_across_splits(lines: DataFrame) -> DataFrame:
         "first_id",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
     )
-    return ided.join(F.broadcast(offsets), ["filename", "block_start"]).select(
+    # One row per split: adaptive execution broadcasts it once its measured size is small.
+    return ided.join(offsets, ["filename", "block_start"]).select(
         "filename",
         "modified_at",
         (F.col("before") + F.col("scan_id") - F.col("first_id") + 1).cast("bigint").alias("file_row_number"),
