@@ -194,6 +194,10 @@ def alert_history_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def alert_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return alerts.daily_summary(alert_evaluate_with_failures(spark, tables_dir))
+
+
 def alert_missed_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.missed_late_rows(_values(spark, tables_dir), ALERT_SCHEDULE)
 

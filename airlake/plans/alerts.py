@@ -188,6 +188,17 @@ def evaluate(
     return ticks.join(triggered, "tick", "left").select("scheduled_time", state.alias("state"))
 
 
+def daily_summary(history: DataFrame) -> DataFrame:
+    """Per day of the schedule: ticks, and how many triggered, stayed quiet or failed."""
+    state = F.col("state")
+    return history.groupBy(F.to_date("scheduled_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("ticks"),
+        F.count_if(state == F.lit(TRIGGERED)).alias("triggered"),
+        F.count_if(state == F.lit(CONDITION_FALSE)).alias("quiet"),
+        F.count_if(state == F.lit(FAILED)).alias("failed"),
+    )
+
+
 def history_window(
     spark: SparkSession, values: DataFrame, schedule: Schedule, as_of: dt.datetime | str, span: dt.timedelta, **kw
 ) -> DataFrame:
