@@ -3,8 +3,10 @@
 Each function takes a session and the folder holding the input Parquet
 tables (``<name>.parquet``) and returns the answer as a DataFrame. Jobs
 that must write a table write it below the session's shared checkpoint
-folder (see :mod:`airlake.session`). Parameters are the defaults of the
-underlying plan functions, which take any value.
+folder, in a folder of their own process (see :mod:`airlake.session`), so
+they suit one-off questions. Long-lived pipelines, whose checkpoints and
+outbox must outlive a process, call the plan functions with stable paths
+of their own. Parameters are fixed here; the plan functions take any value.
 """
 
 from __future__ import annotations
