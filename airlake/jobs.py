@@ -12,6 +12,7 @@ of their own. Parameters are fixed here; the plan functions take any value.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,8 +70,12 @@ def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _load_registry(spark: SparkSession, tables_dir: str, kinds) -> dict[str, DataFrame]:
-    """Parse and write each registry file once; return the written frames."""
-    root = lake_dir(spark, tables_dir, "registry")
+    """Parse and write each registry file once; return the written frames.
+
+    Every call writes a new folder, so frames returned by earlier calls keep
+    their files however many loads follow.
+    """
+    root = lake_dir(spark, tables_dir, "registry", uuid.uuid4().hex[:12])
     lines = registry_lines(spark, tables_dir)
     out = {}
     for kind in kinds:

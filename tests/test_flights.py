@@ -188,3 +188,10 @@ def test_track_gaps_stitch_a_hot_day_split_over_partitions(spark):
             gaps = [(b - a).total_seconds() for a, b in zip(day_times, day_times[1:])]
             want[(hex_code, day)] = (len(day_times), max(gaps) if gaps else None)
     assert got == want
+
+
+def test_rebuild_replaces_the_observation_table(spark, workdir):
+    fl = _lake(spark, workdir)
+    first = fl.observations().count()
+    fl.build_observations(again=True)
+    assert fl.observations().count() == first == 6
