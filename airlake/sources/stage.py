@@ -104,16 +104,6 @@ LISTING_SCHEMA = T.StructType(
     ]
 )
 
-LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("filename", T.StringType()),
-        T.StructField("modified_at", T.TimestampNTZType()),
-        T.StructField("file_row_number", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-
 def list_files(spark: SparkSession, stage: Stage, under: str = "") -> DataFrame:
     """One row per file below the stage prefix (or a folder below it).
 
@@ -181,11 +171,13 @@ def number_lines(files: DataFrame, skip_blank: bool = True) -> DataFrame:
         ends_with_newline = F.col("content").endswith("\n")
         lines = F.when(ends_with_newline, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     carried = [c for c in files.columns if c != "content"]
+    leading = [c for c in ("filename", "modified_at") if c in carried]
+    others = [c for c in carried if c not in leading]
     return files.select(*carried, F.posexplode(lines).alias("pos", "line")).select(
-        *carried[:2],
+        *leading,
         (F.col("pos") + 1).cast("bigint").alias("file_row_number"),
         "line",
-        *carried[2:],
+        *others,
     )
 
 
