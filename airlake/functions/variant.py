@@ -27,11 +27,17 @@ def parse_json_strict(text: Column) -> Column:
     """Parse ``text`` as exactly one JSON value, or NULL.
 
     ``try_parse_json`` stops after the first complete value, so
-    ``{"a":1} {"b":2}`` would pass. Wrapping the text in brackets and asking
-    for an array of length one rejects any trailing content.
+    ``{"a":1} {"b":2}`` would pass. ``[text]`` must be an array of exactly
+    one element, which rejects a second value or a comma. Text that closes
+    the bracket early, as in ``{"a":1}] x``, also passes that test, since a
+    parser stops at the end of the array; but then ``[text,0]`` closes early
+    too and has one element instead of two. Both tests together accept
+    exactly one value. Closing early needs a ``]``, so the second test runs
+    only for text containing one.
     """
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(single, F.try_parse_json(text))
+    whole = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.when(single & (~text.contains("]") | whole), F.try_parse_json(text))
 
 
 def json_string(v: Column, key: str) -> Column:

@@ -30,7 +30,17 @@ def _python_valid(text: str) -> bool:
 
 
 @SETTINGS
-@given(st.lists(st.one_of(documents.map(json.dumps), st.text(alphabet='{}[]:,"a1 .-e', max_size=12)), min_size=1, max_size=20))
+@given(
+    st.lists(
+        st.one_of(
+            documents.map(json.dumps),
+            st.text(alphabet='{}[]:,"a1 .-e', max_size=12),
+            st.tuples(documents.map(json.dumps), st.text(alphabet="[]{},0 ", max_size=4)).map("".join),
+        ),
+        min_size=1,
+        max_size=20,
+    )
+)
 def test_strict_parse_agrees_with_python(spark, texts):
     texts = [t for t in texts if t.strip()]
     if not texts:

@@ -18,9 +18,21 @@ def _parse(spark, *lines):
 
 
 def test_strict_parse_rejects_trailing_content_and_truncation(spark):
-    rows = _parse(spark, '{"a":1}', '{"a":1} {"b":2}', '{"a":', "123", '[1,2]', "1,2").collect()
+    texts = ['{"a":1}', '{"a":1} {"b":2}', '{"a":', "123", "[1,2]", "1,2", '{"a":1}]', '{"a":1}] [1', '{"a":1}, 0]', ' "s" ']
+    rows = _parse(spark, *texts).collect()
     valid = {r.line: r.v is not None for r in rows}
-    assert valid == {'{"a":1}': True, '{"a":1} {"b":2}': False, '{"a":': False, "123": True, "[1,2]": True, "1,2": False}
+    assert valid == {
+        '{"a":1}': True,
+        '{"a":1} {"b":2}': False,
+        '{"a":': False,
+        "123": True,
+        "[1,2]": True,
+        "1,2": False,
+        '{"a":1}]': False,
+        '{"a":1}] [1': False,
+        '{"a":1}, 0]': False,
+        ' "s" ': True,
+    }
 
 
 def test_integers_round_half_away_from_zero_from_numbers_and_strings(spark):
