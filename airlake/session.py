@@ -59,3 +59,10 @@ def path_component(spark: SparkSession, path: str) -> str:
     """The path part of a qualified location (scheme and authority removed)."""
     fs, jpath = hadoop_fs(spark, path)
     return str(fs.makeQualified(jpath).toUri().getPath()).rstrip("/")
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and its parents) if missing; an existing folder is left as it is."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        fs.mkdirs(jpath)

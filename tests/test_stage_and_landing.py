@@ -160,3 +160,16 @@ def test_running_pipe_takes_files_as_they_arrive_and_resumes(spark, workdir):
     rows = sorted((r.filename.split("/")[-1], r.file_row_number, str(r.record_dt)) for r in landing.raw_rows(spark, table).collect())
     assert [r[:2] for r in rows] == [("a.json", 1), ("a.json", 2), ("b.json", 1), ("c.json", 1)]
     assert rows[2][2] == "2021-01-01"
+
+
+def test_pipe_can_start_before_the_first_file(spark, workdir):
+    stage = Stage(os.path.join(workdir, "stage"), FLAT_LAYOUT)
+    table, checkpoint = os.path.join(workdir, "raw"), os.path.join(workdir, "checkpoint")
+    query = landing.start_landing(spark, stage, table, checkpoint, every="1 second")
+    try:
+        query.processAllAvailable()
+        write_file(stage.root, "flat-0001/year=2021/month=12/day=07/a.json", '{"n":1}\n')
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert landing.raw_rows(spark, table).count() == 1
