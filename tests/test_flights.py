@@ -195,3 +195,17 @@ def test_rebuild_replaces_the_observation_table(spark, workdir):
     first = fl.observations().count()
     fl.build_observations(again=True)
     assert fl.observations().count() == first == 6
+
+
+def test_daily_counts_keep_case_variants_apart_and_skip_null_times(spark):
+    # Made-up observations: the same aircraft in two cases, a NULL time, one snapshot row.
+    rows = [
+        ("A00001", dt.datetime(2021, 3, 17, 1), "flat-0001/x.json"),
+        ("a00001", dt.datetime(2021, 3, 17, 2), "flat-0001/x.json"),
+        ("A00001", dt.datetime(2021, 3, 17, 3), "flat-0001/y.json"),
+        ("A00001", None, "flat-0001/y.json"),
+        (None, dt.datetime(2021, 3, 17, 4), "snap-0001/z.json"),
+    ]
+    obs = spark.createDataFrame(rows, "aircraft_hex string, record_ts timestamp_ntz, filename string")
+    got = {(r.feed, str(r.day)): (r.observations, r.aircraft) for r in flights.daily_counts(obs, {"flat": "flat-0001/", "snapshot": "snap-0001/"}).collect()}
+    assert got == {("flat", "2021-03-17"): (3, 2), ("snapshot", "2021-03-17"): (1, 0)}
