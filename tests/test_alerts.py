@@ -104,3 +104,9 @@ def test_outbox_replay_adds_nothing(spark, workdir):
     stream = spark.readStream.schema(SCHEMA).parquet(source)
     start_outbox_stream(spark, stream, SCHEDULE, outbox, os.path.join(workdir, "cp"), "a", "chan", "body", every=None).awaitTermination()
     assert spark.read.parquet(outbox).count() == 3
+
+
+def test_daily_summary_counts_states(spark):
+    schedule = alerts.Schedule(T0, SCHEDULE.until, failed=((T0 + dt.timedelta(minutes=1), T0 + dt.timedelta(minutes=2)),))
+    summary = alerts.daily_summary(alerts.evaluate(spark, _values(spark), schedule)).collect()
+    assert [(str(r.day), r.ticks, r.triggered, r.quiet, r.failed) for r in summary] == [("2023-03-01", 5, 2, 1, 2)]

@@ -209,3 +209,16 @@ def test_daily_counts_keep_case_variants_apart_and_skip_null_times(spark):
     obs = spark.createDataFrame(rows, "aircraft_hex string, record_ts timestamp_ntz, filename string")
     got = {(r.feed, str(r.day)): (r.observations, r.aircraft) for r in flights.daily_counts(obs, {"flat": "flat-0001/", "snapshot": "snap-0001/"}).collect()}
     assert got == {("flat", "2021-03-17"): (3, 2), ("snapshot", "2021-03-17"): (1, 0)}
+
+
+def test_monthly_activity_per_owner(spark):
+    # Made-up enriched observations: one owner, two aircraft, two months; an unregistered row.
+    rows = [
+        ("OWNER A", "H1", dt.datetime(2021, 3, 1)),
+        ("OWNER A", "H1", dt.datetime(2021, 3, 31, 23, 59)),
+        ("OWNER A", "H2", dt.datetime(2021, 4, 1)),
+        (None, "H9", dt.datetime(2021, 3, 2)),
+    ]
+    owned = spark.createDataFrame(rows, "name string, aircraft_hex string, record_ts timestamp_ntz")
+    got = sorted((r.owner, str(r.month), r.observations, r.aircraft) for r in flights.monthly_activity(owned).collect())
+    assert got == [("OWNER A", "2021-03-01", 2, 1), ("OWNER A", "2021-04-01", 1, 1)]
