@@ -27,10 +27,10 @@ def _sample(number: int) -> Column:
     ln c - r (t - b + 1). It only depends on the word and on t, so documents whose counts lead to the same
     t share it.
     """
-    first, second = F.xxhash64("term", F.lit(2 * number)), F.xxhash64("term", F.lit(2 * number + 1))
+    first, second, third = (F.xxhash64("term", F.lit(3 * number + k)) for k in range(3))
     r = -F.log(_uniform(first, 0) * _uniform(first, 32))
     c = -F.log(_uniform(second, 0) * _uniform(second, 32))
-    b = _uniform(first.bitwiseXOR(second), 17)
+    b = _uniform(third, 0)
     return F.log(c) - r * (F.floor(F.col("log_count") / r + b) - b + 1)
 
 
