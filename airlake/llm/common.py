@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,13 +17,15 @@ DOC_KEY = ["__doc_id", "__text_hash"]
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there.
+    """``df`` written as a table in the shared checkpoint folder and read from there.
 
     What took long to compute is then read again instead of being repeated,
-    and the loss of an executor costs no earlier stage.
+    and the loss of an executor costs no earlier stage. The tables lie below
+    ``airlake/stored`` and can go once no query of the session needs them.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    path = "/".join([shared_dir(df.sparkSession), "airlake", "stored", uuid.uuid4().hex])
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_doc_key(docs: DataFrame) -> DataFrame:

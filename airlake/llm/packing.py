@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.common import one_array, stored
-from airlake.llm.tokens import encoded_slices, ids_array, ids_crc32
+from airlake.llm.tokens import encoded_slices, ids_column, ids_crc32
 
 _K1, _B = 1.2, 0.75
 
@@ -25,14 +25,13 @@ def _parts(window: int, tokenizer_file: str, end_id: int):
     """Each document's whole windows and its rest, with the ids."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids in encoded_slices(batches, tokenizer_file, end_id):
-            lengths = np.array([len(x) // 4 for x in ids], np.int64)
+        for rows, ids, cuts in encoded_slices(batches, tokenizer_file, end_id):
+            lengths = np.diff(cuts)
             counts = -(-lengths // window)
-            owner = np.repeat(np.arange(len(ids)), counts)
+            owner = np.repeat(np.arange(len(lengths)), counts)
             starts = (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * window
-            pieces = [ids[d][4 * s : 4 * (s + window)] for d, s in zip(owner.tolist(), starts.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), ids_array(pieces)],
+                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), ids_column(ids, np.append(cuts[owner] + starts, len(ids)))],
                 ["doc_id", "start", "doc_tokens", "ids"],
             )
 

@@ -13,7 +13,7 @@ All numbers but the first four are little-endian::
     uint8 []   whether each document has a doc_id, then
     int64 []   the doc_ids
     int64 []   start of each block within the blocks' bytes, and their end
-    blocks     uint32 least id, uint8 width, uint16 number of exceptions, packed differences,
+    blocks     uint32 least id, uint8 width, uint16 number of exceptions, differences packed as 32 columns,
                uint16 positions and uint32 differences of the exceptions
     1 byte     a newline, which ends every shard
 """
@@ -26,18 +26,46 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.llm.tokens import encoded_slices, ids_array, ids_crc32
+from airlake.llm.tokens import encoded_slices, ids_crc32
 
 MAGIC = b"TOKENS01"
 BLOCK = 1024
 FITTING = 0.95
-_HEAD = struct.Struct(">8s4q")
+_HEAD_BYTES = 40
 _BLOCK_HEAD = np.dtype([("least", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
 
 
+def _head() -> struct.Struct:
+    return struct.Struct(">8s4q")
+
+
+def _steps(width: int) -> list[tuple[int, int, int]]:
+    """For each of 32 rows of differences, the packed row where it begins and its bit there."""
+    return [(k, k * width >> 5, k * width & 31) for k in range(32)]
+
+
+def _pack(rest: np.ndarray, width: int) -> np.ndarray:
+    """Pack blocks of 32 rows and 32 columns; in each column, the rows' bits follow one another."""
+    out = np.zeros((len(rest), width, 32), np.uint32)
+    for row, at, bit in _steps(width) if width else []:
+        out[:, at] |= rest[:, row] << np.uint32(bit)
+        if bit + width > 32:
+            out[:, at + 1] |= rest[:, row] >> np.uint32(32 - bit)
+    return out
+
+
+def _unpack(packed: np.ndarray, width: int) -> np.ndarray:
+    out = np.zeros((len(packed), 32, 32), np.uint32)
+    for row, at, bit in _steps(width) if width else []:
+        out[:, row] = packed[:, at] >> np.uint32(bit)
+        if bit + width > 32:
+            out[:, row] |= packed[:, at + 1] << np.uint32(32 - bit)
+    return out & np.uint32((1 << width) - 1)
+
+
 def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     """The starts of all blocks, with their end, and the blocks' bytes."""
     count = -(-len(ids) // BLOCK)
@@ -50,22 +78,20 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
     bound = np.partition(rest, int(BLOCK * FITTING) - 1, axis=1)[:, int(BLOCK * FITTING) - 1]
     widths = np.ceil(np.log2(bound.astype(np.float64) + 1)).astype(np.uint8)
     heads["width"] = widths
-    over = rest >= (np.uint64(1) << widths.astype(np.uint64))[:, None]
+    limits = ((np.uint64(1) << widths.astype(np.uint64)) - np.uint64(1)).astype(np.uint32)[:, None]
+    over = rest > limits
     heads["exceptions"] = over.sum(axis=1)
     packed: list[bytes] = [b""] * count
-    for width in np.unique(widths):
+    for width in np.unique(widths).tolist():
         which = np.flatnonzero(widths == width)
-        shifts = np.arange(width, dtype=np.uint32)
-        for part in np.array_split(which, -(-len(which) // 64)):
-            bits = ((rest[part][:, :, None] >> shifts) & 1).astype(np.uint8)
-            rows = np.packbits(bits.reshape(len(part), -1), axis=1, bitorder="little")
-            for block, row in zip(part, rows):
-                packed[block] = row.tobytes()
+        rows = _pack((rest[which] & limits[which]).reshape(-1, 32, 32), width)
+        for block, row in zip(which.tolist(), rows):
+            packed[block] = row.tobytes()
     row, position = np.nonzero(over)
-    cuts = np.searchsorted(row, np.arange(count + 1))
-    positions, values = position.astype("<u2"), rest[over].astype("<u4")
+    cuts = np.searchsorted(row, np.arange(count + 1)).tolist()
+    positions, values = position.astype("<u2").tobytes(), rest[over].astype("<u4").tobytes()
     blocks = [
-        heads[k].tobytes() + packed[k] + positions[a:b].tobytes() + values[a:b].tobytes()
+        heads[k].tobytes() + packed[k] + positions[2 * a : 2 * b] + values[4 * a : 4 * b]
         for k, (a, b) in enumerate(zip(cuts, cuts[1:]))
     ]
     return np.concatenate([[0], np.cumsum([len(b) for b in blocks])]).astype(np.int64), b"".join(blocks)
@@ -73,36 +99,33 @@ def pack_blocks(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
 
 def unpack_blocks(starts: np.ndarray, data: bytes | memoryview, total: int, first: int = 0, last: int | None = None) -> np.ndarray:
     """The ids of the blocks ``first`` to ``last`` (exclusive; all by default) of ``total`` ids."""
-    last = len(starts) - 1 if last is None else last
-    out = np.empty((last - first, BLOCK), np.uint32)
-    for k in range(first, last):
-        at = int(starts[k])
-        head = np.frombuffer(data, _BLOCK_HEAD, 1, at)[0]
-        width, exceptions = int(head["width"]), int(head["exceptions"])
-        at += _BLOCK_HEAD.itemsize
-        bits = np.unpackbits(np.frombuffer(data, np.uint8, width * BLOCK // 8, at), bitorder="little")
-        wide = np.zeros((BLOCK, 32), np.uint8)
-        wide[:, :width] = bits.reshape(BLOCK, width)
-        rest = np.packbits(wide, axis=1, bitorder="little").view("<u4")[:, 0]
-        at += width * BLOCK // 8
-        rest[np.frombuffer(data, "<u2", exceptions, at)] = np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions)
-        out[k - first] = rest + head["least"]
+    at = starts[first : len(starts) - 1 if last is None else last].astype(np.int64)
+    raw = np.frombuffer(data, np.uint8)
+    size = _BLOCK_HEAD.itemsize
+    heads = np.ascontiguousarray(raw[at[:, None] + np.arange(size)]).view(_BLOCK_HEAD)[:, 0]
+    out = np.empty((len(at), BLOCK), np.uint32)
+    for width in np.unique(heads["width"]).tolist():
+        which = np.flatnonzero(heads["width"] == width)
+        packed = b"".join([raw[a : a + 128 * width].tobytes() for a in (at[which] + size).tolist()])
+        out[which] = _unpack(np.frombuffer(packed, "<u4").reshape(len(which), width, 32), width).reshape(-1, BLOCK)
+    for k in np.flatnonzero(heads["exceptions"]).tolist():
+        count, begin = int(heads["exceptions"][k]), int(at[k]) + size + 128 * int(heads["width"][k])
+        out[k, np.frombuffer(data, "<u2", count, begin)] = np.frombuffer(data, "<u4", count, begin + 2 * count)
+    out += heads["least"][:, None]
     return out.reshape(-1)[: total - first * BLOCK]
 
 
-def _shard(partition: int, number: int, doc_ids: list[int | None], ids: list[bytes]) -> bytes:
-    tokens = np.frombuffer(b"".join(ids), "<u4")
-    starts, blocks = pack_blocks(tokens)
-    return b"".join(
-        [
-            _HEAD.pack(MAGIC, partition, number, len(doc_ids), len(tokens)),
-            np.array([len(x) // 4 for x in ids], "<i8").tobytes(),
-            np.array([d is not None for d in doc_ids], np.uint8).tobytes(),
-            np.array([d or 0 for d in doc_ids], "<i8").tobytes(),
-            starts.astype("<i8").tobytes(),
-            blocks,
-        ]
-    )
+def _shard(partition: int, number: int, doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> pa.RecordBatch:
+    starts, blocks = pack_blocks(ids)
+    parts = [
+        _head().pack(MAGIC, partition, number, len(doc_ids), len(ids)),
+        np.array(lengths, "<i8").tobytes(),
+        np.array([d is not None for d in doc_ids], np.uint8).tobytes(),
+        np.array([d or 0 for d in doc_ids], "<i8").tobytes(),
+        starts.astype("<i8").tobytes(),
+        blocks,
+    ]
+    return pa.RecordBatch.from_arrays([pa.array([b"".join(parts)], pa.binary())], ["shard"])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 16 << 20) -> None:
@@ -116,17 +139,23 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition, number, size = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
-        held: list[bytes] = []
-        for rows, ids in encoded_slices(batches, tokenizer_file, end_id):
-            for doc_id, x in zip(rows.column("doc_id").to_pylist(), ids):
-                doc_ids.append(doc_id)
-                held.append(x)
-                size += len(x)
-                if size >= shard_bytes:
-                    yield _row(_shard(partition, number, doc_ids, held))
-                    number, size, doc_ids, held = number + 1, 0, [], []
+        lengths: list[int] = []
+        held: list[np.ndarray] = []
+        for rows, ids, cuts in encoded_slices(batches, tokenizer_file, end_id):
+            names, first = rows.column("doc_id").to_pylist(), 0
+            while first < len(names):
+                room = cuts[first] + max(shard_bytes // 4 - size, 1)
+                last = max(first + 1, int(np.searchsorted(cuts, room, side="right")) - 1)
+                doc_ids += names[first:last]
+                lengths += np.diff(cuts[first : last + 1]).tolist()
+                held.append(ids[cuts[first] : cuts[last]])
+                size += len(held[-1])
+                first = last
+                if first < len(names) or size >= shard_bytes // 4:
+                    yield _shard(partition, number, doc_ids, lengths, np.concatenate(held))
+                    number, size, doc_ids, lengths, held = number + 1, 0, [], [], []
         if held:
-            yield _row(_shard(partition, number, doc_ids, held))
+            yield _shard(partition, number, doc_ids, lengths, np.concatenate(held))
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     rows = ordered.mapInArrow(shards, "shard binary").select(F.col("shard").cast("string"))
@@ -134,57 +163,53 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     rows.write.option("maxRecordsPerFile", 1).text(folder)
 
 
-def _row(shard: bytes) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([shard], pa.binary())], ["shard"])
-
-
-def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard in batch.column("content"):
-            data = shard.as_buffer()
-            _, partition, number, documents, total = _HEAD.unpack_from(data)
-            at = _HEAD.size
-            lengths = np.frombuffer(data, "<i8", documents, at)
-            known = np.frombuffer(data, np.uint8, documents, at + 8 * documents).astype(bool)
-            doc_ids = np.frombuffer(data, "<i8", documents, at + 9 * documents)
-            at += 17 * documents
-            starts = np.frombuffer(data, "<i8", -(-total // BLOCK) + 1, at)
-            ids = unpack_blocks(starts, memoryview(data)[at + 8 * len(starts) :], total)
-            ends = np.cumsum(lengths)
-            for first in range(0, documents, 1000):
-                some = slice(first, first + 1000)
-                begin = int(ends[first] - lengths[first])
-                at_ids = np.concatenate([[0], np.cumsum(lengths[some])]).astype(np.int32)
-                n = len(lengths[some])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(n, partition)),
-                        pa.array(np.full(n, number)),
-                        pa.array(doc_ids[some], mask=~known[some]),
-                        pa.array(ends[some] - lengths[some]),
-                        pa.array(lengths[some]),
-                        pa.ListArray.from_arrays(pa.array(at_ids), pa.array(ids[begin : begin + int(at_ids[-1])].view(np.int32))),
-                    ],
-                    ["partition", "number", "doc_id", "local_start", "n_tokens", "ids"],
-                )
+def _reader(bases: dict[tuple[int, int], int]):
+    """Decode whole shards, given how many ids stand before each."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard in batch.column("content"):
+                data = shard.as_buffer()
+                _, partition, number, documents, total = _head().unpack_from(data)
+                at = _HEAD_BYTES
+                lengths = np.frombuffer(data, "<i8", documents, at)
+                known = np.frombuffer(data, np.uint8, documents, at + 8 * documents).astype(bool)
+                doc_ids = np.frombuffer(data, "<i8", documents, at + 9 * documents)
+                at += 17 * documents
+                starts = np.frombuffer(data, "<i8", -(-total // BLOCK) + 1, at)
+                ids = unpack_blocks(starts, memoryview(data)[at + 8 * len(starts) :], total).view(np.int32)
+                ends = np.cumsum(lengths)
+                for first in range(0, documents, 1000):
+                    some = slice(first, first + 1000)
+                    begin = int(ends[first] - lengths[first])
+                    cuts = np.concatenate([[0], np.cumsum(lengths[some])]).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(doc_ids[some], mask=~known[some]),
+                            pa.array(ends[some] - lengths[some] + bases[partition, number]),
+                            pa.array(lengths[some]),
+                            pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids[begin : begin + int(cuts[-1])])),
+                        ],
+                        ["doc_id", "start", "n_tokens", "ids"],
+                    )
+
+    return read
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read token files: ``doc_id, start, n_tokens, ids``; ``start`` counts the ids of all documents before."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
 
-    def number(at: int):
+    def number(at: int) -> Column:
         return F.conv(F.hex(F.substring("content", at, 8)), 16, 10).cast("long")
 
-    order = ["partition", "number"]
-    earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per shard, so its prefix sum is small however many documents there are.
-    heads = files.select(number(9).alias("partition"), number(17).alias("number"), number(33).alias("total"))
-    bases = heads.select(*order, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
-    rows = files.select("content").mapInArrow(
-        _read, "partition long, number long, doc_id long, local_start long, n_tokens long, ids array<int>"
-    )
-    return rows.join(bases, order).select("doc_id", (F.col("base") + F.col("local_start")).alias("start"), "n_tokens", "ids")
+    # One row per shard: less than Spark's own listing of the files holds.
+    heads = files.select(number(9), number(17), number(33)).collect()
+    bases, before = {}, 0
+    for partition, shard, total in sorted(map(tuple, heads)):
+        bases[partition, shard] = before
+        before += total
+    return files.select("content").mapInArrow(_reader(bases), "doc_id long, start long, n_tokens long, ids array<int>")
 
 
 def token_file_digests(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:

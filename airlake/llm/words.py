@@ -21,7 +21,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-_BYTES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
+BYTE_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
 
 
 def powers(base: int, count: int) -> np.ndarray:
@@ -55,7 +55,7 @@ def hashed_words(raw: np.ndarray, at: np.ndarray, letters: np.ndarray) -> tuple[
             place = np.searchsorted(index, starts)
             lengths = np.diff(place, append=len(index))
             power = powers(0xBF58476D1CE4E5B9, int(lengths.max()))
-            values = _BYTES[data[index]] * power[np.arange(len(index)) - np.repeat(place, lengths)]
+            values = BYTE_VALUES[data[index]] * power[np.arange(len(index)) - np.repeat(place, lengths)]
             found.append((mix(np.add.reduceat(values, place)), starts + begin))
         begin = end
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])

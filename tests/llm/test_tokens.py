@@ -1,3 +1,4 @@
+import random
 import tempfile
 import zlib
 
@@ -24,12 +25,25 @@ def _ids(tokenizer, text, end):
 
 
 def test_encoder_equals_tokenizer(tokenizer):
-    space = ["a  b", "a   b", " a", "a ", "\n a\n \n b", "a\t b", "a \tb", "it's 1 2  's", "x<|endoftext|> y <|endoftext|>"]
+    space = ["a  b", "a   b", " a", "a ", "\n a\n \n b", "a\t b", "a \tb", "it's 1 2  's", "x<|endoftext|> y <|endoftext|>"]  # the last holds the tokenizer's own mark
     texts = [*(t or "" for t in TEXTS), *space]
     encoder = Encoder(default_tokenizer_file())
-    for _ in range(2):
-        got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]
-        assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    for some in (texts, texts[:-1], texts[:-1]):
+        raw = [t.encode() for t in some]
+        at = np.cumsum([0, *map(len, raw)])
+        ids, cuts = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), at)
+        got = [ids[a:b].tolist() for a, b in zip(cuts, cuts[1:])]
+        assert got == [tokenizer.encode(t, add_special_tokens=False).ids for t in some]
+
+
+def test_encoder_on_random_mixtures(tokenizer):
+    pick = random.Random(9)
+    signs = ["a", "The", "'s", "'", "''", " ", "  ", "\n", "\t", "\r\n", "1", "23", ".", "--", "é", "ß", "\u00a0", "\u0085", "\u2003", "\u3000", "你", "🙂", "\x1c", "\x7f", "_", "<|"]
+    texts = ["".join(pick.choices(signs, k=pick.randint(1, 12))) for _ in range(20_000)]
+    raw = [t.encode() for t in texts]
+    ids, cuts = Encoder(default_tokenizer_file()).encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+    for text, a, b in zip(texts, cuts, cuts[1:]):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
 @pytest.mark.parametrize("count", [1, BLOCK - 1, BLOCK, 5 * BLOCK + 3])
