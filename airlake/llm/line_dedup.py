@@ -12,11 +12,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from airlake.llm.common import DOC_KEY, same_key, stored, with_doc_key
+from airlake.llm.common import DOC_KEY, one_array, stored, with_doc_key
 from airlake.llm.words import hashed_words, mix, powers, text_slices
 
 # From this length on, one changed word leaves a line at least 80 % alike.
@@ -25,134 +24,162 @@ MIN_WORDS = 5
 _WORDS = np.arange(256, dtype=np.uint8)
 _WORDS[[9, 10, 11, 12, 13, 32]] = 0
 _BASES = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
-_PLACE = ["last", *DOC_KEY, "line_no"]
+
+# Bits of the filter of shared halves. A fuller filter lets more lines through, which costs time only.
+_FILTER_BITS = 26
 
 
 def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of documents with their word hashes and, per line of enough words, text, number and first word, and all ends."""
+    """Slices of documents with their words' hashes and, per line of enough words, its document, number, and first and last word."""
     for rows, raw, at in text_slices(batches):
         words, first = hashed_words(raw, at, _WORDS)
         breaks = np.flatnonzero(raw == 10)
-        text_of_break = np.searchsorted(at, breaks, side="right") - 1
         filled = np.flatnonzero(np.diff(at))
         begins = np.concatenate([at[:-1][filled], breaks + 1])
-        text = np.concatenate([filled, text_of_break])
+        text = np.concatenate([filled, np.searchsorted(at, breaks, side="right") - 1])
         order = np.lexsort([begins, text])
         begins, text = begins[order], text[order]
         number = np.arange(len(text)) - np.searchsorted(text, text)
-        ends = np.append(begins[1:], len(raw))
-        low, high = np.searchsorted(first, begins), np.searchsorted(first, ends)
+        low, high = np.searchsorted(first, begins), np.searchsorted(first, np.append(begins[1:], len(raw)))
         long = high - low >= MIN_WORDS
         yield rows, words, text[long], number[long], np.stack([low[long], high[long]], axis=1)
 
 
 def _sums(words: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """Prefix sums of the words' hashes by position, and the inverse powers that shift a run to position 0."""
-    inverse = pow(base, -1, 1 << 64)
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(base, len(words)), dtype=np.uint64)])
-    return totals, powers(inverse, len(words) + 1)
+    return totals, powers(pow(base, -1, 1 << 64), len(words) + 1)
 
 
-def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per line: its place, a hash of its words and hashes of its halves."""
-    for rows, words, text, number, span in _lines(batches):
-        totals, shift = _sums(words, _BASES[0])
-        low, high = span[:, 0], span[:, 1]
-        count = high - low
+def _keys(words: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each line and four of its halves.
+
+    Lines of n and n + 1 words that differ by one word share a half of n words, so both lengths' halves are
+    given.
+    """
+    totals, shift = _sums(words, _BASES[0])
+    low, high = span[:, 0], span[:, 1]
+
+    def run(a: np.ndarray, b: np.ndarray, kind: int) -> np.ndarray:
+        return mix((totals[b] - totals[a]) * shift[a] + np.uint64(kind) * (b - a + 1).astype(np.uint64))
+
+    halves = [half for m in ((high - low) // 2, (high - low - 1) // 2) for half in (run(low, low + m, 1), run(high - m, high, 2))]
+    return run(low, high, 0), np.stack(halves, axis=1)
 
-        def run(a: np.ndarray, b: np.ndarray, kind: int) -> np.ndarray:
-            return mix((totals[b] - totals[a]) * shift[a] + np.uint64(kind) * (b - a + 1).astype(np.uint64)).view(np.int64)
 
-        # Lines of n and n + 1 words meet in the halves of n, so both lengths' halves are given.
-        halves = [run(low, low + m, 1) for m in (count // 2, (count - 1) // 2)] + [run(high - m, high, 2) for m in (count // 2, (count - 1) // 2)]
+def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per line: its place and the hashes of the line and its halves."""
+    for rows, words, text, number, span in _lines(batches):
+        line, halves = _keys(words, span)
         taken = pa.array(text)
         yield pa.RecordBatch.from_arrays(
-            [*(rows.column(c).take(taken) for c in DOC_KEY), pa.array(number.astype(np.int32)), pa.array(run(low, high, 0)), *map(pa.array, halves)],
+            [*(rows.column(c).take(taken) for c in DOC_KEY), pa.array(number.astype(np.int32)), *(pa.array(k.view(np.int64)) for k in (line, *np.ascontiguousarray(halves.T)))],
             [*DOC_KEY, "line_no", "line", "h1", "h2", "h3", "h4"],
         )
 
 
-def _variant_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The variants of the wanted lines, each under two hashes.
+def _place() -> Column:
+    """A number that puts lines in order: by ``doc_id``, those without one last, then by text hash and line."""
+    return F.expr(
+        f"coalesce(cast({DOC_KEY[0]} as decimal(19,0)), 9223372036854775808BD) * 4611686018427387904BD"
+        f" + cast(({DOC_KEY[1]} & 2147483647) * 2147483648 + line_no as decimal(19,0))"
+    ).cast("decimal(38,0)")
+
+
+def _shared_halves(lines: DataFrame) -> np.ndarray:
+    """A filter of fixed size that holds every half that two different lines share."""
+    halves = lines.select("line", F.explode(F.array_distinct(F.array("h1", "h2", "h3", "h4"))).alias("half"))
+    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
+    bit = F.shiftrightunsigned("half", 64 - _FILTER_BITS)
+    sets = shared.groupBy(F.shiftright(bit, 6).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(half, {64 - _FILTER_BITS}) & 63 as int))")).alias("bits"))
+    # At most 2**20 rows, however many lines there are.
+    found = sets.toArrow()
+    out = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
+    out[one_array(found.column("at")).to_numpy()] = one_array(found.column("bits")).to_numpy()
+    return out.view(np.uint64)
+
+
+def _candidates(shared: np.ndarray):
+    """Lines with a shared half, with the hashes of their words; of equal lines in a slice, the first."""
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, text, number, span in _lines(batches):
+            line, halves = _keys(words, span)
+            bit = halves >> np.uint64(64 - _FILTER_BITS)
+            wanted = np.flatnonzero((shared[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).any(axis=1))
+            ids = rows.column(DOC_KEY[0]).fill_null(np.iinfo(np.int64).max).to_numpy(zero_copy_only=False)[text[wanted]]
+            order = wanted[np.lexsort([number[wanted], ids])]
+            taken = order[np.sort(np.unique(line[order], return_index=True)[1])]
+            runs = [words[a:b].tobytes() for a, b in span[taken].tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(rows.column(c).take(pa.array(text[taken])) for c in DOC_KEY), pa.array(number[taken].astype(np.int32)), pa.array(line[taken].view(np.int64)), pa.array(runs, pa.binary())],
+                [*DOC_KEY, "line_no", "line", "words"],
+            )
+
+    return find
+
+
+def _variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The variants of each line, under two hashes.
 
     ``kind`` is 0 for a whole line, 1 for a line without one word, and 2 for the same with the word's
     position, so that lines which differ in one changed word meet apart from longer and shorter ones.
     """
-    for rows, words, text, number, span in _lines(batches):
-        wanted = [set(x) for x in rows.column("wanted").to_pylist()]
-        chosen = np.flatnonzero([n in wanted[t] for t, n in zip(text.tolist(), number.tolist())])
-        sums = [_sums(words, base) for base in _BASES]
-        for part in np.array_split(chosen, max(1, int((span[chosen, 1] - span[chosen, 0]).sum()) >> 18)):
-            low, high = span[part, 0], span[part, 1]
-            count = high - low
-            owner = np.repeat(np.arange(len(part)), count)
-            gone = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-            a, b, at = low[owner], high[owner], low[owner] + gone
+    for batch in batches:
+        for begin in range(0, batch.num_rows, 2000):
+            rows = batch.slice(begin, 2000)
+            runs = rows.column("words").to_pylist()
+            words = np.frombuffer(b"".join(runs), np.uint64)
+            count = np.array([len(r) // 8 for r in runs])
+            high = np.cumsum(count)
+            low = high - count
+            owner = np.repeat(np.arange(len(runs)), count)
+            at = np.arange(len(words))
             keys = []
-            for (totals, shift), base in zip(sums, _BASES):
-                inverse = np.uint64(pow(base, -1, 1 << 64))
+            for base in _BASES:
+                totals, shift = _sums(words, base)
                 whole = (totals[high] - totals[low]) * shift[low]
-                less = ((totals[at] - totals[a]) + (totals[b] - totals[at + 1]) * inverse) * shift[a]
-                placed = less + (gone + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+                after = (totals[high[owner]] - totals[at + 1]) * np.uint64(pow(base, -1, 1 << 64))
+                less = (totals[at] - totals[low[owner]] + after) * shift[low[owner]]
+                placed = less + (at - low[owner] + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
                 keys.append(mix(np.concatenate([whole, less, placed])).view(np.int64))
-            line = np.concatenate([np.arange(len(part)), owner, owner])
-            kind = np.repeat([0, 1, 2], [len(part), len(owner), len(owner)]).astype(np.int32)
-            taken = pa.array(text[part][line])
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c).take(taken) for c in DOC_KEY), pa.array(number[part][line].astype(np.int32)), *map(pa.array, keys), pa.array(kind)],
-                [*DOC_KEY, "line_no", "variant", "proof", "kind"],
-            )
-
-
-def _places() -> F.Column:
-    """What puts lines in order: documents by ``doc_id``, those without one last, then lines."""
-    return F.struct(F.col(DOC_KEY[0]).isNull().alias("last"), *DOC_KEY, "line_no")
-
-
-def _near(keyed: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Places of different lines that stand within one word of an earlier line."""
-    halves = distinct.select("line", "first", F.explode(F.array_distinct(F.array("h1", "h2", "h3", "h4"))).alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("half")
-    places = halves.join(shared, "half", "left_semi").select("first.*").distinct()
-    wanted = places.groupBy(*DOC_KEY).agg(F.collect_list("line_no").alias("wanted"))
-    texts = keyed.select(*DOC_KEY, "text").join(wanted.withColumnsRenamed({c: f"{c}_w" for c in DOC_KEY}), _match("_w")).select(*DOC_KEY, "text", "wanted")
-    key = _key_types(keyed)
-    variants = stored(texts.mapInArrow(_variant_rows, f"{key}, line_no int, variant long, proof long, kind int").withColumn("place", _places()).drop(*DOC_KEY, "line_no"))
-    # A whole line and lines with one word more meet under the variant; the proof, a second hash of the
-    # same words, confirms that nothing but one word differs.
-    family = F.when(F.col("kind") == 2, 1).otherwise(0).alias("family")
-    first = variants.groupBy("variant", "proof", family).agg(
+            line = np.concatenate([np.arange(len(runs)), owner, owner])
+            kind = np.repeat([0, 1, 2], [len(runs), len(owner), len(owner)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([rows.column("place").take(pa.array(line)), *map(pa.array, keys), pa.array(kind)], ["place", "variant", "proof", "kind"])
+
+
+def _near(keyed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Hashes of the lines that stand within one word of an earlier line."""
+    key = ", ".join(f"{name} {keyed.schema[name].dataType.simpleString()}" for name in DOC_KEY)
+    found = keyed.select(*DOC_KEY, "text").mapInArrow(_candidates(_shared_halves(lines)), f"{key}, line_no int, line long, words binary")
+    first = found.groupBy("line").agg(F.min(F.struct(_place().alias("place"), "words")).alias("x")).select("line", "x.*")
+    first = stored(first)
+    variants = first.select("place", "words").mapInArrow(_variants, "place decimal(38,0), variant long, proof long, kind int")
+    # A whole line and lines with one word more meet under the variant. The proof, another hash of the same
+    # words, confirms that all words but one are equal, so the lines are at most one word apart.
+    variants = variants.withColumn("changed", F.col("kind") == 2)
+    earliest = variants.groupBy("variant", "proof", "changed").agg(
         F.min(F.when(F.col("kind") == 0, F.col("place"))).alias("whole"),
         F.min(F.when(F.col("kind") > 0, F.col("place"))).alias("less"),
-        F.count(F.lit(1)).alias("rows"),
+        F.max("place").alias("last"),
     )
-    first = first.where("rows > 1").drop("rows")
-    met = variants.withColumn("family", family).join(first, ["variant", "proof", "family"])
+    earliest = earliest.where("least(whole, less) < last").drop("last")
+    met = variants.join(earliest, ["variant", "proof", "changed"])
     earlier = F.when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("less"))
-    return met.where(earlier < F.col("place")).select("place").distinct()
-
-
-def _match(suffix: str) -> F.Column:
-    condition = F.lit(True)
-    for name in DOC_KEY:
-        condition = condition & F.col(name).eqNullSafe(F.col(name + suffix))
-    return condition
-
-
-def _key_types(keyed: DataFrame) -> str:
-    return ", ".join(f"{name} {keyed.schema[name].dataType.simpleString()}" for name in DOC_KEY)
+    places = met.where(earlier < F.col("place")).select("place").distinct()
+    return first.select("line", "place").join(places, "place").select("line")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
-    """The lines to drop from each document: ``DOC_KEY`` and ``dropped``, their numbers from 0."""
+    """The lines to drop from each document: the columns of ``DOC_KEY`` and ``dropped``, line numbers from 0."""
     keyed = with_doc_key(docs.select("doc_id", "text"))
-    schema = f"{_key_types(keyed)}, line_no int, line long, h1 long, h2 long, h3 long, h4 long"
-    lines = keyed.select(*DOC_KEY, "text").mapInArrow(_line_rows, schema)
-    least = F.min(F.struct(_places().alias("first"), "h1", "h2", "h3", "h4")).alias("x")
-    distinct = stored(lines.groupBy("line").agg(least, F.count(F.lit(1)).alias("rows")).select("line", "x.*", "rows"))
-    near = _near(keyed, distinct).withColumn("near", F.lit(True))
-    marked = distinct.join(near, F.col("first") == F.col("place"), "left").where("near or rows > 1").select("line", "first", "near")
-    drops = lines.select(*DOC_KEY, "line_no", "line").join(marked, "line").where(F.col("near").isNotNull() | (F.col("first") < _places()))
+    key = ", ".join(f"{name} {keyed.schema[name].dataType.simpleString()}" for name in DOC_KEY)
+    lines = stored(keyed.mapInArrow(_line_rows, f"{key}, line_no int, line long, h1 long, h2 long, h3 long, h4 long"))
+    near = _near(keyed, lines)
+    places = lines.select(*DOC_KEY, "line_no", "line", _place().alias("place"))
+    firsts = places.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    marked = firsts.join(near.withColumn("near", F.lit(True)), "line", "left").where("near or first < last")
+    drops = places.join(marked.select("line", "first", "near"), "line").where("near or first < place")
     return drops.groupBy(*DOC_KEY).agg(F.collect_set("line_no").alias("dropped"))
 
 
@@ -161,7 +188,7 @@ def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
         if numbers is None:
             return text
         gone = set(numbers)
-        return "\n".join(line for k, line in enumerate(text.split("\n")) if k not in gone)
+        return "\n".join([line for k, line in enumerate(text.split("\n")) if k not in gone])
 
     return pd.Series([cut(t, d) for t, d in zip(texts, dropped)], dtype=object)
 
@@ -178,6 +205,10 @@ def dedup_lines(docs: DataFrame, dropped: str | None = None) -> DataFrame:
     """
     keyed = with_doc_key(docs)
     drops = repeated_lines(docs).withColumnsRenamed({c: f"{c}_d" for c in DOC_KEY} | {"dropped": "__dropped"})
-    joined = keyed.join(drops, _match("_d"), "left").withColumn("text", F.pandas_udf(_without, "string")("text", "__dropped"))
+    match = F.lit(True)
+    for name in DOC_KEY:
+        match = match & F.col(name).eqNullSafe(F.col(f"{name}_d"))
+    # The lists are small beside the texts, which this join then needn't sort.
+    joined = keyed.join(drops.hint("shuffle_hash"), match, "left").withColumn("text", F.pandas_udf(_without, "string")("text", "__dropped"))
     added = [F.coalesce(F.array_sort("__dropped"), F.array().cast("array<int>")).alias(dropped)] if dropped else []
     return joined.select(*docs.columns, *added)

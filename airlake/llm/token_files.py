@@ -128,7 +128,7 @@ def _shard(partition: int, number: int, doc_ids: list[int | None], lengths: list
     return pa.RecordBatch.from_arrays([pa.array([b"".join(parts)], pa.binary())], ["shard"])
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 16 << 20) -> None:
+def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, shard_bytes: int = 8 << 20) -> None:
     """Encode every whole text and write the ids in ascending ``doc_id`` order into ``folder``, a new one.
 
     Documents without ``doc_id`` come first, equal ids by text. A null or empty text is ``end_id``

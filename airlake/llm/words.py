@@ -61,7 +61,7 @@ def hashed_words(raw: np.ndarray, at: np.ndarray, letters: np.ndarray) -> tuple[
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def text_slices(batches: Iterable[pa.RecordBatch], most: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of about ``most`` bytes of ``text``, with the bytes and where each text begins and the last ends."""
     for batch in batches:
         if not batch.num_rows:
