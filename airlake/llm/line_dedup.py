@@ -145,7 +145,7 @@ def _variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(mix(np.concatenate([whole, less, placed])).view(np.int64))
             line = np.concatenate([np.arange(len(runs)), owner, owner])
             kind = np.repeat([0, 1, 2], [len(runs), len(owner), len(owner)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([rows.column("place").take(pa.array(line)), *map(pa.array, keys), pa.array(kind)], ["place", "variant", "proof", "kind"])
+            yield pa.RecordBatch.from_arrays([rows.column("place").take(pa.array(line)), pa.array(keys[0]), pa.array(keys[1].astype(np.int32)), pa.array(kind)], ["place", "variant", "proof", "kind"])
 
 
 def _near(keyed: DataFrame, lines: DataFrame) -> DataFrame:
@@ -154,17 +154,16 @@ def _near(keyed: DataFrame, lines: DataFrame) -> DataFrame:
     found = keyed.select(*DOC_KEY, "text").mapInArrow(_candidates(_shared_halves(lines)), f"{key}, line_no int, line long, words binary")
     first = found.groupBy("line").agg(F.min(F.struct(_place().alias("place"), "words")).alias("x")).select("line", "x.*")
     first = stored(first)
-    variants = first.select("place", "words").mapInArrow(_variants, "place decimal(38,0), variant long, proof long, kind int")
+    variants = first.select("place", "words").mapInArrow(_variants, "place decimal(38,0), variant long, proof int, kind int")
     # A whole line and lines with one word more meet under the variant. The proof, another hash of the same
     # words, confirms that all words but one are equal, so the lines are at most one word apart.
-    variants = variants.withColumn("changed", F.col("kind") == 2)
-    earliest = variants.groupBy("variant", "proof", "changed").agg(
+    earliest = variants.groupBy("variant", "proof").agg(
         F.min(F.when(F.col("kind") == 0, F.col("place"))).alias("whole"),
         F.min(F.when(F.col("kind") > 0, F.col("place"))).alias("less"),
         F.max("place").alias("last"),
     )
     earliest = earliest.where("least(whole, less) < last").drop("last")
-    met = variants.join(earliest, ["variant", "proof", "changed"])
+    met = variants.join(earliest, ["variant", "proof"])
     earlier = F.when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("less"))
     places = met.where(earlier < F.col("place")).select("place").distinct()
     return first.select("line", "place").join(places, "place").select("line")

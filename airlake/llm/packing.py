@@ -41,8 +41,7 @@ def _parts(window: int, tokenizer_file: str, end_id: int):
 def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts hold each token, summed up for all texts that one task reads."""
     counts = np.zeros(0, np.int64)
-    for batch in batches:
-        ids = batch.column("ids")
+    for ids in (batch.column("ids").slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):
         values = ids.flatten().to_numpy()
         if len(values):
             owner = np.repeat(np.arange(len(ids)), np.diff(ids.offsets.to_numpy()))

@@ -21,8 +21,8 @@ from airlake.llm.words import BYTE_VALUES, mix, powers, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Pieces kept with their ids in one worker process; about 200 MB.
-_KEPT_PIECES = 5_000_000
+# Pieces kept with their ids in one worker process; about 100 MB.
+_KEPT_PIECES = 2_000_000
 
 _NEAR_BITS = 22
 

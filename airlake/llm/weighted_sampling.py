@@ -34,21 +34,41 @@ def _sample(number: int) -> Column:
     return F.log(c) - r * (F.floor(F.col("log_count") / r + b) - b + 1)
 
 
-def fingerprints(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """A fingerprint of every row's whole text: ``doc_id, signature``, an array of ``samples`` numbers.
+def _counted(words: Column) -> Column:
+    """Each different word's hash with how often it occurs, as an array of structs.
+
+    In the sorted hashes, a word's run ends where the next hash differs; counts are the steps between ends.
+    """
+
+    def after(values: Column) -> Column:
+        return F.concat(F.slice(values, 2, F.greatest(F.size(values) - 1, F.lit(0))), F.array(F.lit(None).cast("long")))
+
+    hashes = F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
+    return F.transform(F.array(hashes), lambda h: _runs(h, after(h)))[0]
+
+
+def _runs(hashes: Column, following: Column) -> Column:
+    ends = F.filter(
+        F.transform(F.zip_with(hashes, following, lambda a, b: F.when(a.eqNullSafe(b), None).otherwise(a)), lambda a, k: F.struct(a.alias("term"), (k + 1).alias("end"))),
+        lambda x: x["term"].isNotNull(),
+    )
+    return F.transform(F.array(ends), lambda e: F.zip_with(e, F.concat(F.array(F.lit(0)), F.transform(F.slice(e, 1, F.size(e) - 1), lambda x: x["end"])), lambda x, begin: F.struct(x["term"].alias("term"), (x["end"] - begin).alias("count"))))[0]
+
+
+def fingerprints(docs: DataFrame, *keep: str, samples: int = SAMPLES) -> DataFrame:
+    """A fingerprint of every row's whole text: ``doc_id``, the columns ``keep`` and ``signature``, an array of ``samples`` numbers.
 
     Words are parted by white space and count in lower case, each with its number of occurrences. Equal texts
     have equal fingerprints; a null text is an empty one, whose only word is the empty one. Rows that repeat
-    stay apart, and rows without ``doc_id`` get fingerprints too.
+    stay apart, and rows without ``doc_id`` get fingerprints too. Texts are not shuffled, only a row of
+    numbers for each.
     """
-    text = F.coalesce("text", F.lit(""))
-    # Counts and samples of a row need no further shuffle once its text lies where the row's hash puts it.
-    placed = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("place")).repartition("place")
-    rows = placed.withColumn("row", F.monotonically_increasing_id())
-    words = rows.select("doc_id", "place", "row", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-    counts = words.groupBy("doc_id", "place", "row", F.xxhash64("word").alias("term")).agg(F.log(F.count(F.lit(1))).alias("log_count"))
-    least = counts.groupBy("doc_id", "place", "row").agg(*(F.min(_sample(k)).alias(f"s{k}") for k in range(samples)))
-    return least.select("doc_id", F.array(*(f"s{k}" for k in range(samples))).alias("signature"))
+    words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"\s+")
+    rows = docs.select("doc_id", *keep, F.monotonically_increasing_id().alias("__row"), words.alias("__words"))
+    words = rows.select("doc_id", *keep, "__row", F.explode(_counted(F.col("__words"))).alias("__word"))
+    terms = words.select("doc_id", *keep, "__row", F.col("__word.term").alias("term"), F.log("__word.count").alias("log_count"))
+    least = terms.groupBy("doc_id", *keep, "__row").agg(*(F.min(_sample(k)).alias(f"__s{k}") for k in range(samples)))
+    return least.select("doc_id", *keep, F.array(*(f"__s{k}" for k in range(samples))).alias("signature"))
 
 
 def likeness(left: Column, right: Column) -> Column:
