@@ -31,6 +31,12 @@ def ntz_from_instant(c: Column) -> Column:
     return F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz"))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one ``timestamp_ntz`` to another, whatever the session's time zone."""
+    seconds = (end - start).cast("interval second").cast("decimal(18,6)")
+    return (seconds * F.lit(1_000_000)).cast("bigint")
+
+
 def _ntz(value: dt.datetime) -> Column:
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 

@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Wide enough for any integer-valued field and for epoch seconds with a fraction.
-_NUMBER = "decimal(38,9)"
-
-
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -45,18 +41,24 @@ def json_string(v: Column, key: str) -> Column:
     return F.try_variant_get(v, _path(key), "string")
 
 
+def _number(v: Column, key: str, kind: str) -> Column:
+    """A number or numeric string as ``kind``, rounded at most once; a JSON boolean is no number."""
+    boolean = json_string(v, key).isin("true", "false")
+    return F.when(boolean.isNull() | ~boolean, F.try_variant_get(v, _path(key), kind))
+
+
 def json_integer(v: Column, key: str) -> Column:
     """A number or numeric string rounded half away from zero to a bigint.
 
     Casting a variant straight to an integer truncates (2.5 gives 2) and
-    rejects strings such as "39.6", so read a decimal first and round it.
+    rejects strings such as "39.6", so read a decimal without a fraction.
     """
-    return F.round(F.try_variant_get(v, _path(key), _NUMBER), 0).cast("bigint")
+    return _number(v, key, "decimal(38,0)").try_cast("bigint")
 
 
 def json_double(v: Column, key: str) -> Column:
     """A number or numeric string as a double, unrounded."""
-    return F.try_variant_get(v, _path(key), "double")
+    return _number(v, key, "double")
 
 
 def json_decimal(v: Column, key: str, precision: int, scale: int) -> Column:
@@ -65,7 +67,7 @@ def json_decimal(v: Column, key: str, precision: int, scale: int) -> Column:
     NULL when missing, JSON null, not numeric, or too large for the type; use
     :func:`json_present` to tell the last two cases from a missing value.
     """
-    return F.try_variant_get(v, _path(key), f"decimal({precision},{scale})")
+    return _number(v, key, f"decimal({precision},{scale})")
 
 
 def json_present(v: Column, key: str) -> Column:

@@ -12,7 +12,6 @@ of their own. Parameters are fixed here; the plan functions take any value.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,12 +69,12 @@ def feed_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _load_registry(spark: SparkSession, tables_dir: str, kinds) -> dict[str, DataFrame]:
-    """Parse and write each registry file once; return the written frames.
+    """Parse each registry file once and replace its table; return the written frames.
 
-    Every call writes a new folder, so frames returned by earlier calls keep
-    their files however many loads follow.
+    As after any load that replaces a table, frames from earlier calls must be
+    read before the next one.
     """
-    root = lake_dir(spark, tables_dir, "registry", uuid.uuid4().hex[:12])
+    root = lake_dir(spark, tables_dir, "registry")
     lines = registry_lines(spark, tables_dir)
     out = {}
     for kind in kinds:
@@ -215,4 +214,4 @@ def notification_outbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     history = alert_evaluate(spark, tables_dir)
     triggered = history.where(F.col("state") == F.lit(alerts.TRIGGERED))
     alerts.append_outbox(spark, alerts.outbox_rows(triggered, ALERT_NAME, ALERT_CHANNEL, ALERT_BODY), outbox)
-    return spark.read.parquet(outbox)
+    return alerts.read_outbox(spark, outbox)

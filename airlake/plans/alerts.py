@@ -22,7 +22,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.functions.dates import as_datetime, ntz_literal
+from airlake.functions.dates import as_datetime, micros_between, ntz_literal
 from airlake.session import path_exists
 
 TRIGGERED, CONDITION_FALSE, FAILED = "TRIGGERED", "CONDITION_FALSE", "FAILED"
@@ -81,7 +81,7 @@ class Schedule:
 
 
 def _offset_us(schedule: Schedule, ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", ntz_literal(schedule.origin), ts)
+    return micros_between(ntz_literal(schedule.origin), ts)
 
 
 def _ceil_ticks(offset: Column, period_us: int) -> Column:
@@ -278,11 +278,19 @@ def outbox_rows(
 def append_outbox(spark: SparkSession, rows: DataFrame, outbox_path: str) -> None:
     """Append rows whose ``(alert_name, scheduled_time)`` is not yet in the outbox.
 
-    Replaying the same ticks therefore adds nothing. Delivery is left to a
+    Replaying the same ticks therefore adds nothing. The outbox is partitioned
+    by ``day``, and only the days of ``rows`` are read. Delivery is left to a
     reader of the outbox.
     """
-    fresh = rows.dropDuplicates(["alert_name", "scheduled_time"])
+    fresh = rows.dropDuplicates(["alert_name", "scheduled_time"]).withColumn("day", F.to_date("scheduled_time"))
     if path_exists(spark, outbox_path):
-        sent = spark.read.parquet(outbox_path).select("alert_name", "scheduled_time")
-        fresh = fresh.join(sent, ["alert_name", "scheduled_time"], "left_anti")
-    fresh.write.mode("append").parquet(outbox_path)
+        first, last = fresh.agg(F.min("day"), F.max("day")).first()
+        if first is None:
+            return
+        sent = spark.read.parquet(outbox_path).where(F.col("day").between(F.lit(first), F.lit(last)))
+        fresh = fresh.join(sent.select("alert_name", "scheduled_time"), ["alert_name", "scheduled_time"], "left_anti")
+    fresh.write.mode("append").partitionBy("day").parquet(outbox_path)
+
+
+def read_outbox(spark: SparkSession, outbox_path: str) -> DataFrame:
+    return spark.read.parquet(outbox_path).drop("day")

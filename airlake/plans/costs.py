@@ -37,15 +37,15 @@ def metering(warehouse: DataFrame, services: DataFrame) -> DataFrame:
     """Warehouse hours as they are, plus one row per service and interval.
 
     Service credits are summed per interval (the sum of a decimal column is
-    exact); their warehouse id and compute split are NULL.
+    exact); their warehouse id and compute split are NULL. A service
+    without a label goes by its own name.
     """
     label = None
     for service, name in SERVICE_LABELS.items():
         test = F.col("service") == F.lit(service)
         label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
     summed = (
-        services.withColumn("warehouse_name", label)
-        .where(F.col("warehouse_name").isNotNull())
+        services.withColumn("warehouse_name", label.otherwise(F.col("service")))
         .groupBy("service", "start_time", "end_time", "warehouse_name")
         .agg(F.sum("credits_used").alias("credits_used"))
     )

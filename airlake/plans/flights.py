@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from airlake.functions.dates import as_date, day_range, year_range
+from airlake.functions.dates import as_date, day_range, micros_between, year_range
 from airlake.functions.variant import (
     json_double,
     json_epoch_timestamp,
@@ -196,7 +196,18 @@ def enrich(
         obs_side = observations.withColumn("_hex", obs_key)
     master_side = bounded_broadcast(master_side.where(F.col("_hex").isNotNull()), broadcast_rows, fits.get("master"))
     out = obs_side.join(master_side, "_hex", "left").drop("_hex")
-    columns = [*observations.columns, *master.columns]
+    return with_reference(out.select(*observations.columns, *master.columns), models, engines, broadcast_rows, fits)
+
+
+def with_reference(
+    registered: DataFrame,
+    models: DataFrame | None,
+    engines: DataFrame | None,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: dict[str, bool] | None = None,
+) -> DataFrame:
+    """Left-join rows with registry columns to their aircraft model and engine."""
+    fits, out, columns = fits or {}, registered, [*registered.columns]
     if models is not None:
         model_side = bounded_broadcast(
             models.select(*[F.col(c) for c in MODEL_COLUMNS]).where(F.col("code").isNotNull()),
@@ -249,14 +260,39 @@ def fleet_by_year(owned: DataFrame, hex_column: Column | None = None) -> DataFra
     )
 
 
-def monthly_activity(owned: DataFrame) -> DataFrame:
-    """Observations and distinct aircraft per owner and calendar month of record time."""
-    rows = owned.where(F.col("name").isNotNull() & F.col("record_ts").isNotNull())
-    return rows.groupBy(F.col("name").alias("owner"), F.trunc("record_ts", "month").alias("month")).agg(
+def monthly_activity(observations: DataFrame, master: DataFrame) -> DataFrame:
+    """Observations and distinct aircraft per registered owner and calendar month of record time.
+
+    A registry record written twice counts each observation once.
+    """
+    owners = master.select(F.col("mode_s_hex_code").alias("aircraft_hex"), F.col("name").alias("owner")).dropna().distinct()
+    rows = observations.where(F.col("record_ts").isNotNull()).join(bounded_broadcast(owners), "aircraft_hex")
+    return rows.groupBy("owner", F.trunc("record_ts", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("observations"), F.count_distinct("aircraft_hex").alias("aircraft")
     )
 
 
+RECORD_COLUMNS = ["n_number", "mode_s_hex_code", "name", "cert_issue_date"]
+
+
+def doubtful_ownership(observations: DataFrame, master: DataFrame) -> DataFrame:
+    """Registry records whose aircraft was observed before the day their certificate was issued.
+
+    Hex codes are matched after trimming and upper-casing. Observations are
+    summed up per aircraft and day first, which absorbs a hot aircraft.
+    """
+    day = F.to_date("record_ts").alias("day")
+    daily = observations.groupBy(normalized_code(F.col("aircraft_hex")).alias("_hex"), day).agg(
+        F.count(F.lit(1)).alias("n"), F.min("record_ts").alias("first")
+    )
+    records = master.select(*RECORD_COLUMNS).distinct().withColumn("_hex", normalized_code(F.col("mode_s_hex_code")))
+    early = F.when(F.col("day") < F.col("cert_issue_date"), F.col("n")).otherwise(0)
+    found = daily.join(records, "_hex").groupBy(*RECORD_COLUMNS).agg(
+        F.sum("n").alias("observations"), F.sum(early).alias("early_observations"), F.min("first").alias("first_seen")
+    )
+    return found.where(F.col("early_observations") > 0)
+
+
 def owners_on(owned: DataFrame, day: dt.date | str) -> DataFrame:
     rows = owned.where(day_range(F.col("record_ts"), as_date(day)))
     return rows.agg(F.count_distinct("name").alias("owners"))
@@ -325,7 +361,7 @@ def dedup_observations(observations: DataFrame) -> DataFrame:
 
 
 def _seconds_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000.0)
+    return micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def track_gaps(observations: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ anyway because its checkpoint remembers the files already taken.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ class FlightLake:
         for layout in self.layouts:
             self.land(layout.name)
             frames.append(landing.quarantined_lines(self.spark, self.raw_path(layout.name), layout.name))
-        return frames[0].unionByName(frames[1])
+        return reduce(DataFrame.unionByName, frames)
 
     # Observations.
 
@@ -75,6 +76,8 @@ class FlightLake:
         key = ("observations", precise_position)
         if key in self._done and not again:
             return
+        for layout in self.layouts:
+            self.land(layout.name, again=again)
         conformed = flights.conform(self.raw("flat"), self.raw("snapshot"), precise_position)
         flights.write_clustered(conformed, self.observations_path(precise_position))
         self._done.add(key)

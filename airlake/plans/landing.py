@@ -161,13 +161,13 @@ def ingestion_audit(listing: DataFrame, raw: DataFrame, feed: str) -> DataFrame:
     A file whose lines are all blank or unparsable has no raw row and so
     stays pending.
     """
-    names = listing.select(F.lit(True).alias("staged"), F.col("name"))
-    rows = raw.select(F.lit(False).alias("staged"), F.col("filename").alias("name"))
-    both = names.unionByName(rows)
+    loaded = raw.groupBy("filename").agg(F.count(F.lit(1)).alias("rows"))
+    names = listing.select(F.lit(True).alias("staged"), "name", F.lit(0).cast("bigint").alias("rows"))
+    both = names.unionByName(loaded.select(F.lit(False).alias("staged"), F.col("filename").alias("name"), "rows"))
     return both.agg(
-        F.count_distinct(F.when(F.col("staged"), F.col("name"))).alias("files_in_stage"),
-        F.count_distinct(F.when(~F.col("staged"), F.col("name"))).alias("files_loaded"),
-        F.count_if(~F.col("staged")).alias("rows_loaded"),
+        F.count_if("staged").alias("files_in_stage"),
+        F.count_if(~F.col("staged")).alias("files_loaded"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows_loaded"),
         F.max(F.when(~F.col("staged"), F.col("name"))).alias("last_file"),
     ).select(
         F.lit(feed).alias("feed"),

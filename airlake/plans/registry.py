@@ -7,11 +7,12 @@ follow the files' own headers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.operators.joins import integer_key
 from airlake.sources.csv_lines import Field, check_positional, load_positional, loaded_rows, rejected_lines
+from airlake.sources.stage import read_text_lines
 
 S, I, D = "string", "integer", "date"
 
@@ -71,6 +72,20 @@ def rejected_with_file(rejected: DataFrame, kind: str) -> DataFrame:
     return rejected.select(F.lit(kind).alias("file"), "line_no", "line")
 
 
+def load_registry_files(spark: SparkSession, files: dict[str, str], root: str) -> dict[str, DataFrame]:
+    """Replace the three registry tables below ``root`` from text files, compressed or not.
+
+    ``files`` names each kind's file or folder. Returns the loaded rows by kind;
+    rejected lines lie in the same tables.
+    """
+    out = {}
+    for kind, location in files.items():
+        lines = read_text_lines(spark, location).select("line_no", "line")
+        checked_registry_file(lines, kind).write.mode("overwrite").parquet(f"{root}/{kind}")
+        out[kind] = registry_rows(spark.read.parquet(f"{root}/{kind}"), kind)
+    return out
+
+
 def unmatched_codes(master: DataFrame, models: DataFrame, engines: DataFrame) -> DataFrame:
     """Master records whose model code or engine number finds no reference entry.
 

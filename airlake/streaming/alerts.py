@@ -1,12 +1,10 @@
 """The threshold alert as a stream: emit each triggered tick exactly once.
 
 Each arriving row yields the ticks it makes trigger (as in the batch
-evaluation). Ticks are deduplicated in state keyed by tick time under a
-watermark, and the file sink commits with the checkpoint, so restarts and
-replays emit no tick twice. A contributing row satisfies
-``inserted_at <= tick <= inserted_at + 2 periods``; with rows arriving in
-``inserted_at`` order, a lateness of a few periods keeps every duplicate
-within the watermark.
+evaluation). Ticks already emitted are kept in state, one small key per
+triggered tick, and the file sink commits with the checkpoint, so restarts
+and replays emit no tick twice. There is no watermark: a row stamped in the
+future would move it ahead and silence later alerts.
 """
 
 from __future__ import annotations
@@ -19,16 +17,11 @@ from airlake.functions.dates import ntz_literal
 from airlake.plans.alerts import Schedule, append_outbox, counting_rows, outbox_rows
 
 
-def triggered_ticks(
-    values: DataFrame, schedule: Schedule, threshold: int = 100, lateness: str = "5 minutes", **columns
-) -> DataFrame:
-    """``tick_instant, scheduled_time`` once per triggered tick of a stream of values."""
+def triggered_ticks(values: DataFrame, schedule: Schedule, threshold: int = 100, **columns) -> DataFrame:
+    """``scheduled_time`` once per triggered tick of a stream of values."""
     ticks = counting_rows(values, schedule, threshold, **columns)
-    # The watermark needs a TIMESTAMP, which the NTZ tick time is not.
-    tick_instant = F.timestamp_micros(F.lit(schedule.origin_epoch_us()) + F.col("tick") * F.lit(schedule.period_us))
     scheduled = F.timestamp_add("MICROSECOND", F.col("tick") * F.lit(schedule.period_us), ntz_literal(schedule.origin))
-    with_time = ticks.select(tick_instant.alias("tick_instant"), scheduled.alias("scheduled_time"))
-    return with_time.withWatermark("tick_instant", lateness).dropDuplicates(["tick_instant"])
+    return ticks.select(scheduled.alias("scheduled_time")).dropDuplicates(["scheduled_time"])
 
 
 def start_alert_stream(
@@ -38,10 +31,9 @@ def start_alert_stream(
     checkpoint: str,
     every: str | None = "1 minute",
     threshold: int = 100,
-    lateness: str = "5 minutes",
 ) -> StreamingQuery:
     """Evaluate every ``every``; ``None`` drains what has arrived and stops."""
-    out = triggered_ticks(values, schedule, threshold, lateness).select("scheduled_time")
+    out = triggered_ticks(values, schedule, threshold)
     writer = (
         out.writeStream.format("parquet")
         .option("path", target)
@@ -69,7 +61,7 @@ def start_outbox_stream(
     def write(batch: DataFrame, _batch_id: int) -> None:
         append_outbox(spark, outbox_rows(batch, alert_name, channel, body), outbox_path)
 
-    out = triggered_ticks(values, schedule, threshold).select("scheduled_time")
+    out = triggered_ticks(values, schedule, threshold)
     writer = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()

@@ -8,13 +8,13 @@ nothing new starts no batch and writes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlake.plans.flights import conform_flat, conform_snapshot
-from airlake.plans.landing import LANDED_SCHEMA, raw_rows
-from airlake.session import path_exists
+from airlake.plans.landing import LANDED_SCHEMA
+from airlake.session import hadoop_fs, path_exists
 
 
 def start_incremental_conform(
@@ -45,44 +45,52 @@ def start_incremental_conform(
     return writer.start()
 
 
-def _conformed_files(spark: SparkSession, targets: list[str]) -> DataFrame | None:
-    present = [t for t in targets if path_exists(spark, t)]
-    if not present:
+def _bare(path: Column) -> Column:
+    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+
+
+def _taken_files(spark: SparkSession, checkpoint: str) -> DataFrame | None:
+    """``file`` for each raw file in a batch that the consumer has committed."""
+    fs, commits = hadoop_fs(spark, f"{checkpoint}/commits")
+    if not fs.exists(commits):
         return None
-    frames = [spark.read.schema("filename string").parquet(t) for t in present]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out.distinct()
+    names = [status.getPath().getName() for status in fs.listStatus(commits)]
+    last = max((int(name) for name in names if name.isdigit()), default=-1)
+    log = spark.read.text(f"{checkpoint}/sources/0")
+    entry = F.from_json("value", "path string, batchId bigint")
+    taken = log.where(F.col("value").startswith("{")).select(entry.alias("e")).where(F.col("e.batchId") <= last)
+    return taken.select(_bare(F.url_decode(F.replace("e.path", F.lit("+"), F.lit("%2B")))).alias("file"))
 
 
-def pending(spark: SparkSession, raw_table: str, targets: list[str]) -> DataFrame:
-    """Raw rows whose file the consumer has not committed yet; reading does not consume.
+def pending(spark: SparkSession, raw_table: str, checkpoint: str) -> DataFrame:
+    """``path`` of each raw file that the consumer has not committed yet; looking does not consume.
 
-    The consumer takes whole files in one commit, so a file is either fully
-    in the target or not at all. (A snapshot file whose documents hold no
-    aircraft yields no observation and so stays listed as pending.) Rows are counted per file before the anti
-    join, so both sides are one row per file.
+    Only the raw table's listing and the consumer's log are read, no data.
     """
-    per_file = raw_rows(spark, raw_table).groupBy("filename").agg(F.count(F.lit(1)).alias("rows"))
-    done = _conformed_files(spark, targets)
-    if done is not None:
-        per_file = per_file.join(done, "filename", "left_anti")
-    return per_file
+    if not path_exists(spark, raw_table):
+        return spark.createDataFrame([], "path string")
+    files = spark.read.format("binaryFile").load(raw_table).select("path")
+    taken = _taken_files(spark, checkpoint)
+    return files if taken is None else files.join(taken, _bare(files["path"]) == taken["file"], "left_anti")
 
 
-def pending_rows(spark: SparkSession, raw_table: str, targets: list[str]) -> DataFrame:
-    return pending(spark, raw_table, targets).agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("pending_rows"))
+def pending_rows(spark: SparkSession, raw_table: str, checkpoint: str) -> DataFrame:
+    """One row, ``pending_rows``: the raw rows in pending files, the only ones read."""
+    paths = [row.path for row in pending(spark, raw_table, checkpoint).collect()]
+    if not paths:
+        return spark.createDataFrame([(0,)], "pending_rows bigint")
+    landed = spark.read.schema(LANDED_SCHEMA).option("basePath", raw_table).parquet(*paths)
+    return landed.agg(F.count_if(F.col("rejected_line").isNull()).alias("pending_rows"))
 
 
-def has_data(spark: SparkSession, raw_table: str, targets: list[str]) -> bool:
-    """The gate for a scheduled run: is anything pending? Stops at the first pending file."""
-    return not pending(spark, raw_table, targets).isEmpty()
+def has_data(spark: SparkSession, raw_table: str, checkpoint: str) -> bool:
+    """The gate for a scheduled run: is any raw file pending?"""
+    return not pending(spark, raw_table, checkpoint).isEmpty()
 
 
 def run_if_pending(spark: SparkSession, raw_table: str, target: str, checkpoint: str, feed: str = "flat") -> bool:
     """One scheduled run: skip when nothing is pending, else conform what is. True if it ran."""
-    if not has_data(spark, raw_table, [target]):
+    if not has_data(spark, raw_table, checkpoint):
         return False
     query = start_incremental_conform(spark, raw_table, target, checkpoint, every=None, feed=feed)
     query.awaitTermination()

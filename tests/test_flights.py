@@ -211,14 +211,21 @@ def test_daily_counts_keep_case_variants_apart_and_skip_null_times(spark):
     assert got == {("flat", "2021-03-17"): (3, 2), ("snapshot", "2021-03-17"): (1, 0)}
 
 
-def test_monthly_activity_per_owner(spark):
-    # Made-up enriched observations: one owner, two aircraft, two months; an unregistered row.
-    rows = [
-        ("OWNER A", "H1", dt.datetime(2021, 3, 1)),
-        ("OWNER A", "H1", dt.datetime(2021, 3, 31, 23, 59)),
-        ("OWNER A", "H2", dt.datetime(2021, 4, 1)),
-        (None, "H9", dt.datetime(2021, 3, 2)),
-    ]
-    owned = spark.createDataFrame(rows, "name string, aircraft_hex string, record_ts timestamp_ntz")
-    got = sorted((r.owner, str(r.month), r.observations, r.aircraft) for r in flights.monthly_activity(owned).collect())
+def test_monthly_activity_counts_an_observation_once_per_owner(spark):
+    # Made-up observations of two aircraft and an unregistered one; one registry record is written twice.
+    rows = [("H1", dt.datetime(2021, 3, 1)), ("H1", dt.datetime(2021, 3, 31, 23, 59)), ("H2", dt.datetime(2021, 4, 1)), ("H9", dt.datetime(2021, 3, 2))]
+    observations = spark.createDataFrame(rows, "aircraft_hex string, record_ts timestamp_ntz")
+    master = spark.createDataFrame([("H1", "OWNER A"), ("H1", "OWNER A"), ("H2", "OWNER A")], "mode_s_hex_code string, name string")
+    got = sorted((r.owner, str(r.month), r.observations, r.aircraft) for r in flights.monthly_activity(observations, master).collect())
     assert got == [("OWNER A", "2021-03-01", 2, 1), ("OWNER A", "2021-04-01", 1, 1)]
+
+
+def test_doubtful_ownership(spark):
+    # Made-up records: one repeated, one issued on the day of an observation, one without a date.
+    seen = [("a1 ", dt.datetime(2021, 3, 1, 5)), ("A1", dt.datetime(2021, 3, 2, 5)), ("A1", None), ("B2", dt.datetime(2021, 3, 2))]
+    observations = spark.createDataFrame(seen, "aircraft_hex string, record_ts timestamp_ntz")
+    day = dt.date(2021, 3, 2)
+    records = [("1", "A1", "X", day), ("1", "A1", "X", day), ("2", "B2", "Y", day), ("3", "A1", "Z", None)]
+    master = spark.createDataFrame(records, "n_number string, mode_s_hex_code string, name string, cert_issue_date date")
+    got = [tuple(r) for r in flights.doubtful_ownership(observations, master).collect()]
+    assert got == [("1", "A1", "X", day, 3, 1, seen[0][1])]

@@ -50,19 +50,19 @@ def test_incremental_conform_runs_once_per_new_row(spark, workdir):
     land_checkpoint = os.path.join(workdir, "land")
     write_file(stage.root, "flat-0001/year=2021/month=12/day=07/a.json", '{"hexid":"A","clock":1}\n{"hexid":"B","clock":2}\n')
     landing.land_files(spark, stage, raw, land_checkpoint)
-    assert pipes.has_data(spark, raw, [target])
+    assert pipes.has_data(spark, raw, consumer)
     assert pipes.run_if_pending(spark, raw, target, consumer)
-    assert not pipes.has_data(spark, raw, [target])
+    assert not pipes.has_data(spark, raw, consumer)
     assert not pipes.run_if_pending(spark, raw, target, consumer)
     write_file(stage.root, "flat-0001/year=2022/month=01/day=01/b.json", '{"hexid":"C","clock":3}\n', dt.datetime(2020, 1, 1))
     landing.land_files(spark, stage, raw, land_checkpoint, record_date="modified")
-    assert pipes.pending_rows(spark, raw, [target]).first().pending_rows == 1
-    assert pipes.pending_rows(spark, raw, [target]).first().pending_rows == 1
+    assert pipes.pending_rows(spark, raw, consumer).first().pending_rows == 1
+    assert pipes.pending_rows(spark, raw, consumer).first().pending_rows == 1
     pipes.run_if_pending(spark, raw, target, consumer)
     pipes.start_incremental_conform(spark, raw, target, consumer, every=None).awaitTermination()
     hexes = sorted(r.aircraft_hex for r in spark.read.parquet(target).collect())
     assert hexes == ["A", "B", "C"]
-    assert pipes.pending_rows(spark, raw, [target]).first().pending_rows == 0
+    assert pipes.pending_rows(spark, raw, consumer).first().pending_rows == 0
 
 
 def test_incremental_conform_of_the_snapshot_feed(spark, workdir):
