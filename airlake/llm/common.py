@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,22 @@ from airlake.session import shared_dir
 DOC_KEY = ["__doc_id", "__text_hash"]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Hand rows to Python in Arrow batches of about ``size`` at most while the block runs.
+
+    Spark's own bound counts rows, and ten thousand long texts take much memory on both sides. The session's
+    setting is put back afterwards.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as a table in the shared checkpoint folder and read from there.
 
@@ -24,7 +41,8 @@ def stored(df: DataFrame) -> DataFrame:
     ``airlake/stored`` and can go once no query of the session needs them.
     """
     path = "/".join([shared_dir(df.sparkSession), "airlake", "stored", uuid.uuid4().hex])
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.common import one_array, stored
+from airlake.llm.common import one_array, small_batches, stored
 from airlake.llm.tokens import encoded_slices, ids_column, ids_crc32
 
 _K1, _B = 1.2, 0.75
@@ -151,7 +151,9 @@ def pack(
     whole, rests = parts.where(F.size("ids") == window), parts.where(F.size("ids") < window)
     total, texts = rests.agg(F.sum(F.size("ids")), F.count(F.lit(1))).first()
     # At most one row per token of the vocabulary.
-    counts = rests.select("ids").mapInArrow(_document_counts, "token int, texts long").groupBy("token").agg(F.sum("texts").alias("texts")).toPandas()
+    held = rests.select("ids").mapInArrow(_document_counts, "token int, texts long").groupBy("token").agg(F.sum("texts").alias("texts"))
+    with small_batches(docs.sparkSession):
+        counts = held.toPandas()
     weights = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1)
     weights[counts["token"]] = np.log1p((texts - counts["texts"] + 0.5) / (counts["texts"] + 0.5))
     shards, mean = 1 + (total or 0) // shard_tokens, (total or 0) / max(texts, 1)
