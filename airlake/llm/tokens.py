@@ -21,8 +21,8 @@ from airlake.llm.words import BYTE_VALUES, mix, powers, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Pieces kept with their ids in one worker process; about 100 MB.
-_KEPT_PIECES = 2_000_000
+# Pieces kept with their ids in one worker process; about 20 MB. Frequent ones are soon learnt again.
+_KEPT_PIECES = 500_000
 
 _NEAR_BITS = 22
 
@@ -164,7 +164,7 @@ def encoder(path: str) -> Encoder:
 
 def encoded_slices(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows with the ids of their ``text``, each ended by ``end_id``, and where each row's ids begin and the last end."""
-    for rows, raw, at in text_slices(batches):
+    for rows, raw, at in text_slices(batches, 1 << 20):
         ids, cuts = encoder(path).encode(raw, at)
         yield rows, np.insert(ids, cuts[1:], end_id), cuts + np.arange(len(cuts))
 
