@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.common import one_array, small_batches, stored
-from airlake.llm.tokens import encoded_slices, ids_column, ids_crc32
+from airlake.llm.tokens import encoded_slices, ids_column, piece_crc32
 
 _K1, _B = 1.2, 0.75
 
@@ -30,9 +30,10 @@ def _parts(window: int, tokenizer_file: str, end_id: int):
             counts = -(-lengths // window)
             owner = np.repeat(np.arange(len(lengths)), counts)
             starts = (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * window
+            places = np.append(cuts[owner] + starts, len(ids))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), ids_column(ids, np.append(cuts[owner] + starts, len(ids)))],
-                ["doc_id", "start", "doc_tokens", "ids"],
+                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), piece_crc32(ids, places), ids_column(ids, places)],
+                ["doc_id", "start", "doc_tokens", "ids_crc32", "ids"],
             )
 
     return cut
@@ -137,7 +138,7 @@ def pack(
     """Encode whole texts, end each with ``end_id``, and pack all ids into sequences of ``window`` ids.
 
     Returns a row per piece: ``doc_id, start, length, doc_tokens`` (the piece's place in its document and the
-    document's ids), ``sequence_id, offset`` (its place in its sequence) and ``ids``. Sequences have ``window``
+    document's ids), ``sequence_id, offset`` (its place in its sequence), ``ids`` and their checksum ``ids_crc32``. Sequences have ``window``
     ids or, at the end of a shard, a power of two; there is no padding. A null text is an empty one, and rows
     that repeat are packed each.
 
@@ -147,7 +148,7 @@ def pack(
     """
     doc = docs.schema["doc_id"].dataType.simpleString()
     cut = _parts(window, tokenizer_file, end_id)
-    parts = stored(docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {doc}, start long, doc_tokens long, ids array<int>"))
+    parts = stored(docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {doc}, start long, doc_tokens long, ids_crc32 long, ids array<int>"))
     whole, rests = parts.where(F.size("ids") == window), parts.where(F.size("ids") < window)
     total, texts = rests.agg(F.sum(F.size("ids")), F.count(F.lit(1))).first()
     # At most one row per token of the vocabulary.
@@ -171,6 +172,7 @@ def pack(
         begins = offsets[pieces[:, 0]] + pieces[:, 1]
         index = np.repeat(begins - (ends - pieces[:, 2]), pieces[:, 2]) + np.arange(ends[-1])
         number = np.repeat(np.arange(len(sequences)), counts)
+        packed, cuts = values[index], np.append(0, ends)
         return pa.table(
             {
                 "doc_id": shard.column("doc_id").take(text),
@@ -179,22 +181,21 @@ def pack(
                 "doc_tokens": shard.column("doc_tokens").take(text),
                 "sequence_id": 2 * ((int(shard.column("shard")[0].as_py()) << 32) + number) + 1,
                 "offset": ends - pieces[:, 2] - first,
-                "ids": pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(values[index])),
+                "ids_crc32": piece_crc32(packed, cuts),
+                "ids": ids_column(packed, cuts),
             }
         )
 
     # The stored rows keep their order, so their numbers are the same whenever a task runs again.
     dealt = rests.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
-    schema = f"doc_id {doc}, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    schema = f"doc_id {doc}, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, ids array<int>"
     mixed = dealt.groupBy("shard").applyInArrow(fill, schema)
     # Even numbers are whole windows of one document, odd ones the shards' sequences.
-    alone = whole.select(
-        "doc_id", "start", F.lit(window).cast("long").alias("length"), "doc_tokens", (2 * F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"), "ids"
-    )
+    number = (2 * F.monotonically_increasing_id()).alias("sequence_id")
+    alone = whole.select("doc_id", "start", F.lit(window).cast("long").alias("length"), "doc_tokens", number, F.lit(0).cast("long").alias("offset"), "ids_crc32", "ids")
     return alone.unionByName(mixed)
 
 
 def packing_plan(docs: DataFrame, tokenizer_file: str, end_id: int = 0, window: int = 1024) -> DataFrame:
-    """Where ``pack`` puts every piece, with a checksum in place of its ids."""
-    packed = pack(docs, tokenizer_file, end_id, window)
-    return packed.select("doc_id", "start", "length", ids_crc32(F.col("ids")).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """Where ``pack`` puts every piece, without its ids."""
+    return pack(docs, tokenizer_file, end_id, window).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -174,6 +174,13 @@ def ids_column(ids: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(ids.view(np.int32)))
 
 
+def piece_crc32(ids: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Unsigned CRC-32 of each run of ids between ``cuts``, as little-endian unsigned 32-bit integers."""
+    data = memoryview(np.ascontiguousarray(ids, "<u4")).cast("B")
+    at = (4 * cuts).tolist()
+    return pa.array([zlib.crc32(data[a:b]) for a, b in zip(at, at[1:])], pa.int64())
+
+
 def ids_crc32(ids: Column) -> Column:
     """Unsigned CRC-32 of ids as little-endian unsigned 32-bit integers."""
 

@@ -86,6 +86,7 @@ def test_packing_uses_every_id_once(spark, tokenizer, shard):
     pieces, sequences = {}, {}
     for r in rows:
         assert r["length"] == len(r["ids"]) > 0
+        assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
         pieces.setdefault(r["doc_id"], []).append(r)
         sequences.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
     for number, text in enumerate(TEXTS):
