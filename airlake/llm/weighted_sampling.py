@@ -8,64 +8,42 @@ sum of greater ones: the generalised Jaccard similarity.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 32
 _MASK = (1 << 31) - 1
-#: Gamma-distributed numbers are drawn from so many equally likely values, since logarithms take long in Spark.
-_LEVELS = 1024
-#: Below this level the least values differ too much for steps, so they are computed.
-_TAIL = 32
-
-
-def _gamma_quantile(share: float) -> float:
-    """Where the distribution function of Gamma(2, 1), 1 - (1 + x) exp(-x), reaches ``share``."""
-    low, high = 0.0, 40.0
-    for _ in range(50):
-        middle = (low + high) / 2
-        low, high = (middle, high) if 1 - (1 + middle) * math.exp(-middle) < share else (low, middle)
-    return high
-
 
-_GAMMA = [_gamma_quantile((k + 0.5) / _LEVELS) for k in range(_LEVELS)]
 
+def _uniform(bits: Column, shift: int) -> Column:
+    """31 of a hash's bits as a number above 0 and up to 1."""
+    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit(_MASK)) + 1) / float(1 << 31)
 
-def _constant(values: list[float]) -> Column:
-    """An array that the optimizer folds into one literal."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
 
+def _log(x: Column) -> Column:
+    """The natural logarithm, within 1 % for x between exp(-11) and exp(11).
 
-def _uniform(bits: Column) -> Column:
-    """The upper 31 bits below the sign as a number above 0 and up to 1."""
-    return (F.shiftrightunsigned(bits, 32).bitwiseAND(F.lit(_MASK)) + 1) / float(1 << 31)
-
-
-def _log_gamma(bits: Column, logs: Column) -> Column:
-    """The logarithm of a number from Gamma(2, 1)."""
-    level = bits.bitwiseAND(F.lit(_LEVELS - 1)).cast("int")
-    # For a small share p, the quantile is a power series in the root of 2 p.
-    root = F.sqrt((level + _uniform(bits)) * (2 / _LEVELS))
-    return F.when(level >= _TAIL, F.get(logs, level)).otherwise(F.log(root * (1 + root / 3 + root * root * (11 / 72))))
+    It is 32 times that of the 32nd root, which is near 1. Spark's own function takes several times as long,
+    and sampling needs three logarithms for every word and sample.
+    """
+    for _ in range(5):
+        x = F.sqrt(x)
+    return (1 - 2 / (x + 1)) * 64
 
 
-def _samples(count: int) -> list[Column]:
-    """The values of all samples for a word (``term``, a hash) that occurs exp(``log_count``) times.
+def _sample(number: int) -> Column:
+    """The value of one sample for a word (``term``, a hash) that occurs exp(``log_count``) times.
 
     With r and c from Gamma(2, 1), b uniform and t = floor(log count / r + b), the value is
     ln c - r (t - b + 1). It only depends on the word and on t, so documents whose counts lead to the same
     t share it.
     """
-    gammas, logs = _constant(_GAMMA), _constant([math.log(x) for x in _GAMMA])
-    values = []
-    for number in range(count):
-        first, second = (F.xxhash64("term", F.lit(2 * number + k)) for k in range(2))
-        r = F.get(gammas, first.bitwiseAND(F.lit(_LEVELS - 1)).cast("int"))
-        b = _uniform(first)
-        values.append(_log_gamma(second, logs) - r * (F.floor(F.col("log_count") / r + b) - b + 1))
-    return values
+    first, second, third = (F.xxhash64("term", F.lit(3 * number + k)) for k in range(3))
+    # Never zero, as both products can be 1.
+    r = 1e-9 - _log(_uniform(first, 0) * _uniform(first, 32))
+    c = 1e-9 - _log(_uniform(second, 0) * _uniform(second, 32))
+    b = _uniform(third, 0)
+    return _log(c) - r * (F.floor(F.col("log_count") / r + b) - b + 1)
 
 
 def fingerprints(docs: DataFrame, *keep: str, samples: int = SAMPLES) -> DataFrame:
@@ -81,7 +59,7 @@ def fingerprints(docs: DataFrame, *keep: str, samples: int = SAMPLES) -> DataFra
     rows = docs.select("doc_id", *keep, F.monotonically_increasing_id().alias("__row"), words.alias("__words"))
     terms = rows.select(*row, F.explode("__words").alias("__word")).groupBy(*row, F.xxhash64("__word").alias("term"))
     counted = terms.agg(F.log(F.count(F.lit(1))).alias("log_count"))
-    least = counted.groupBy(*row).agg(*(F.min(value).alias(f"__s{k}") for k, value in enumerate(_samples(samples))))
+    least = counted.groupBy(*row).agg(*(F.min(_sample(k)).alias(f"__s{k}") for k in range(samples)))
     return least.select("doc_id", *keep, F.array(*(f"__s{k}" for k in range(samples))).alias("signature"))
 
 
