@@ -44,6 +44,20 @@ def test_order_pipe_types_records_and_quarantines_misfits(spark, workdir):
     assert json.loads(bad[0].record)["QUANTITY"] == 123456
 
 
+def test_an_older_file_never_replaces_a_newer_delivery(spark, workdir):
+    # Made-up deliveries of detail 7; the newest file arrives first.
+    stage = Stage(os.path.join(workdir, "stage"), orders.ORDER_LAYOUT)
+    table, checkpoint = os.path.join(workdir, "details"), os.path.join(workdir, "cp")
+    newest = '[{"DETAIL_ID":"7","ID":1,"QUANTITY":5},{"DETAIL_ID":7,"ID":1,"QUANTITY":null,"PRICE":2}]'
+    write_file(stage.root, "orders/2023/01/01/b.json", newest, dt.datetime(2023, 2, 1))
+    orders.refresh_orders(spark, stage, table, checkpoint)
+    write_file(stage.root, "orders/2023/01/09/z.json", '[{"DETAIL_ID":7,"QUANTITY":9},{"ID":3}]', dt.datetime(2023, 1, 9))
+    write_file(stage.root, "orders/2023/01/01/a.json", '{"DETAIL_ID":7,"QUANTITY":8}', dt.datetime(2023, 2, 1))
+    orders.refresh_orders(spark, stage, table, checkpoint)
+    rows = [tuple(r) for r in orders.current_details(spark, table).collect()]
+    assert rows == [(Decimal(7), Decimal(1), None, None, Decimal(2), "orders/2023/01/01/b.json", 4)]
+
+
 def test_incremental_conform_runs_once_per_new_row(spark, workdir):
     stage = Stage(os.path.join(workdir, "stage"), FLAT_LAYOUT)
     raw, target, consumer = (os.path.join(workdir, p) for p in ("raw", "obs", "consumer"))
