@@ -1,8 +1,9 @@
 """Packing documents into fixed windows of tokens, each filled with texts on the same matter.
 
 Whole windows are cut from long documents first. What is left of every document goes into a sharded
-inverted index with BM25 weights. The first unused text of a shard opens a window; the texts that the index
-ranks nearest to it fill the room. The last of them is cut where the window ends, and its rest opens the
+inverted index with BM25 weights over the terms of the whole document. Texts are dealt to shards by content:
+a tree, grown on a sample, splits them between unlike groups until a part fits a shard. The first unused text
+of a shard opens a window; the texts that the index ranks nearest to it fill the room. The last of them is cut where the window ends, and its rest opens the
 next window, so no window but a shard's last has room left. That one is cut into lengths of powers of two.
 """
 
@@ -20,9 +21,14 @@ from airlake.llm.tokens import encoded_slices, ids_column, piece_crc32
 
 _K1, _B = 1.2, 0.75
 
+# Numbers that stand for a text's content when it is dealt to a shard.
+_DIMENSIONS = 128
+# Texts per shard, and at most in all, from which the tree of shards is grown on Spark's driver.
+_SAMPLE, _MOST_SAMPLED = 100, 100_000
+
 
 def _parts(window: int, tokenizer_file: str, end_id: int):
-    """Each document's whole windows and its rest, with the ids."""
+    """Each document's whole windows and its rest, with the ids; the rest has the whole document's terms and their counts."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids, cuts in encoded_slices(batches, tokenizer_file, end_id):
@@ -31,9 +37,13 @@ def _parts(window: int, tokenizer_file: str, end_id: int):
             owner = np.repeat(np.arange(len(lengths)), counts)
             starts = (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * window
             places = np.append(cuts[owner] + starts, len(ids))
+            left = np.repeat(lengths % window > 0, lengths)
+            terms, times = np.unique((np.repeat(np.arange(len(lengths)), lengths) * (1 << 32) + ids)[left], return_counts=True)
+            last = np.append(owner[1:] != owner[:-1], True)[: len(owner)]
+            ends = np.append(0, np.cumsum(np.where(last, np.bincount(terms >> 32, minlength=len(lengths))[owner], 0)))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), piece_crc32(ids, places), ids_column(ids, places)],
-                ["doc_id", "start", "doc_tokens", "ids_crc32", "ids"],
+                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), piece_crc32(ids, places), ids_column(ids, places), ids_column((terms & 0xFFFFFFFF).astype(np.int32), ends), ids_column(times.astype(np.int32), ends)],
+                ["doc_id", "start", "doc_tokens", "ids_crc32", "ids", "terms", "times"],
             )
 
     return cut
@@ -42,29 +52,81 @@ def _parts(window: int, tokenizer_file: str, end_id: int):
 def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts hold each token, summed up for all texts that one task reads."""
     counts = np.zeros(0, np.int64)
-    for ids in (batch.column("ids").slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):
-        values = ids.flatten().to_numpy()
-        if len(values):
-            owner = np.repeat(np.arange(len(ids)), np.diff(ids.offsets.to_numpy()))
-            tokens = np.unique(owner * (1 << 32) + values) & 0xFFFFFFFF
-            more = np.bincount(tokens, minlength=len(counts))
-            more[: len(counts)] += counts
-            counts = more
+    for batch in batches:
+        more = np.bincount(batch.column("terms").flatten().to_numpy(), minlength=len(counts))
+        more[: len(counts)] += counts
+        counts = more
     held = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["token", "texts"])
 
 
+def _contents(terms: pa.ListArray, times: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+    """A direction for each text: the weighted sum of its terms' random ones, so texts that share telling terms lie close."""
+    draw = np.random.default_rng(0)
+    directions = draw.standard_normal((len(weights), _DIMENSIONS), np.float32)
+    out = np.zeros((len(terms), _DIMENSIONS), np.float32)
+    for begin in range(0, len(terms), 100):
+        some, counts = terms.slice(begin, 100), times.slice(begin, 100).flatten().to_numpy()
+        at, values = some.offsets.to_numpy()[:-1] - some.offsets[0].as_py(), some.flatten().to_numpy()
+        score = (weights[values] ** 2 * counts / (counts + _K1)).astype(np.float32)
+        out[begin : begin + 100] = np.add.reduceat(directions[values] * score[:, None], at)
+    out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+    # A little noise parts large groups of equal texts, too.
+    return out + 1e-4 * draw.standard_normal(out.shape, np.float32)
+
+
+class Shards:
+    """A tree that deals texts to shards by content, grown so that no shard's share of ``tokens`` is above ``most``."""
+
+    def __init__(self, contents: np.ndarray, tokens: np.ndarray, most: float):
+        self.count = 0
+        directions, bounds, below = [], [], []
+        waiting = [(np.arange(len(contents)), -1)]
+        while waiting:
+            texts, above = waiting.pop()
+            if above >= 0:
+                below[above].append(len(below))
+            if len(texts) < 2 or tokens[texts].sum() <= most:
+                # A leaf leads to itself, and its bound tells the shard.
+                directions.append(np.zeros(_DIMENSIONS, np.float32))
+                bounds.append(self.count)
+                below.append([len(below)] * 2)
+                self.count += 1
+                continue
+            centred = contents[texts] - contents[texts].mean(axis=0)
+            widest = centred[np.argmax(np.einsum("ij,ij->i", centred, centred))]
+            for _ in range(8):
+                widest = centred.T @ (centred @ widest)
+                widest /= max(np.linalg.norm(widest), 1e-30)
+            along = contents[texts] @ widest
+            order = np.argsort(along)
+            # Cut at the widest gap in the middle half, which runs between groups where there are some.
+            low = len(texts) // 4
+            cut = low + int(np.argmax(np.diff(along[order][low : len(texts) - low]))) + 1 if len(texts) > 3 else len(texts) // 2
+            waiting += [(texts[order[cut:]], len(below)), (texts[order[:cut]], len(below))]
+            directions.append(widest)
+            bounds.append((along[order[cut - 1]] + along[order[cut]]) / 2)
+            below.append([])
+        self.directions, self.bounds, self.below = np.array(directions), np.array(bounds), np.array(below)
+
+    def of(self, contents: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(contents), np.int64)
+        while True:
+            side = np.einsum("ij,ij->i", contents, self.directions[node]) > self.bounds[node]
+            following = self.below[node, side.astype(np.int64)]
+            if np.array_equal(following, node):
+                return self.bounds[node].astype(np.int64)
+            node = following
+
+
 class Index:
-    """Inverted BM25 index over the texts of one shard."""
+    """Inverted BM25 index over the texts of one shard, from each text's terms, their counts and its length."""
 
-    def __init__(self, values: np.ndarray, offsets: np.ndarray, weights: np.ndarray, mean: float, query_terms: int):
-        lengths = np.diff(offsets)
-        owner = np.repeat(np.arange(len(lengths)), lengths)
-        pairs, counts = np.unique(owner * (1 << 32) + values, return_counts=True)
-        self.doc, self.term = pairs >> 32, pairs & 0xFFFFFFFF
+    def __init__(self, terms: np.ndarray, times: np.ndarray, offsets: np.ndarray, lengths: np.ndarray, weights: np.ndarray, mean: float, query_terms: int):
+        self.doc, self.term = np.repeat(np.arange(len(lengths)), np.diff(offsets)), terms
         scale = _K1 * (1 - _B + _B * lengths / mean)
-        self.score = (weights[self.term] * counts * (_K1 + 1) / (counts + scale[self.doc])).astype(np.float32)
-        self.at = np.searchsorted(self.doc, np.arange(len(lengths) + 1))
+        self.score = (weights[terms] * times * (_K1 + 1) / (times + scale[self.doc])).astype(np.float32)
+        self.at = offsets
         order = np.argsort(self.term, kind="stable")
         self.posted_doc, self.posted_score = self.doc[order], self.score[order]
         self.begin = np.searchsorted(self.term[order], np.arange(len(weights) + 1))
@@ -132,6 +194,25 @@ def _powers_of_two(pieces: list[tuple[int, int, int]], used: int) -> list[list[t
     return out
 
 
+def _grown(rests: DataFrame, weights: np.ndarray, total: int, texts: int, shard_tokens: int) -> Shards:
+    """The tree of shards for ``texts`` rows with ``total`` ids, from a sample of bounded size."""
+    if total <= shard_tokens:
+        return Shards(np.zeros((1, _DIMENSIONS), np.float32), np.zeros(1), 0)
+    share = min(1.0, max(1000, _SAMPLE * total // shard_tokens) / texts, _MOST_SAMPLED / texts)
+
+    def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _contents(batch.column("terms"), batch.column("times"), weights)
+            yield pa.RecordBatch.from_arrays([batch.column("tokens"), pa.array([v.tobytes() for v in values], pa.binary())], ["tokens", "content"])
+
+    # The stored rows keep their order, so the sample is the same whenever a task runs again.
+    chosen = rests.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1_000_000)) < int(1e6 * share) + 1)
+    found = chosen.select(F.size("ids").alias("tokens"), "terms", "times").mapInArrow(contents, "tokens int, content binary").toArrow()
+    tokens = one_array(found.column("tokens")).to_numpy()
+    values = np.frombuffer(b"".join(found.column("content").to_pylist()), np.float32).reshape(-1, _DIMENSIONS)
+    return Shards(values, tokens, shard_tokens * tokens.sum() / total)
+
+
 def pack(
     docs: DataFrame, tokenizer_file: str, end_id: int = 0, window: int = 1024, shard_tokens: int = 2_000_000, query_terms: int = 24
 ) -> DataFrame:
@@ -142,37 +223,44 @@ def pack(
     ids or, at the end of a shard, a power of two; there is no padding. A null text is an empty one, and rows
     that repeat are packed each.
 
-    A shard holds about ``shard_tokens`` ids of texts dealt by hash, which bounds a task's memory and time.
+    A shard holds at most about ``shard_tokens`` ids of texts with like content, which bounds a task's memory and time.
     The weights count texts over the whole corpus. ``query_terms`` is how many of a text's terms the index is
     asked for.
     """
     doc = docs.schema["doc_id"].dataType.simpleString()
     cut = _parts(window, tokenizer_file, end_id)
-    parts = stored(docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {doc}, start long, doc_tokens long, ids_crc32 long, ids array<int>"))
+    parts = stored(docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {doc}, start long, doc_tokens long, ids_crc32 long, ids array<int>, terms array<int>, times array<int>"))
     whole, rests = parts.where(F.size("ids") == window), parts.where(F.size("ids") < window)
-    total, texts = rests.agg(F.sum(F.size("ids")), F.count(F.lit(1))).first()
+    total, texts, read = rests.agg(F.sum(F.size("ids")), F.count(F.lit(1)), F.sum("doc_tokens")).first()
     # At most one row per token of the vocabulary.
-    held = rests.select("ids").mapInArrow(_document_counts, "token int, texts long").groupBy("token").agg(F.sum("texts").alias("texts"))
+    held = rests.select("terms").mapInArrow(_document_counts, "token int, texts long").groupBy("token").agg(F.sum("texts").alias("texts"))
     with small_batches(docs.sparkSession):
         counts = held.toPandas()
     weights = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1)
     weights[counts["token"]] = np.log1p((texts - counts["texts"] + 0.5) / (counts["texts"] + 0.5))
-    shards, mean = 1 + (total or 0) // shard_tokens, (total or 0) / max(texts, 1)
+    mean = (read or 0) / max(texts, 1)
+    shards = _grown(rests, weights, total or 0, texts, shard_tokens)
+
+    def shard_of(terms: pa.Array, times: pa.Array) -> pa.Array:
+        return pa.array(shards.of(_contents(terms, times, weights)))
 
     def fill(shard: pa.Table) -> pa.Table:
         ids = one_array(shard.column("ids"))
         values, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         offsets = offsets - offsets[0]
-        sequences = fill_windows(Index(values, offsets, weights, mean, query_terms), np.diff(offsets), window)
+        terms, times = one_array(shard.column("terms")), one_array(shard.column("times")).flatten().to_numpy()
+        at = terms.offsets.to_numpy().astype(np.int64)
+        index = Index(terms.flatten().to_numpy(), times, at - at[0], one_array(shard.column("doc_tokens")).to_numpy(), weights, mean, query_terms)
+        sequences = fill_windows(index, np.diff(offsets), window)
         pieces = np.array([p for s in sequences for p in s], np.int64)
         counts = np.array([len(s) for s in sequences])
         ends = np.cumsum(pieces[:, 2])
         first = np.repeat((ends - pieces[:, 2])[np.cumsum(counts) - counts], counts)
         text = pa.array(pieces[:, 0])
         begins = offsets[pieces[:, 0]] + pieces[:, 1]
-        index = np.repeat(begins - (ends - pieces[:, 2]), pieces[:, 2]) + np.arange(ends[-1])
+        places = np.repeat(begins - (ends - pieces[:, 2]), pieces[:, 2]) + np.arange(ends[-1])
         number = np.repeat(np.arange(len(sequences)), counts)
-        packed, cuts = values[index], np.append(0, ends)
+        packed, cuts = values[places], np.append(0, ends)
         return pa.table(
             {
                 "doc_id": shard.column("doc_id").take(text),
@@ -186,8 +274,7 @@ def pack(
             }
         )
 
-    # The stored rows keep their order, so their numbers are the same whenever a task runs again.
-    dealt = rests.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
+    dealt = rests.withColumn("shard", F.arrow_udf(shard_of, "long")("terms", "times") if shards.count > 1 else F.lit(0).cast("long"))
     schema = f"doc_id {doc}, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, ids array<int>"
     mixed = dealt.groupBy("shard").applyInArrow(fill, schema)
     # Even numbers are whole windows of one document, odd ones the shards' sequences.

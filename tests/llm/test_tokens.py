@@ -113,6 +113,30 @@ def test_packing_puts_related_texts_together(spark):
     assert same / len(rows) > 0.6
 
 
+def test_packing_finds_related_texts_among_many_shards(spark):
+    topics = [prose(t, 30).split() for t in range(40)]
+    texts = [" ".join(topics[n % 40][k] for k in np.random.default_rng(n).integers(0, 30, 12)) for n in range(1600)]
+    rows = pack(documents(spark, texts), default_tokenizer_file(), 0, window=256, shard_tokens=3_000).select("sequence_id", (F.col("doc_id") % 40).alias("topic")).collect()
+    by_sequence = {}
+    for r in rows:
+        by_sequence.setdefault(r[0], []).append(r[1])
+    same = sum(max(map(x.count, set(x))) for x in by_sequence.values())
+    assert same / len(rows) > 0.6
+
+
+def test_packing_matches_long_texts_by_all_their_terms(spark, tokenizer):
+    # All texts have as many tokens and end alike; only the windows cut off first tell the matters apart.
+    matters = [prose(t, 60) for t in range(8)]
+    texts = [m + " end" * (560 - len(tokenizer.encode(m).ids)) for m in matters * 8]
+    rows = pack(documents(spark, texts), default_tokenizer_file(), 0, window=256).where("sequence_id % 2 = 1").select("sequence_id", (F.col("doc_id") % 8).alias("matter")).collect()
+    by_sequence = {}
+    for r in rows:
+        by_sequence.setdefault(r[0], []).append(r[1])
+    same = sum(max(map(x.count, set(x))) for x in by_sequence.values())
+    # Groups of eight don't end where windows do, so some windows hold two matters.
+    assert same / len(rows) > 0.6
+
+
 def test_packing_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["b c", "b c", None], [5, 5, None])
     assert sum(r["length"] for r in packing_plan(docs, default_tokenizer_file()).collect()) == 7
