@@ -2,7 +2,8 @@
 
 Lines are compared by a deletion neighbourhood: a line's variants are the line itself and the line without
 each of its words. Lines within one changed, missing or added word of each other share a variant. As
-variants are many, only lines that share their first or last half with another line emit them.
+variants are many, only lines that share their first or last half with another line emit them. Lines of few
+words are compared as wholes only.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from airlake.llm.common import DOC_KEY, one_array, stored, with_doc_key
 from airlake.llm.words import hashed_words, mix, powers, text_slices
 
-# From this length on, one changed word leaves a line at least 80 % alike.
+# From this length on, one changed word leaves a line at least 80 % alike. Shorter lines must be equal.
 MIN_WORDS = 5
 
 _WORDS = np.arange(256, dtype=np.uint8)
@@ -29,8 +30,8 @@ _BASES = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _FILTER_BITS = 26
 
 
-def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of documents with their words' hashes and, per line of enough words, its document, number, and first and last word."""
+def _lines(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of documents with their words' hashes and, per line of ``least`` words or more, its document, number, and first and last word."""
     for rows, raw, at in text_slices(batches):
         words, first = hashed_words(raw, at, _WORDS)
         breaks = np.flatnonzero(raw == 10)
@@ -41,8 +42,8 @@ def _lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
         begins, text = begins[order], text[order]
         number = np.arange(len(text)) - np.searchsorted(text, text)
         low, high = np.searchsorted(first, begins), np.searchsorted(first, np.append(begins[1:], len(raw)))
-        long = high - low >= MIN_WORDS
-        yield rows, words, text[long], number[long], np.stack([low[long], high[long]], axis=1)
+        enough = high - low >= least
+        yield rows, words, text[enough], number[enough], np.stack([low[enough], high[enough]], axis=1)
 
 
 def _sums(words: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +69,13 @@ def _keys(words: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per line: its place and the hashes of the line and its halves."""
-    for rows, words, text, number, span in _lines(batches):
+    """Per line that isn't blank: its place and the hashes of the line and, from ``MIN_WORDS`` words on, of its halves."""
+    for rows, words, text, number, span in _lines(batches, 1):
         line, halves = _keys(words, span)
+        short = span[:, 1] - span[:, 0] < MIN_WORDS
         taken = pa.array(text)
         yield pa.RecordBatch.from_arrays(
-            [*(rows.column(c).take(taken) for c in DOC_KEY), pa.array(number.astype(np.int32)), *(pa.array(k.view(np.int64)) for k in (line, *np.ascontiguousarray(halves.T)))],
+            [*(rows.column(c).take(taken) for c in DOC_KEY), pa.array(number.astype(np.int32)), pa.array(line.view(np.int64)), *(pa.array(k.view(np.int64), mask=short) for k in np.ascontiguousarray(halves.T))],
             [*DOC_KEY, "line_no", "line", "h1", "h2", "h3", "h4"],
         )
 
@@ -88,7 +90,7 @@ def _place() -> Column:
 
 def _shared_halves(lines: DataFrame) -> np.ndarray:
     """A filter of fixed size that holds every half that two different lines share."""
-    halves = lines.select("line", F.explode(F.array_distinct(F.array("h1", "h2", "h3", "h4"))).alias("half"))
+    halves = lines.where("h1 is not null").select("line", F.explode(F.array_distinct(F.array("h1", "h2", "h3", "h4"))).alias("half"))
     shared = halves.groupBy("half").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b")
     bit = F.shiftrightunsigned("half", 64 - _FILTER_BITS)
     sets = shared.groupBy(F.shiftright(bit, 6).cast("int").alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(half, {64 - _FILTER_BITS}) & 63 as int))")).alias("bits"))
@@ -103,7 +105,7 @@ def _candidates(shared: np.ndarray):
     """Lines with a shared half, with the hashes of their words; of equal lines in a slice, the first."""
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, words, text, number, span in _lines(batches):
+        for rows, words, text, number, span in _lines(batches, MIN_WORDS):
             line, halves = _keys(words, span)
             bit = halves >> np.uint64(64 - _FILTER_BITS)
             wanted = np.flatnonzero((shared[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).any(axis=1))
@@ -196,9 +198,9 @@ def dedup_lines(docs: DataFrame, dropped: str | None = None) -> DataFrame:
     """``docs`` with each line kept where it stands first in the corpus, and dropped elsewhere.
 
     The first place is that of the least ``doc_id`` (documents without one come last), then the least
-    line number. A line also goes if it is within one changed, missing or added word of a line that
-    stands earlier, whether or not that one stays. Words are parted by ASCII white space; lines of fewer
-    than 5 words always stay. A document that had such lines and loses every word stays with an empty
+    line number. Lines are equal if their words are; words are parted by ASCII white space, and blank lines
+    always stay. A line of 5 words or more also goes if it is within one changed, missing or added word of
+    another such line that stands earlier, whether or not that one stays. A document that had such lines and loses every word stays with an empty
     or blank text. All columns of ``docs`` are kept; ``dropped`` names one to add, with the numbers of the
     lines taken out.
     """

@@ -15,7 +15,7 @@ def _near(a, b):
 
 
 def _expected(texts):
-    earlier, out = [], {}
+    earlier, short, out = [], [], {}
     for number, text in enumerate(texts):
         kept, dropped = [], []
         for k, line in enumerate((text or "").split("\n")):
@@ -26,8 +26,11 @@ def _expected(texts):
                 else:
                     kept.append(line)
                 earlier.append(words)
+            elif words and words in short:
+                dropped.append(k)
             else:
                 kept.append(line)
+                short.append(words)
         out[number] = (None if text is None else "\n".join(kept), dropped)
     return out
 
@@ -60,6 +63,14 @@ def test_equals_comparing_all_lines(spark):
     assert rows == expected
 
 
+def test_short_lines_go_only_where_they_repeat_exactly(spark):
+    # Made-up lines; the last text is a paragraph without white space.
+    texts = ["All rights reserved.\n\nfirst", "All  rights reserved.\n\nAll rights", "这是一个没有空格的段落。", "这是一个没有空格的段落。\nnew"]
+    rows = dedup_lines(documents(spark, texts), dropped="gone").orderBy("doc_id").collect()
+    assert [r["gone"] for r in rows] == [[], [0], [], [0]]
+    assert [r["text"] for r in rows] == [texts[0], "\nAll rights", texts[2], "new"]
+
+
 def test_templates_that_differ_in_two_words_stay(spark):
     texts = [f"report {n} of the day was filed by clerk {n % 7} {n} at noon sharp" for n in range(300)]
     assert all(r["gone"] == [] for r in dedup_lines(documents(spark, texts), dropped="gone").collect())
