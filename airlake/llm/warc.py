@@ -1,7 +1,7 @@
 """Web archives (WARC 1.1): write captures of pages and assemble the captures of an archive.
 
-A capture is up to three records: the response, or a revisit record in place of a payload that another
-response holds already, the request, and metadata. The last two name the first as concurrent.
+A capture is several records: the response, or a revisit record in place of a payload that another
+response holds already, requests, and metadata. They name each other as concurrent, in either direction.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.llm.common import stored
+
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -97,11 +99,12 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, pages_pe
 
 
 def _fields(stream) -> dict[str, str]:
-    """Header lines up to an empty one; names in lower case."""
+    """Header lines up to an empty one; names in lower case. Concurrent records, which may be several, are parted by spaces."""
     out = {}
     while line := stream.readline().strip(b"\r\n"):
         name, _, value = line.decode("utf-8", "replace").partition(":")
-        out[name.strip().lower()] = value.strip()
+        name, value = name.strip().lower(), value.strip()
+        out[name] = f"{out[name]} {value}" if name == "warc-concurrent-to" and name in out else value
     return out
 
 
@@ -120,7 +123,7 @@ def _row(fields: dict[str, str], block: bytes, with_payload: bool) -> dict:
     row = {
         "record_type": kind,
         "record_id": fields.get("warc-record-id"),
-        "concurrent_to": fields.get("warc-concurrent-to"),
+        "concurrent_to": fields.get("warc-concurrent-to", "").split(),
         "refers_to": fields.get("warc-refers-to"),
         "url": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
@@ -143,18 +146,18 @@ def _row(fields: dict[str, str], block: bytes, with_payload: bool) -> dict:
 
 
 _COLUMNS = {
-    "record_type": "string", "record_id": "string", "concurrent_to": "string", "refers_to": "string", "url": "string", "date": "string",
+    "record_type": "string", "record_id": "string", "concurrent_to": "array<string>", "refers_to": "string", "url": "string", "date": "string",
     "http_status": "string", "payload_bytes": "long", "payload_digest": "string", "payload": "binary", "block": "string",
 }
-_ARROW = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[t]) for n, t in _COLUMNS.items()])
+_ARROW = pa.schema([(n, {"string": pa.string(), "array<string>": pa.list_(pa.string()), "long": pa.int64(), "binary": pa.binary()}[t]) for n, t in _COLUMNS.items()])
 
 
 def read_captures(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """Read the archives in ``folder``, plain or gzip-compressed, into one row per capture.
 
     Returns ``record_id, record_type, refers_to, url, date, http_status, payload_bytes, payload_digest,
-    payload`` of each response or revisit, and the blocks of its ``request`` and ``metadata`` records, null where the
-    archive has none. A revisit's size and digest are those its headers state. ``with_payload=False`` leaves
+    payload`` of each response or revisit, and arrays with the blocks of its ``request`` and ``metadata`` records, null
+    where the archive has none. Records belong together if one names the other as concurrent, or both name the same one. A revisit's size and digest are those its headers state. ``with_payload=False`` leaves
     the payload null, which spares moving it.
     """
 
@@ -172,10 +175,18 @@ def read_captures(spark: SparkSession, folder: str, with_payload: bool = True) -
 
     files = spark.read.format("binaryFile").load(folder).select("content")
     records = files.mapInArrow(parse, ", ".join(f"{n} {t}" for n, t in _COLUMNS.items()))
-    beside = records.where("concurrent_to is not null").groupBy(F.col("concurrent_to").alias("record_id"))
-    beside = beside.agg(*(F.max(F.when(F.col("record_type") == kind, F.col("block"))).alias(kind) for kind in ("request", "metadata")))
-    captures = records.where("record_type in ('response', 'revisit')").drop("concurrent_to", "block")
-    return captures.join(beside, "record_id", "left")
+    captures = records.where("record_type in ('response', 'revisit')")
+    event = F.explode(F.array_compact(F.array_append("concurrent_to", F.col("record_id")))).alias("event")
+    others = records.where("record_type in ('request', 'metadata')").select(event, F.struct("record_type", "record_id", "block").alias("other"))
+    others = others.groupBy("event").agg(F.collect_set("other").alias("others"))
+    beside = captures.select("record_id", event).distinct().join(others, "event").groupBy("record_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("others")))).alias("others"))
+
+    def blocks(kind: str) -> Column:
+        found = F.transform(F.filter("others", lambda x: x["record_type"] == kind), lambda x: x["block"])
+        return F.when(F.size(found) > 0, found).alias(kind)
+
+    beside = beside.select("record_id", blocks("request"), blocks("metadata"))
+    return captures.drop("concurrent_to", "block").join(beside, "record_id", "left")
 
 
 def archived_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
@@ -185,8 +196,9 @@ def archived_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     that a revisit refers to.
     """
     write_archives(pages, folder, least_bytes)
-    page = F.regexp_extract("metadata", r"page-id: (-?\d+)", 1)
+    page = F.regexp_extract(F.array_join("metadata", "\n"), r"page-id: (-?\d+)", 1)
     captures = read_captures(pages.sparkSession, folder, with_payload=False).withColumn("page_id", F.when(page != "", page).cast("long"))
+    captures = stored(captures.select("record_id", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
     responses = captures.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(F.max("page_id").alias("response"))
     return captures.join(responses, "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.col("response").alias("refers_to")

@@ -52,18 +52,31 @@ def test_pages_come_back(spark):
 def test_captures_hold_all_their_records(spark):
     folder = tempfile.mkdtemp() + "/archive"
     write_archives(_pages(spark), folder, pages_per_file=3)
-    captures = {r["metadata"].split()[-1]: r for r in read_captures(spark, folder).collect()}
+    captures = {r["metadata"][0].split()[-1]: r for r in read_captures(spark, folder).collect()}
     assert captures["5"]["payload"].decode() == HTML[5]
-    assert captures["5"]["request"] == "GET /path5?q=1 HTTP/1.1\r\nHost: host5.example\r\n\r\n"
+    assert captures["5"]["request"] == ["GET /path5?q=1 HTTP/1.1\r\nHost: host5.example\r\n\r\n"]
+    assert all(len(r["metadata"]) == 1 for r in captures.values())
     assert captures["5"]["url"] == "https://host5.example/path5?q=1"
     assert captures["0"]["payload"] is None and captures["0"]["refers_to"] == captures["2"]["record_id"]
     assert captures["20"]["url"] is None and captures["21"]["url"] == "x%0D%0AWARC-Type: y"
 
 
-def test_archives_of_others_and_lone_records(spark):
-    def record(kind, name, block, more=""):
-        return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{more}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+def record(kind, name, block, more=""):
+    return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{more}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()
+
+
+def test_records_are_joined_in_both_directions(spark):
+    folder = tempfile.mkdtemp()
+    to = "WARC-Concurrent-To: <{}>\r\n".format
+    with open(os.path.join(folder, "a.warc"), "wb") as file:
+        file.write(record("request", "q", "GET / HTTP/1.1\r\n\r\n") + record("response", "r", "HTTP/1.1 200 OK\r\n\r\nbody", to("q") + to("m1")))
+        file.write(record("metadata", "m1", "a: 1\r\n") + record("metadata", "m2", "b: 2\r\n", to("r") + to("q")) + record("metadata", "m3", "c: 3\r\n", to("q")))
+        file.write(record("response", "s", "HTTP/1.1 200 OK\r\n\r\nother"))
+    rows = {r["record_id"]: (r["request"], r["metadata"]) for r in read_captures(spark, folder).collect()}
+    assert rows == {"<r>": (["GET / HTTP/1.1\r\n\r\n"], ["a: 1\r\n", "b: 2\r\n", "c: 3\r\n"]), "<s>": (None, None)}
+
 
+def test_archives_of_others_and_lone_records(spark):
     folder = tempfile.mkdtemp()
     page = record("response", "r", "HTTP/1.1 404 Not Found\r\nServer: x\r\n\r\nbody")
     info, request = record("warcinfo", "i", "software: x\r\n"), record("request", "q", "GET / HTTP/1.1\r\n\r\n", "WARC-Concurrent-To: <r>\r\n")
@@ -72,7 +85,7 @@ def test_archives_of_others_and_lone_records(spark):
     with open(os.path.join(folder, "b.warc"), "wb") as file:
         file.write(request + record("request", "lone", "GET /x HTTP/1.1\r\n\r\n", "WARC-Concurrent-To: <gone>\r\n"))
     (row,) = read_captures(spark, folder).collect()
-    assert (row["http_status"], bytes(row["payload"]), row["request"], row["metadata"]) == ("HTTP/1.1 404 Not Found", b"body", "GET / HTTP/1.1\r\n\r\n", None)
+    assert (row["http_status"], bytes(row["payload"]), row["request"], row["metadata"]) == ("HTTP/1.1 404 Not Found", b"body", ["GET / HTTP/1.1\r\n\r\n"], None)
 
 
 def test_missing_ids_repeated_rows_and_empty_table(spark):
