@@ -4,6 +4,9 @@ The text's likelihood under each language comes from letter trigrams. It is comb
 of each language carry the declared language, and with a prior for the host. That prior is smoothed towards
 the one of the address suffix (such as ``fr``), and that towards the whole corpus, so hosts with few
 documents lean on their surroundings. All counts are grouped over the whole corpus.
+
+That only shares a text out among the known languages. Texts in other languages and gibberish are told by their
+likelihood for each letter, which must be nearer to that of held-out texts of the language than theirs.
 """
 
 from __future__ import annotations
@@ -24,14 +27,26 @@ _BITS = 16
 _CHUNK = 1 << 20
 # Documents' worth of the wider prior that a host's or suffix's own counts are weighed against.
 _PRIOR_WEIGHT = 10.0
+# Where the least likelihood lies between the language's own held-out texts (0) and the nearest others (1). Texts of
+# another kind than the labelled ones score lower than those, hence not halfway.
+_FLOOR_AT = 0.75
+# Letters as likely as the language's own that every text is granted, so that a few rare words don't decide.
+_GRANTED = 10
+# Held-out letters of each language from which its least likelihood is set.
+_LEAST_HELD_OUT = 10_000
 
 
 @dataclass
 class TextModel:
-    """Log-probabilities of hashed trigrams, a column for each language."""
+    """Log-probabilities of hashed trigrams, a column for each language.
+
+    A text may be in a language if its log-likelihood is at least ``floors`` for each letter, less ``slack`` in all.
+    """
 
     languages: list[str]
     weights: np.ndarray
+    floors: np.ndarray
+    slack: np.ndarray
 
 
 @cache
@@ -56,6 +71,25 @@ def _trigrams(text: str) -> Iterator[np.ndarray]:
         yield ((mixed * np.uint32(0x165667B1)) >> np.uint32(32 - _BITS))[middle]
 
 
+def _weights(totals: np.ndarray) -> np.ndarray:
+    return np.log((totals + 0.5) / (totals + 0.5).sum(axis=0))
+
+
+def _floors(fitted: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least likelihoods, from trigram counts of the texts to fit on and of others; none where those are too few."""
+    size, letters = fitted.shape[1], held_out.sum(axis=0)
+    if letters.min() < _LEAST_HELD_OUT:
+        return np.full(size, -np.inf), np.zeros(size)
+    weights = _weights(fitted)
+    means = (held_out / letters).T @ weights
+    own = means.diagonal().copy()
+    np.fill_diagonal(means, -np.inf)
+    # Trigrams at random are one more kind of other text.
+    others = np.maximum(means.max(axis=0), weights.mean(axis=0))
+    floors = own + _FLOOR_AT * np.minimum(others - own, 0)
+    return floors, _GRANTED * (own - floors)
+
+
 def train(labelled: DataFrame, languages: list[str] | None = None, per_language: int = 2000) -> TextModel:
     """Fit the text model on about ``per_language`` documents (``text, lang``) of each language, chosen by hash.
 
@@ -65,23 +99,25 @@ def train(labelled: DataFrame, languages: list[str] | None = None, per_language:
     counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect() if languages is None or r[0] in languages}
     names = sorted(counts)
     if not names:
-        return TextModel([], np.zeros((1 << _BITS, 0), np.float32))
+        return TextModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros(0), np.zeros(0))
     share = F.create_map(*(F.lit(x) for name in names for x in (name, int(1e6 * min(1.0, per_language / counts[name])))))
     chosen = rows.where(F.col("lang").isin(names) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")]))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(names), 1 << _BITS), np.int64)
+        totals = np.zeros((2, len(names), 1 << _BITS), np.int64)
         for batch in batches:
-            for text, name in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()):
+            for text, name, part in zip(*(batch.column(c).to_pylist() for c in ("text", "lang", "part"))):
                 for grams in _trigrams(text):
-                    totals[names.index(name)] += np.bincount(grams, minlength=1 << _BITS)
-        language, gram = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(gram), pa.array(totals[language, gram])], ["language", "gram", "n"])
+                    totals[part, names.index(name)] += np.bincount(grams, minlength=1 << _BITS)
+        part, language, gram = np.nonzero(totals)
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (part, language, gram, totals[part, language, gram]))], ["part", "language", "gram", "n"])
 
-    found = chosen.select("text", "lang").mapInArrow(count, "language long, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.full((1 << _BITS, len(names)), 0.5)
-    totals[found["gram"], found["language"]] += found["n"]
-    return TextModel(names, np.log(totals / totals.sum(axis=0)).astype(np.float32))
+    # One text in five is held out to set the least likelihoods; the final weights are fitted on all.
+    parted = chosen.select("text", "lang", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0).cast("int").alias("part"))
+    found = parted.mapInArrow(count, "part long, language long, gram long, n long").groupBy("part", "language", "gram").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros((2, 1 << _BITS, len(names)))
+    totals[found["part"], found["gram"], found["language"]] = found["n"]
+    return TextModel(names, _weights(totals.sum(axis=0)).astype(np.float32), *_floors(*totals))
 
 
 def _scored(evidence: DataFrame, model: TextModel) -> DataFrame:
@@ -112,7 +148,8 @@ def identify(evidence: DataFrame, model: TextModel, least_confidence: float = 0.
     """Identify the language of every row from ``text, declared, suffix, host``; all but the text may be null.
 
     Returns the other columns and ``language, confidence, accepted``. ``confidence`` is the language's posterior probability.
-    Texts without letters have no language and aren't accepted, nor are those below ``least_confidence``. Only the
+    Texts without letters have no language and aren't accepted, nor are those below ``least_confidence`` or too
+    unlike the language's labelled texts, such as texts in a language that the model doesn't know. Only the
     first part of a declared tag counts (``en`` in ``en-GB``); rows without a host or suffix share one prior.
     """
     kept = [c for c in evidence.columns if c not in ("text", "declared", "suffix", "host")]
@@ -146,12 +183,14 @@ def identify(evidence: DataFrame, model: TextModel, least_confidence: float = 0.
 
     joined = scored.join(hosts, ["suffix", "host"]).join(tags, "declared")
     sums = [F.col(f"t{k}") / 3 + F.col(f"p{k}") + F.col(f"q{k}") for k in range(size)]
-    summed = joined.select(*(f"__{k}" for k in range(len(kept))), "letters", F.array(*sums).alias("sums")).withColumn("best", F.array_max("sums"))
+    likely = [F.col(f"t{k}") >= F.lit(float(model.floors[k])) * F.col("letters") - float(model.slack[k]) for k in range(size)]
+    summed = joined.select(*(f"__{k}" for k in range(len(kept))), "letters", F.array(*sums).alias("sums"), F.array(*likely).alias("likely")).withColumn("best", F.array_max("sums"))
     confidence = 1 / F.aggregate("sums", F.lit(0.0), lambda a, s: a + F.exp(s - F.col("best")))
     names = F.array(*map(F.lit, model.languages))
     spoken = F.col("letters") > 0
     out = summed.withColumns({"language": F.when(spoken, F.get(names, (F.array_position("sums", F.col("best")) - 1).cast("int"))), "confidence": F.when(spoken, confidence).otherwise(0.0)})
-    return out.select(*original, "language", "confidence", (spoken & (F.col("confidence") >= least_confidence)).alias("accepted"))
+    known = F.get("likely", (F.array_position("sums", F.col("best")) - 1).cast("int"))
+    return out.select(*original, "language", "confidence", (spoken & known & (F.col("confidence") >= least_confidence)).alias("accepted"))
 
 
 def document_evidence(docs: DataFrame, *keys: str) -> DataFrame:

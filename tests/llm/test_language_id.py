@@ -1,4 +1,5 @@
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -21,6 +22,23 @@ def test_held_out_accuracy_on_text_alone(spark, data_dir):
     assert total > 200 and right / total > 0.97
 
 
+def test_unknown_languages_and_gibberish_are_not_accepted(spark, data_dir):
+    docs = _table(spark, data_dir, "documents")
+    pick = random.Random(3)
+    # Sentences made up for this test in languages that the documents don't hold, and random letters.
+    other = [
+        "De kat zat op de mat en keek naar de vogels die in de tuin aan het eten waren.",
+        "Il gatto era seduto sul tappeto e guardava gli uccelli che mangiavano nel giardino.",
+        "Kot siedział na macie i patrzył na ptaki, które jadły w ogrodzie przez cały dzień.",
+        *("".join(pick.choices("abcdefghijklmnopqrstuvwxyz     ", k=200)) for _ in range(50)),
+    ]
+    model = train(docs)
+    assert not any(r["accepted"] for r in identify(document_evidence(documents(spark, other, lang=None), "doc_id"), model).collect())
+    spoken = docs.where("lang is not null and text rlike '[a-z]{3}'")
+    kept, total = identify(document_evidence(spoken, "doc_id"), model).agg(F.count_if("accepted"), F.count(F.lit(1))).first()
+    assert kept / total > 0.99
+
+
 def test_pages_are_identified_by_their_visible_text_and_markup(spark, data_dir):
     found = identify(page_evidence(_table(spark, data_dir, "pages"), "page_id", "html"), train(_table(spark, data_dir, "documents")))
     marked = found.where(F.col("html").contains(F.concat(F.lit('<html lang="'), "language", F.lit('"')))).count()
