@@ -10,7 +10,9 @@ from airlake.llm.common import table
 from airlake.llm.decontaminate import leak_report
 from airlake.llm.language_id import document_evidence, identify, page_evidence, train
 from airlake.llm.line_dedup import dedup_lines
+from airlake.llm.main_text import extract_text
 from airlake.llm.packing import packing_plan
+from airlake.llm.resampling import resample
 from airlake.llm.simhash import near_duplicates
 from airlake.llm.token_files import token_file_digests
 from airlake.llm.tokens import default_tokenizer_file
@@ -63,3 +65,13 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Identify the language of ``pages`` by text, markup and address, with a model fitted on ``documents``."""
     model = train(table(spark, folder, "documents"))
     return identify(page_evidence(table(spark, folder, "pages"), "page_id"), model)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of each of ``pages``: ``page_id, url, text, n_chars``."""
+    return extract_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw the tenth of ``documents`` whose words are distributed most like those of ``benchmark``."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
