@@ -117,6 +117,10 @@ def registry_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frames[0].unionByName(frames[1]).unionByName(frames[2])
 
 
+def registry_field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.field_audit(registry_lines(spark, tables_dir))
+
+
 def registry_unmatched_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = _registry_tables(spark, tables_dir)
     return registry.unmatched_codes(loaded["master"][0], loaded["models"][0], loaded["engines"][0])

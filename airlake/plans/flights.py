@@ -84,18 +84,19 @@ def conform_flat(raw: DataFrame, precise_position: bool = False) -> DataFrame:
     )
 
 
-def conform_snapshot(raw: DataFrame, precise_position: bool = False) -> DataFrame:
+def conform_snapshot(raw: DataFrame, precise_position: bool = False, with_element: bool = False) -> DataFrame:
     """One observation per element of each document's ``aircraft`` array.
 
     An empty, missing or non-array ``aircraft`` gives no row. ``alt_baro``
     is a number or the string ``ground`` (altitude 0, on the ground); a
-    non-zero number means airborne.
+    non-zero number means airborne. ``with_element`` adds ``element``, the
+    observation's place in the array.
     """
     elements = raw.select(
         "filename",
         "file_row_number",
         json_epoch_timestamp(F.col("v"), "now").alias("record_ts"),
-        F.explode(F.try_variant_get(F.col("v"), "$.aircraft", "array<variant>")).alias("e"),
+        F.posexplode(F.try_variant_get(F.col("v"), "$.aircraft", "array<variant>")).alias("element", "e"),
     )
     e = F.col("e")
     on_ground = json_string(e, "alt_baro") == F.lit("ground")
@@ -115,6 +116,7 @@ def conform_snapshot(raw: DataFrame, precise_position: bool = False) -> DataFram
         F.when(on_ground, F.lit("G")).when(altitude_number != 0, F.lit("A")).alias("air_ground"),
         "filename",
         "file_row_number",
+        *(["element"] if with_element else []),
     )
 
 
@@ -401,3 +403,41 @@ def track_gaps(observations: DataFrame, partitions: int | None = None) -> DataFr
         F.aggregate("s", F.lit(0).cast("bigint"), lambda acc, x: acc + x["n"]).alias("observations"),
         F.array_max(F.concat(within, between)).alias("max_gap_seconds"),
     )
+
+
+def flight_legs(observations: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Split each aircraft's observations into flights, parted by gaps of more than ``gap_minutes``.
+
+    Returns ``hex, flight_no, started_at, ended_at, observations, max_alt_baro, idents``. Two observations in one slot
+    of ``gap_minutes`` are never in different flights. So observations are first summed up per aircraft and slot,
+    which each task does for its own rows, however many one aircraft has. Only the slots, at most 48 a day
+    for half an hour, are then put in order to find the gaps between them.
+    """
+    ident = F.nullif(F.btrim("aircraft_flight", F.lit(" ")), F.lit(""))
+    seen = observations.where(F.col("aircraft_hex").isNotNull() & F.col("record_ts").isNotNull())
+    slots = seen.groupBy(
+        normalized_code(F.col("aircraft_hex")).alias("hex"), F.window("record_ts", f"{gap_minutes} minutes").alias("slot")
+    ).agg(
+        F.min("record_ts").alias("first"),
+        F.max("record_ts").alias("last"),
+        F.count(F.lit(1)).alias("n"),
+        F.max("aircraft_alt_baro").alias("alt"),
+        F.collect_set(ident).alias("idents"),
+    )
+    in_time = Window.partitionBy("hex").orderBy("first")
+    continues = F.col("first") <= F.lag("last").over(in_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    begun = slots.withColumn("begins", F.when(continues, 0).otherwise(1))
+    numbered = begun.withColumn("flight_no", F.sum("begins").over(in_time))
+    return numbered.groupBy("hex", "flight_no").agg(
+        F.min("first").alias("started_at"),
+        F.max("last").alias("ended_at"),
+        F.sum("n").alias("observations"),
+        F.max("alt").alias("max_alt_baro"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("idents")))).alias("idents"),
+    )
+
+
+def owners_by_code(master: DataFrame) -> DataFrame:
+    """``hex, owners``: per mode S code, normalized, the distinct names of its registry records in ascending order."""
+    coded = master.select(normalized_code(F.col("mode_s_hex_code")).alias("hex"), "name").dropna()
+    return coded.groupBy("hex").agg(F.array_sort(F.collect_set("name")).alias("owners"))

@@ -7,11 +7,20 @@ follow the files' own headers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.operators.joins import integer_key
-from airlake.sources.csv_lines import Field, check_positional, load_positional, loaded_rows, rejected_lines
+from airlake.sources.csv_lines import (
+    Field,
+    check_positional,
+    load_positional,
+    loaded_rows,
+    profile_positional,
+    rejected_lines,
+)
 from airlake.sources.stage import read_text_lines
 
 S, I, D = "string", "integer", "date"
@@ -86,6 +95,17 @@ def load_registry_files(spark: SparkSession, files: dict[str, str], root: str) -
     return out
 
 
+def field_audit(lines: dict[str, DataFrame]) -> DataFrame:
+    """Per registry file and column: fields that are missing, blank, unconvertible or padded with hidden white space.
+
+    ``lines`` holds each file as delivered, as ``line_no, line``; repeated lines and lines that a load rejects count too.
+    """
+    frames = [
+        profile_positional(lines[kind], fields).select(F.lit(kind).alias("file"), "*") for kind, fields in REGISTRY_FILES.items()
+    ]
+    return reduce(DataFrame.unionByName, frames)
+
+
 def unmatched_codes(master: DataFrame, models: DataFrame, engines: DataFrame) -> DataFrame:
     """Master records whose model code or engine number finds no reference entry.
 

@@ -44,18 +44,17 @@ def _convert(text: Column, kind: str) -> Column:
 def check_positional(lines: DataFrame, fields: list[Field], header_lines: int = 1, delimiter: str = ",") -> DataFrame:
     """Typed columns for every record of ``lines(line_no, line)``, plus lineage.
 
-    Lines numbered up to ``header_lines`` are headers and skipped, and blank
-    lines are not records. Besides one column per field, in order, the
+    Lines numbered up to ``header_lines`` are headers and skipped; a blank
+    line is a record without values. Besides one column per field, in order, the
     result has ``line_no`` and ``rejected_line``: the line's text when a
     present field failed to convert (its typed values are then not to be
     used), else NULL. One pass yields both the table and its quarantine.
     """
     parts = F.split(F.col("line"), delimiter)
-    records = (F.col("line_no") > header_lines) & ~F.regexp_like(F.col("line"), F.lit(r"^\s*$"))
     # Three projections: clean the text, convert it, then compare the two.
     # Each conversion is written once, and the check refers to its column.
     raw = [f"_raw{i}" for i in range(len(fields))]
-    cleaned = lines.where(records).withColumn("_parts", parts).select(
+    cleaned = lines.where(F.col("line_no") > header_lines).withColumn("_parts", parts).select(
         "line_no",
         "line",
         *[_clean(F.try_element_at(F.col("_parts"), F.lit(i + 1))).alias(r) for i, r in enumerate(raw)],
@@ -86,6 +85,37 @@ def load_positional(
     return loaded_rows(checked, fields), rejected_lines(checked)
 
 
+# White space of any kind, such as a no-break space, at either end.
+_EDGE_SPACE = r"^\p{IsWhite_Space}|\p{IsWhite_Space}\z"
+
+
+def profile_positional(lines: DataFrame, fields: list[Field], header_lines: int = 1, delimiter: str = ",") -> DataFrame:
+    """Count, per field, the values of ``lines(line_no, line)`` that would break a load or a join.
+
+    One row per field: ``position`` (from 1), ``column_name``, ``records`` (lines after the header), ``missing`` (lines
+    that end before the field), ``blank`` (nothing but spaces), ``unconvertible`` (any other text that does not convert
+    to the field's type) and ``hidden_space`` (text that still begins or ends with white space once
+    spaces are trimmed). All fields are counted in one pass, as sums of each task's lines.
+    """
+    parts = lines.where(F.col("line_no") > header_lines).select(F.split("line", delimiter).alias("parts"))
+    raw = parts.select(*[F.btrim(F.try_element_at("parts", F.lit(i + 1)), F.lit(" ")).alias(f"_{i}") for i in range(len(fields))])
+    profiles = []
+    for i, field in enumerate(fields):
+        text = F.col(f"_{i}")
+        profiles.append(
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.lit(field.name).alias("column_name"),
+                F.count(F.lit(1)).alias("records"),
+                F.count_if(text.isNull()).alias("missing"),
+                F.count_if(text == "").alias("blank"),
+                F.count_if((text != "") & _convert(text, field.kind).isNull()).alias("unconvertible"),
+                F.count_if(F.regexp_like(text, F.lit(_EDGE_SPACE))).alias("hidden_space"),
+            )
+        )
+    return raw.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
 def numbered_lines_from_table(table: DataFrame, number: str = "line_no", text: str = "line") -> DataFrame:
     """Adapt a table of text lines to the ``line_no, line`` shape."""
     return table.select(F.col(number).cast("bigint").alias("line_no"), F.col(text).alias("line"))

@@ -261,16 +261,17 @@ def read_text_lines(spark: SparkSession, location: str) -> DataFrame:
     """``filename, line_no, line`` for every line of the text files at ``location``.
 
     Lines are numbered from 1 in file order, blank lines included, so a
-    header is line 1. Files of any size are read as splittable line scans
+    header is line 1. Only a newline ends a line; a carriage return right before it goes
+    with it. Files of any size are read as splittable line scans
     (compressed ``.gz`` files are read whole, as they cannot be split). A
     UTF-8 byte-order mark at the start of a file is dropped. File names are
     the full paths.
     """
-    scan = spark.read.format("text").option("recursiveFileLookup", "true").load(location)
+    scan = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(location)
     lines = scan.select(
         F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("filename"),
         F.lit(None).cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     return _number_across_splits(lines).select("filename", F.col("file_row_number").alias("line_no"), "line")

@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from airlake.plans.lake import FlightLake
 from airlake.sources import tables
-from airlake.sources.csv_lines import load_positional, Field
+from airlake.sources.csv_lines import Field, load_positional, profile_positional
 from airlake.sources.stage import SNAPSHOT_LAYOUT, Stage, read_json_documents, read_text_lines
 from tests.helpers import write_file
 
@@ -47,8 +47,33 @@ def test_gzipped_csv_lines_keep_their_numbers(spark, workdir):
         (1, "CODE,MFR,"), (2, ""), (3, "00401,EMK  ,"), (4, "0A401,X,"),
     ]
     loaded, rejected = load_positional(lines, [Field("code"), Field("mfr")])
-    assert sorted(tuple(r) for r in loaded.collect()) == [("00401", "EMK"), ("0A401", "X")]
-    assert rejected.count() == 0
+    assert sorted(tuple(r) for r in loaded.where("code is not null").collect()) == [("00401", "EMK"), ("0A401", "X")]
+    # The blank line is a record without values.
+    assert loaded.count() == 3 and rejected.count() == 0
+
+
+def test_only_newlines_end_csv_lines(spark, workdir):
+    # Made-up lines with carriage returns inside a field and before newlines.
+    path = os.path.join(workdir, "MODELS.txt")
+    with open(path, "wb") as handle:
+        handle.write(b"CODE,MFR,\r\n1,A\rB,\r\n\r\n2,C,\n")
+    lines = read_text_lines(spark, path).orderBy("line_no").collect()
+    assert [(r.line_no, r.line) for r in lines] == [(1, "CODE,MFR,"), (2, "1,A\rB,"), (3, ""), (4, "2,C,")]
+
+
+def test_field_profile_counts_what_breaks_loads(spark):
+    # Made-up lines: a short one, blanks, a bad number, a bad date and no-break spaces.
+    rows = [(1, "header"), (2, "1, a ,20200101,"), (3, "x,\u00a0b,2020-13-01"), (7, "  ,,\u00a0"), (8, ""), (8, ""), (9, "5,c\t ,2020-01-31,more")]
+    lines = spark.createDataFrame(rows, "line_no long, line string")
+    fields = [Field("n", "integer"), Field("s"), Field("d", "date"), Field("last")]
+    found = profile_positional(lines, fields).collect()
+    assert [tuple(r) for r in found] == [
+        (1, "n", 6, 0, 3, 1, 0),
+        (2, "s", 6, 2, 1, 0, 2),
+        (3, "d", 6, 2, 0, 2, 1),
+        (4, "last", 6, 4, 1, 0, 0),
+    ]
+    assert [r.records for r in profile_positional(lines.limit(0), fields).collect()] == [0] * 4
 
 
 def test_views_over_raw_and_external(spark, workdir):
