@@ -29,6 +29,8 @@ def _norm(value):
         return Decimal(value).normalize() if value == value else value
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     return value
 
 
