@@ -44,6 +44,8 @@ OBSERVATION_COLUMNS = [
     "file_row_number",
 ]
 VALUE_COLUMNS = OBSERVATION_COLUMNS[:11]
+# Partition column of tables fed by a stream, which also hold the names of the files it took.
+ENTRY = "entry"
 
 
 def observation_schema(precise_position: bool = False) -> T.StructType:
@@ -156,7 +158,9 @@ def read_observations(spark: SparkSession, paths: list[str], precise_position: b
     present = [p for p in paths if path_exists(spark, p)]
     if not present:
         return spark.createDataFrame([], schema)
-    frames = [spark.read.schema(schema).parquet(p) for p in present]
+    entries = T.StructType([*schema.fields, T.StructField(ENTRY, T.StringType())])
+    rows = F.col(ENTRY).isNull() | (F.col(ENTRY) == "observation")
+    frames = [spark.read.schema(entries).parquet(p).where(rows).select(*OBSERVATION_COLUMNS) for p in present]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)

@@ -1,9 +1,13 @@
-"""Incremental conform of landed flat-feed rows, and its change-stream checks.
+"""Incremental conform of landed rows, and its change-stream checks.
 
-The consumer is a streaming query over the raw table: its checkpoint is the
-cursor. The initial build and every later run are runs of the same query,
-so rows landed between the two are conformed exactly once. A run with
-nothing new starts no batch and writes nothing.
+The consumer is a streaming query over the raw table. The initial build and
+every later run are runs of the same query, so rows landed between the two
+are conformed exactly once. A run with nothing new starts no batch and
+writes nothing.
+
+With each batch's observations (partition ``entry=observation``) the consumer
+commits the names of the raw table's files it took (``entry=file``). Those
+names are its cursor for anyone who asks what is pending.
 """
 
 from __future__ import annotations
@@ -12,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlake.plans.flights import conform_flat, conform_snapshot
+from airlake.functions.dates import date_from_groups
+from airlake.plans.flights import ENTRY, conform_flat, conform_snapshot, observation_schema
 from airlake.plans.landing import LANDED_SCHEMA
-from airlake.session import hadoop_fs, path_exists
+from airlake.session import path_exists
 
 
 def start_incremental_conform(
@@ -33,64 +38,64 @@ def start_incremental_conform(
     """
     conform = {"flat": conform_flat, "snapshot": conform_snapshot}[feed]
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(raw_table)
-    raw = landed.where(F.col("rejected_line").isNull())
+    conformed = conform(landed.where(F.col("rejected_line").isNull()), precise_position)
+    # One row per file taken, from its first row; this branch reads no column of the files.
+    taken = landed.where(F.col("_metadata.row_index") == 0).select(F.col("_metadata.file_path").alias("filename"))
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in observation_schema(precise_position) if f.name != "filename"]
     writer = (
-        conform(raw, precise_position)
+        conformed.withColumn(ENTRY, F.lit("observation"))
+        .unionByName(taken.select("filename", *blank, F.lit("file").alias(ENTRY)))
         .writeStream.format("parquet")
         .option("path", target)
         .option("checkpointLocation", checkpoint)
+        .partitionBy(ENTRY)
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     return writer.start()
 
 
-def _bare(path: Column) -> Column:
-    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
-
-
-def _taken_files(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    """``file`` for each raw file in a batch that the consumer has committed."""
-    fs, commits = hadoop_fs(spark, f"{checkpoint}/commits")
-    if not fs.exists(commits):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(commits)]
-    last = max((int(name) for name in names if name.isdigit()), default=-1)
-    log = spark.read.text(f"{checkpoint}/sources/0")
-    entry = F.from_json("value", "path string, batchId bigint")
-    taken = log.where(F.col("value").startswith("{")).select(entry.alias("e")).where(F.col("e.batchId") <= last)
-    return taken.select(_bare(F.url_decode(F.replace("e.path", F.lit("+"), F.lit("%2B")))).alias("file"))
+def _file_key(path: Column) -> Column:
+    """A file's date folder and name, which tell it apart within the raw table."""
+    return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
 
 
-def pending(spark: SparkSession, raw_table: str, checkpoint: str) -> DataFrame:
-    """``path`` of each raw file that the consumer has not committed yet; looking does not consume.
+def pending(spark: SparkSession, raw_table: str, target: str) -> DataFrame:
+    """``file`` and its ``record_dt`` for each raw file that the consumer has not committed yet; looking does not consume.
 
-    Only the raw table's listing and the consumer's log are read, no data.
+    Only the raw table's listing and the names of the files taken are read.
     """
     if not path_exists(spark, raw_table):
-        return spark.createDataFrame([], "path string")
-    files = spark.read.format("binaryFile").load(raw_table).select("path")
-    taken = _taken_files(spark, checkpoint)
-    return files if taken is None else files.join(taken, _bare(files["path"]) == taken["file"], "left_anti")
+        return spark.createDataFrame([], "file string, record_dt date")
+    files = spark.read.format("binaryFile").load(raw_table).select(_file_key(F.col("path")).alias("file"))
+    if path_exists(spark, target):
+        names = spark.read.schema(f"filename string, {ENTRY} string").parquet(target).where(F.col(ENTRY) == "file")
+        files = files.join(names.select(_file_key(F.col("filename")).alias("file")), "file", "left_anti")
+    return files.withColumn("record_dt", date_from_groups(F.col("file"), r"^record_dt=(\d{4})-(\d{2})-(\d{2})/"))
 
 
-def pending_rows(spark: SparkSession, raw_table: str, checkpoint: str) -> DataFrame:
-    """One row, ``pending_rows``: the raw rows in pending files, the only ones read."""
-    paths = [row.path for row in pending(spark, raw_table, checkpoint).collect()]
-    if not paths:
-        return spark.createDataFrame([(0,)], "pending_rows bigint")
-    landed = spark.read.schema(LANDED_SCHEMA).option("basePath", raw_table).parquet(*paths)
-    return landed.agg(F.count_if(F.col("rejected_line").isNull()).alias("pending_rows"))
+def pending_rows(spark: SparkSession, raw_table: str, target: str) -> DataFrame:
+    """One row, ``pending_rows``: the raw rows in pending files.
+
+    Rows are joined to the pending files by date and name, so days without pending files are not read.
+    """
+    waiting = pending(spark, raw_table, target)
+    if not path_exists(spark, raw_table):
+        return waiting.agg(F.count("file").alias("pending_rows"))
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(raw_table).where(F.col("rejected_line").isNull())
+    rows = landed.select(_file_key(F.col("_metadata.file_path")).alias("file"), "record_dt")
+    both = (rows["file"] == waiting["file"]) & rows["record_dt"].eqNullSafe(waiting["record_dt"])
+    return rows.join(waiting, both, "left_semi").agg(F.count(F.lit(1)).alias("pending_rows"))
 
 
-def has_data(spark: SparkSession, raw_table: str, checkpoint: str) -> bool:
+def has_data(spark: SparkSession, raw_table: str, target: str) -> bool:
     """The gate for a scheduled run: is any raw file pending?"""
-    return not pending(spark, raw_table, checkpoint).isEmpty()
+    return not pending(spark, raw_table, target).isEmpty()
 
 
 def run_if_pending(spark: SparkSession, raw_table: str, target: str, checkpoint: str, feed: str = "flat") -> bool:
     """One scheduled run: skip when nothing is pending, else conform what is. True if it ran."""
-    if not has_data(spark, raw_table, checkpoint):
+    if not has_data(spark, raw_table, target):
         return False
     query = start_incremental_conform(spark, raw_table, target, checkpoint, every=None, feed=feed)
     query.awaitTermination()

@@ -4,6 +4,7 @@ import os
 from decimal import Decimal
 
 from airlake.plans import landing, orders
+from airlake.plans.flights import read_observations
 from airlake.sources.stage import FLAT_LAYOUT, Stage
 from airlake.streaming import pipes
 from tests.helpers import write_file
@@ -64,19 +65,19 @@ def test_incremental_conform_runs_once_per_new_row(spark, workdir):
     land_checkpoint = os.path.join(workdir, "land")
     write_file(stage.root, "flat-0001/year=2021/month=12/day=07/a.json", '{"hexid":"A","clock":1}\n{"hexid":"B","clock":2}\n')
     landing.land_files(spark, stage, raw, land_checkpoint)
-    assert pipes.has_data(spark, raw, consumer)
+    assert pipes.has_data(spark, raw, target)
     assert pipes.run_if_pending(spark, raw, target, consumer)
-    assert not pipes.has_data(spark, raw, consumer)
+    assert not pipes.has_data(spark, raw, target)
     assert not pipes.run_if_pending(spark, raw, target, consumer)
     write_file(stage.root, "flat-0001/year=2022/month=01/day=01/b.json", '{"hexid":"C","clock":3}\n', dt.datetime(2020, 1, 1))
     landing.land_files(spark, stage, raw, land_checkpoint, record_date="modified")
-    assert pipes.pending_rows(spark, raw, consumer).first().pending_rows == 1
-    assert pipes.pending_rows(spark, raw, consumer).first().pending_rows == 1
+    assert pipes.pending_rows(spark, raw, target).first().pending_rows == 1
+    assert pipes.pending_rows(spark, raw, target).first().pending_rows == 1
     pipes.run_if_pending(spark, raw, target, consumer)
     pipes.start_incremental_conform(spark, raw, target, consumer, every=None).awaitTermination()
-    hexes = sorted(r.aircraft_hex for r in spark.read.parquet(target).collect())
+    hexes = sorted(r.aircraft_hex for r in read_observations(spark, [target]).collect())
     assert hexes == ["A", "B", "C"]
-    assert pipes.pending_rows(spark, raw, consumer).first().pending_rows == 0
+    assert pipes.pending_rows(spark, raw, target).first().pending_rows == 0
 
 
 def test_incremental_conform_of_the_snapshot_feed(spark, workdir):
@@ -90,5 +91,22 @@ def test_incremental_conform_of_the_snapshot_feed(spark, workdir):
     write_file(stage.root, "snap-0001/2021/03/18/b.json", '{"now":2,"aircraft":[{"hex":"A3","alt_baro":500}]}\n')
     landing.land_files(spark, stage, raw, os.path.join(workdir, "land"))
     assert pipes.run_if_pending(spark, raw, target, consumer, feed="snapshot")
-    rows = sorted((r.aircraft_hex, r.air_ground) for r in spark.read.parquet(target).collect())
+    rows = sorted((r.aircraft_hex, r.air_ground) for r in read_observations(spark, [target]).collect())
     assert rows == [("A2", "G"), ("A3", "A"), ("a1", None)]
+
+
+def test_pipe_status_counts_files_without_records(spark, workdir):
+    stage = Stage(os.path.join(workdir, "stage"), orders.ORDER_LAYOUT)
+    table, checkpoint = os.path.join(workdir, "details"), os.path.join(workdir, "checkpoint")
+    assert [tuple(r) for r in orders.pipe_status(spark, stage, table).collect()] == [(0, 0, 0, 0, 0, None)]
+    for name, text in ORDER_FILES.items():
+        write_file(stage.root, name, text, dt.datetime(2023, 1, 9))
+    assert [tuple(r) for r in orders.pipe_status(spark, stage, table).collect()] == [(4, 0, 4, 0, 0, None)]
+    orders.refresh_orders(spark, stage, table, checkpoint)
+    # A made-up file that is no JSON is finished, too.
+    write_file(stage.root, "orders/2023/01/01/broken.json", '[{"DETAIL_ID":', dt.datetime(2023, 2, 9))
+    before = orders.pipe_status(spark, stage, table).collect()
+    assert [tuple(r) for r in before] == [(5, 4, 1, orders.order_details(spark, table).count(), 1, "orders/2023/01/08/d.json")]
+    orders.refresh_orders(spark, stage, table, checkpoint)
+    after = orders.pipe_status(spark, stage, table).first()
+    assert (after.files_pending, after.rows_loaded, after.last_file) == (0, before[0].rows_loaded, "orders/2023/01/01/broken.json")
