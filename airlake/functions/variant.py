@@ -36,6 +36,14 @@ def parse_json_strict(text: Column) -> Column:
     return F.when(single & (~text.contains("]") | whole), F.try_parse_json(text))
 
 
+def strict_json_sql(text: str) -> str:
+    """:func:`parse_json_strict` of the column ``text``, as SQL for view definitions."""
+    return (
+        f"CASE WHEN json_array_length(concat('[', {text}, ']')) = 1 AND (NOT contains({text}, ']') "
+        f"OR json_array_length(concat('[', {text}, ',0]')) = 2) THEN try_parse_json({text}) END"
+    )
+
+
 def json_string(v: Column, key: str) -> Column:
     """The value at ``key`` as text without JSON quotes; NULL if missing or JSON null."""
     return F.try_variant_get(v, _path(key), "string")

@@ -130,8 +130,9 @@ def counting_rows(
     inserted: str | None = "inserted_at",
     first_tick: int = 1,
     last_tick: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """``tick`` for every (row, tick) pair where the row makes the tick trigger."""
+    """``tick``, and the columns ``keep``, for every (row, tick) pair where the row makes the tick trigger."""
     last_tick = schedule.ticks if last_tick is None else last_tick
     lower = schedule.tick_time(first_tick - 1)
     for start, end in schedule.failed_ranges():
@@ -144,12 +145,12 @@ def counting_rows(
         & (F.col(ts) <= ntz_literal(schedule.tick_time(last_tick)))
     )
     ticks = F.transform(_candidate_ticks(schedule, F.col(ts), closed), lambda k: _next_success(schedule, k))
-    exploded = rows.select(F.explode(F.array_distinct(ticks)).alias("tick"), *([F.col(inserted)] if inserted else []))
+    exploded = rows.select(F.explode(F.array_distinct(ticks)).alias("tick"), *dict.fromkeys([*keep, *([inserted] if inserted else [])]))
     exploded = exploded.where(F.col("tick").between(first_tick, last_tick))
     if inserted:
         arrived = _offset_us(schedule, F.col(inserted)) <= F.col("tick") * F.lit(schedule.period_us)
         exploded = exploded.where(arrived)
-    return exploded.select("tick")
+    return exploded.select("tick", *keep)
 
 
 def tick_frame(spark: SparkSession, schedule: Schedule, first_tick: int = 1, last_tick: int | None = None) -> DataFrame:
@@ -188,6 +189,29 @@ def evaluate(
     return ticks.join(triggered, "tick", "left").select("scheduled_time", state.alias("state"))
 
 
+def detailed_history(
+    spark: SparkSession, values: DataFrame, schedule: Schedule, first_tick: int, last_tick: int, threshold: int = 100
+) -> DataFrame:
+    """``scheduled_time, state, covers_from, values_over`` for the ticks from ``first_tick`` to ``last_tick``.
+
+    ``covers_from`` is where the tick's interval starts, and ``values_over`` how many distinct ids trigger it; both are
+    NULL for a failed tick.
+    """
+    hits = counting_rows(values, schedule, threshold, first_tick=first_tick, last_tick=last_tick, keep=("id",))
+    over = hits.groupBy("tick").agg(F.count_distinct("id").alias("over"))
+    before = F.col("tick") - 1
+    for first, last in schedule.failed_ranges():
+        before = F.when((F.col("tick") - 1).between(first, last), F.lit(first - 1)).otherwise(before)
+    start = F.timestamp_add("MICROSECOND", before * F.lit(schedule.period_us), ntz_literal(schedule.origin))
+    state = F.when(F.col("failed"), FAILED).when(F.col("over") > 0, TRIGGERED).otherwise(CONDITION_FALSE)
+    return tick_frame(spark, schedule, first_tick, last_tick).join(over, "tick", "left").select(
+        "scheduled_time",
+        state.alias("state"),
+        F.when(~F.col("failed"), start).alias("covers_from"),
+        F.when(~F.col("failed"), F.coalesce("over", F.lit(0))).alias("values_over"),
+    )
+
+
 def daily_summary(history: DataFrame) -> DataFrame:
     """Per day of the schedule: ticks, and how many triggered, stayed quiet or failed."""
     state = F.col("state")

@@ -11,14 +11,15 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
+from airlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits_broadcast
 from airlake.plans import flights, landing, registry
-from airlake.plans.stages import external_table
+from airlake.plans.stages import external_table, publish_external_view, publish_raw_view
 from airlake.session import path_exists
-from airlake.sources.stage import FLAT_LAYOUT, SNAPSHOT_LAYOUT, FeedLayout, Stage
+from airlake.sources.stage import FLAT_LAYOUT, SNAPSHOT_LAYOUT, FeedLayout, Stage, list_files
+from airlake.sources.versions import Versions
 
 
 @dataclass
@@ -169,3 +170,73 @@ class FlightLake:
         ]
         frames = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n, df in parts]
         return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+    def publish_document_views(self) -> list[str]:
+        """Views over every document, for readers without access to the tables; returns their names.
+
+        ``<feed>_in_place`` reads a feed's files where they lie, new ones included. ``snapshot_raw`` reads what is landed.
+        """
+        for layout in self.layouts:
+            publish_external_view(self.spark, f"{layout.name}_in_place", self.stage(layout.name))
+        self.land("snapshot")
+        publish_raw_view(self.spark, "snapshot_raw", self.raw_path("snapshot"))
+        return [*(f"{layout.name}_in_place" for layout in self.layouts), "snapshot_raw"]
+
+    def line_accounts(self) -> DataFrame:
+        """What became of every line: per feed and date in the path, its files, lines and observations.
+
+        Returns ``feed, path_date, files, lines, landed, rejected, observations, registered``. An observation is registered if
+        its hex code equals a registry record's, and counts once however many do. Observations are summed up per
+        code before the codes are looked up.
+        """
+        observations = self.observations()
+        codes = self.registry_table("master").select(F.col("mode_s_hex_code").alias("aircraft_hex"), F.lit(True).alias("known"))
+        codes = bounded_broadcast(codes.where("aircraft_hex is not null").distinct(), self.broadcast_rows, self._fits.get("master"))
+        parts = []
+        for layout in self.layouts:
+            stage = self.stage(layout.name)
+
+            def dated(name: str, layout: FeedLayout = layout, stage: Stage = stage) -> Column:
+                return layout.path_date(stage.relative(F.col(name))).alias("path_date")
+
+            files = list_files(self.spark, stage).groupBy(dated("name")).agg(F.count(F.lit(1)).alias("files"))
+            rejected = F.col("rejected_line").isNotNull()
+            lines = landing.read_landed(self.spark, self.raw_path(layout.name)).groupBy(F.col("record_dt").alias("path_date"))
+            lines = lines.agg(F.count_if(~rejected).alias("landed"), F.count_if(rejected).alias("rejected"))
+            own = observations.where(F.col("filename").startswith(layout.prefix))
+            seen = own.groupBy(dated("filename"), "aircraft_hex").agg(F.count(F.lit(1)).alias("observations"))
+            seen = seen.join(codes, "aircraft_hex", "left").withColumn("registered", F.when(F.col("known"), F.col("observations")))
+            for part in (files, lines, seen.select("path_date", "observations", "registered")):
+                parts.append(part.select(F.lit(layout.name).alias("feed"), "*"))
+        together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        counts = ["files", "landed", "rejected", "observations", "registered"]
+        summed = together.groupBy("feed", "path_date").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts))
+        return summed.select("feed", "path_date", "files", (F.col("landed") + F.col("rejected")).alias("lines"), *counts[1:])
+
+
+def rebuild_lake(
+    spark: SparkSession, stage_root: str, registry_lines: dict[str, DataFrame], root: str, view: str = "aircraft_flights"
+) -> FlightLake:
+    """Build the whole lake anew from all files, then replace the one at ``root`` in a single step.
+
+    Both feeds are landed, the registry is loaded and all observations are conformed in a new version of the lake. Readers who
+    open it with :func:`current_lake` see the old one until the new one is complete, and keep it if the run stops midway. The
+    enriched observations are then published as the view ``view``.
+    """
+    versions = Versions(spark, root)
+    folder = versions.new_folder()
+    lake = FlightLake(spark, stage_root, folder)
+    lake.load_registry(registry_lines)
+    lake.build_observations()
+    versions.publish(folder)
+    lake.flights().createOrReplaceTempView(view)
+    return lake
+
+
+def current_lake(spark: SparkSession, stage_root: str, root: str) -> FlightLake | None:
+    """The lake that :func:`rebuild_lake` last completed at ``root``, as it was built; ``None`` before the first."""
+    folder = Versions(spark, root).current()
+    if folder is None:
+        return None
+    steps = {("land", FLAT_LAYOUT.name), ("land", SNAPSHOT_LAYOUT.name), ("observations", False), "registry"}
+    return FlightLake(spark, stage_root, folder, _done=steps)
