@@ -127,8 +127,16 @@ def conform(flat_raw: DataFrame, snapshot_raw: DataFrame, precise_position: bool
     return conform_flat(flat_raw, precise_position).unionByName(conform_snapshot(snapshot_raw, precise_position))
 
 
+# Columns that single aircraft are looked up by.
+LOOKUP_KEYS = ("aircraft_hex", "aircraft_flight")
+
+
 def write_clustered(
-    df: DataFrame, path: str, column: str = "record_ts", tie_breakers: tuple[str, ...] = ("filename", "file_row_number")
+    df: DataFrame,
+    path: str,
+    column: str = "record_ts",
+    tie_breakers: tuple[str, ...] = ("filename", "file_row_number"),
+    lookup_keys: tuple[str, ...] = LOOKUP_KEYS,
 ) -> None:
     """Replace the table at ``path`` with ``df`` range-partitioned and sorted on ``column``.
 
@@ -138,11 +146,18 @@ def write_clustered(
     partitions instead of sending it to one task. Range partitioning
     samples its input in a job of its own; keeping the input on executor
     disks lets the sample and the shuffle share one pass over the JSON.
+
+    Each row group gets a Bloom filter for every column in ``lookup_keys``, so a
+    lookup of one value reads only the row groups, and so the times, that hold it.
     """
     order = [column, *tie_breakers]
     kept = df.persist(StorageLevel.DISK_ONLY)
     try:
-        kept.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(path)
+        writer = kept.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite")
+        for key in lookup_keys:
+            # The filter's size follows from the values that a row group holds, up to a megabyte.
+            writer = writer.option(f"parquet.bloom.filter.enabled#{key}", "true").option(f"parquet.bloom.filter.adaptive.enabled#{key}", "true")
+        writer.parquet(path)
     finally:
         kept.unpersist()
 

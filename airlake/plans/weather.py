@@ -22,12 +22,14 @@ TEMPERATURE_COLUMNS = [
 def march_temperatures(
     history: DataFrame, postal_code: str, country: str, as_of: dt.date | str | None = None
 ) -> DataFrame:
-    """Rows of 1-31 March of the year before ``as_of`` (today when None), by date.
+    """Rows of 1-31 March of the year before ``as_of`` (the session's current date when None), by date.
 
     The bounds are literals, so the code, country and date range all reach
     the Parquet scan as pushed filters.
     """
-    year = (as_date(as_of) if as_of is not None else dt.date.today()).year - 1
+    if as_of is None:
+        as_of = history.sparkSession.range(1).select(F.current_date()).first()[0]
+    year = as_date(as_of).year - 1
     rows = history.where(
         (F.col("postal_code") == F.lit(postal_code))
         & (F.col("country") == F.lit(country))

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from airlake.plans import alerts
-from airlake.streaming.alerts import start_alert_stream, start_outbox_stream
+from airlake.streaming.alerts import read_history, run_due_ticks, start_alert_history, start_alert_stream, start_outbox_stream, wall_clock
 
 T0 = dt.datetime(2023, 3, 1)
 SCHEDULE = alerts.Schedule(origin=T0, until=T0 + dt.timedelta(minutes=5))
@@ -110,3 +110,36 @@ def test_daily_summary_counts_states(spark):
     schedule = alerts.Schedule(T0, SCHEDULE.until, failed=((T0 + dt.timedelta(minutes=1), T0 + dt.timedelta(minutes=2)),))
     summary = alerts.daily_summary(alerts.evaluate(spark, _values(spark), schedule)).collect()
     assert [(str(r.day), r.ticks, r.triggered, r.quiet, r.failed) for r in summary] == [("2023-03-01", 5, 2, 1, 2)]
+
+
+def test_history_runs_each_tick_once_and_never_early(spark, workdir):
+    minute = dt.timedelta(minutes=1)
+    schedule = alerts.Schedule(T0, SCHEDULE.until, failed=((T0 + minute, T0 + 2 * minute),))
+    history = os.path.join(workdir, "history")
+    # Made-up values: one is stamped in the future, one arrives only after its tick.
+    rows = [(1, 150, T0 + minute, T0), (2, 150, T0 + minute * 1.5, T0), (2, 170, T0 + minute * 1.5, T0), (3, 150, T0 + 5 * minute, T0), (4, 150, T0 + 3.5 * minute, T0 + 9 * minute)]
+    values = spark.createDataFrame(rows, "id long, value long, record_timestamp timestamp_ntz, inserted_at timestamp_ntz")
+    assert run_due_ticks(spark, values, schedule, history, T0 + dt.timedelta(seconds=59)) == 0
+    assert run_due_ticks(spark, values, schedule, history, T0 + minute * 2.5) == 2
+    assert run_due_ticks(spark, values, schedule, history, T0 + minute * 2.9) == 0
+    assert run_due_ticks(spark, values, schedule, history, T0 + 4 * minute) == 2
+    assert run_due_ticks(spark, values, schedule, history, T0 + 400 * minute) == 1
+    got = [(r.state, r.covers_from and (r.covers_from - T0) // minute, r.values_over) for r in read_history(spark, history).orderBy("scheduled_time").collect()]
+    assert got == [("FAILED", None, None), ("FAILED", None, None), ("TRIGGERED", 0, 2), ("CONDITION_FALSE", 3, 0), ("TRIGGERED", 4, 1)]
+
+
+def test_history_follows_the_wall_clock_without_new_rows(spark, workdir):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    schedule = alerts.Schedule(now - dt.timedelta(seconds=30), now + dt.timedelta(hours=1), period=dt.timedelta(seconds=1))
+    history, checkpoint = os.path.join(workdir, "history"), os.path.join(workdir, "checkpoint")
+    ticks = []
+    for _ in range(2):  # the second run starts after a stop
+        query = start_alert_history(wall_clock(spark), lambda: _values(spark), schedule, history, checkpoint, every="1 second")
+        deadline = dt.datetime.now() + dt.timedelta(seconds=60)
+        while read_history(spark, history).count() < 33 + 5 * len(ticks) and dt.datetime.now() < deadline:
+            query.awaitTermination(1)
+        query.stop()
+        ticks.append(sorted(r.scheduled_time for r in read_history(spark, history).collect()))
+        assert ticks[-1] == [schedule.tick_time(k + 1) for k in range(len(ticks[-1]))]
+        assert ticks[-1][-1] <= dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert len(ticks[1]) > len(ticks[0]) >= 33
