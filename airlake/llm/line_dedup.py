@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.common import DOC_KEY, one_array, stored, with_doc_key
-from airlake.llm.words import hashed_words, mix, powers, text_slices
+from airlake.llm.words import hashed_words, mix, place_factors, text_slices
 
 # From this length on, one changed word leaves a line at least 80 % alike. Shorter lines must be equal.
 MIN_WORDS = 5
 
 _WORDS = np.arange(256, dtype=np.uint8)
 _WORDS[[9, 10, 11, 12, 13, 32]] = 0
-_BASES = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 # Bits of the filter of shared halves. A fuller filter lets more lines through, which costs time only.
 _FILTER_BITS = 26
@@ -46,10 +45,17 @@ def _lines(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[tuple[pa.R
         yield rows, words, text[enough], number[enough], np.stack([low[enough], high[enough]], axis=1)
 
 
-def _sums(words: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix sums of the words' hashes by position, and the inverse powers that shift a run to position 0."""
-    totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(base, len(words)), dtype=np.uint64)])
-    return totals, powers(pow(base, -1, 1 << 64), len(words) + 1)
+def _added(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+
+
+def _hashes(words: np.ndarray, low: np.ndarray, high: np.ndarray, kind: int) -> np.ndarray:
+    """A hash of the words from ``low`` to ``high``, for each pair of bounds."""
+    count = high - low
+    ends = np.cumsum(count)
+    at = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count)
+    totals = _added(words[np.repeat(low, count) + at] * place_factors(int(count.max(initial=0)))[at])
+    return mix(totals[ends] - totals[ends - count] + np.uint64(kind) * (count + 1).astype(np.uint64))
 
 
 def _keys(words: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,14 +64,10 @@ def _keys(words: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     Lines of n and n + 1 words that differ by one word share a half of n words, so both lengths' halves are
     given.
     """
-    totals, shift = _sums(words, _BASES[0])
     low, high = span[:, 0], span[:, 1]
-
-    def run(a: np.ndarray, b: np.ndarray, kind: int) -> np.ndarray:
-        return mix((totals[b] - totals[a]) * shift[a] + np.uint64(kind) * (b - a + 1).astype(np.uint64))
-
-    halves = [half for m in ((high - low) // 2, (high - low - 1) // 2) for half in (run(low, low + m, 1), run(high - m, high, 2))]
-    return run(low, high, 0), np.stack(halves, axis=1)
+    sizes = (high - low) // 2, (high - low - 1) // 2
+    halves = [half for m in sizes for half in (_hashes(words, low, low + m, 1), _hashes(words, high - m, high, 2))]
+    return _hashes(words, low, high, 0), np.stack(halves, axis=1)
 
 
 def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,12 +140,14 @@ def _variants(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.repeat(np.arange(len(runs)), count)
             at = np.arange(len(words))
             keys = []
-            for base in _BASES:
-                totals, shift = _sums(words, base)
-                whole = (totals[high] - totals[low]) * shift[low]
-                after = (totals[high[owner]] - totals[at + 1]) * np.uint64(pow(base, -1, 1 << 64))
-                less = (totals[at] - totals[low[owner]] + after) * shift[low[owner]]
-                placed = less + (at - low[owner] + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+            place = at - low[owner]
+            for kind in (0, 1):
+                factor = place_factors(int(count.max(initial=0)), kind)
+                # Words behind the missing one move up by a place.
+                totals, moved = _added(words * factor[place]), _added(words * factor[place - 1])
+                whole = totals[high] - totals[low]
+                less = totals[at] - totals[low[owner]] + moved[high[owner]] - moved[at + 1]
+                placed = less + (place + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
                 keys.append(mix(np.concatenate([whole, less, placed])).view(np.int64))
             line = np.concatenate([np.arange(len(runs)), owner, owner])
             kind = np.repeat([0, 1, 2], [len(runs), len(owner), len(owner)]).astype(np.int32)

@@ -10,6 +10,7 @@ next window, so no window but a shard's last has room left. That one is cut into
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,10 +61,15 @@ def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["token", "texts"])
 
 
+@cache
+def _directions(tokens: int) -> np.ndarray:
+    """A random direction for each token, drawn once in a worker process."""
+    return np.random.default_rng(0).standard_normal((tokens, _DIMENSIONS), np.float32)
+
+
 def _contents(terms: pa.ListArray, times: pa.ListArray, weights: np.ndarray) -> np.ndarray:
     """A direction for each text: the weighted sum of its terms' random ones, so texts that share telling terms lie close."""
-    draw = np.random.default_rng(0)
-    directions = draw.standard_normal((len(weights), _DIMENSIONS), np.float32)
+    directions = _directions(len(weights))
     out = np.zeros((len(terms), _DIMENSIONS), np.float32)
     for begin in range(0, len(terms), 100):
         some, counts = terms.slice(begin, 100), times.slice(begin, 100).flatten().to_numpy()
@@ -72,7 +78,7 @@ def _contents(terms: pa.ListArray, times: pa.ListArray, weights: np.ndarray) ->
         out[begin : begin + 100] = np.add.reduceat(directions[values] * score[:, None], at)
     out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
     # A little noise parts large groups of equal texts, too.
-    return out + 1e-4 * draw.standard_normal(out.shape, np.float32)
+    return out + 1e-4 * np.random.default_rng(1).standard_normal(out.shape, np.float32)
 
 
 class Shards:

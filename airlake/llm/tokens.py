@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airlake.llm.words import BYTE_VALUES, mix, powers, text_slices
+from airlake.llm.words import BYTE_VALUES, mix, place_factors, text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -143,8 +143,8 @@ class Encoder:
             return np.concatenate(found), np.concatenate([[0], np.cumsum([len(f) for f in found])])
         starts = piece_starts(raw, at)
         lengths = np.diff(starts, append=len(raw))
-        power = powers(0xBF58476D1CE4E5B9, int(lengths.max()))
-        values = BYTE_VALUES[raw] * power[np.arange(len(raw)) - np.repeat(starts, lengths)]
+        factor = place_factors(int(lengths.max()))
+        values = BYTE_VALUES[raw] * factor[np.arange(len(raw)) - np.repeat(starts, lengths)]
         entry = self._entries(mix(np.add.reduceat(values, starts)), starts, lengths, whole)
         counts = self.at[entry + 1] - self.at[entry]
         ends = np.cumsum(counts)

@@ -31,6 +31,15 @@ def powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def place_factors(count: int, kind: int = 0) -> np.ndarray:
+    """Odd factors for the first places of a sequence, without any pattern; each ``kind`` has its own.
+
+    Sums of values times such factors tell sequences apart that sums over powers of one number may not, such as long
+    regular ones in which two values are swapped.
+    """
+    return mix((np.arange(count, dtype=np.uint64) + np.uint64(1 + (kind << 40))) * _ODD) | np.uint64(1)
+
+
 def hashed_words(raw: np.ndarray, at: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash and first byte of every word in ``raw``, which holds texts that begin at ``at``.
 
@@ -54,8 +63,8 @@ def hashed_words(raw: np.ndarray, at: np.ndarray, letters: np.ndarray) -> tuple[
         if len(starts):
             place = np.searchsorted(index, starts)
             lengths = np.diff(place, append=len(index))
-            power = powers(0xBF58476D1CE4E5B9, int(lengths.max()))
-            values = BYTE_VALUES[data[index]] * power[np.arange(len(index)) - np.repeat(place, lengths)]
+            factor = place_factors(int(lengths.max()))
+            values = BYTE_VALUES[data[index]] * factor[np.arange(len(index)) - np.repeat(place, lengths)]
             found.append((mix(np.add.reduceat(values, place)), starts + begin))
         begin = end
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])

@@ -14,6 +14,12 @@ def prose(seed: int, words: int, breaks: int = 14) -> str:
     return "".join(w + ("\n" if pick.random() < 1 / breaks else " ") for w in out).strip()
 
 
+def swapped_pair(size: int, one: str = "a", other: str = "b", joint: str = "") -> tuple[str, str]:
+    """Two made-up sequences in Thue-Morse order with their two values swapped, which weak hashes take for equal."""
+    order = [bin(n).count("1") % 2 for n in range(size)]
+    return joint.join((one, other)[k] for k in order), joint.join((other, one)[k] for k in order)
+
+
 # Null, empty and blank texts, odd white space, letters beyond ASCII and a text that looks like markup.
 ODD_TEXTS = [
     None,

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from airlake.llm.decontaminate import drop_leaks, find_leaks, leak_report
-from tests.llm.rows import ODD_TEXTS, documents, prose
+from tests.llm.rows import ODD_TEXTS, documents, prose, swapped_pair
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -72,6 +72,13 @@ def test_every_shared_span_of_ten_words_is_found(spark):
     assert all([tuple(s) for s in r["spans"]] == [(1, 10)] for r in rows)
 
 
+def test_long_regular_words_are_told_apart(spark):
+    item, text = swapped_pair(1024)
+    items = spark.createDataFrame([("q", item)], "item_id string, text string")
+    found = {r["doc_id"]: r["contaminated"] for r in leak_report(documents(spark, [text, item]), items).collect()}
+    assert found == {0: False, 1: True}
+
+
 def test_empty_tables(spark):
     docs, items = documents(spark, ["a b", None]), spark.createDataFrame([], "item_id long, text string")
     assert [r["contaminated"] for r in leak_report(docs, items).collect()] == [False, False]

@@ -1,7 +1,7 @@
 import random
 
 from airlake.llm.line_dedup import dedup_lines
-from tests.llm.rows import ODD_TEXTS, documents, prose
+from tests.llm.rows import ODD_TEXTS, documents, prose, swapped_pair
 
 
 def _near(a, b):
@@ -76,6 +76,11 @@ def test_templates_that_differ_in_two_words_stay(spark):
     assert all(r["gone"] == [] for r in dedup_lines(documents(spark, texts), dropped="gone").collect())
 
 
+def test_regular_lines_that_share_nothing_stay(spark):
+    texts = [*swapped_pair(1024), *swapped_pair(2048, "one", "two", " ")]
+    assert all(r["gone"] == [] for r in dedup_lines(documents(spark, texts), dropped="gone").collect())
+
+
 def test_missing_ids_repeated_rows_and_empty_table(spark):
     line = "one line of more than five words"
     docs = documents(spark, [line, line, line, line + "\nend"], [4, 4, None, 9])

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from airlake.llm.packing import pack, packing_plan
 from airlake.llm.token_files import BLOCK, pack_blocks, read_token_files, token_file_digests, unpack_blocks, write_token_files
 from airlake.llm.tokens import Encoder, default_tokenizer_file
-from tests.llm.rows import ODD_TEXTS, documents, prose
+from tests.llm.rows import ODD_TEXTS, documents, prose, swapped_pair
 
 TEXTS = [*ODD_TEXTS, *(prose(n, 40 * n) for n in range(40)), prose(1, 30_000)]
 
@@ -26,7 +26,7 @@ def _ids(tokenizer, text, end):
 
 def test_encoder_equals_tokenizer(tokenizer):
     space = ["a  b", "a   b", " a", "a ", "\n a\n \n b", "a\t b", "a \tb", "it's 1 2  's", "x<|endoftext|> y <|endoftext|>"]  # the last holds the tokenizer's own mark
-    texts = [*(t or "" for t in TEXTS), *space]
+    texts = [*(t or "" for t in TEXTS), *space, *swapped_pair(1024), *swapped_pair(4096)]
     encoder = Encoder(default_tokenizer_file())
     for some in (texts, texts[:-1], texts[:-1]):
         raw = [t.encode() for t in some]
