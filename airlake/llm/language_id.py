@@ -34,6 +34,9 @@ _FLOOR_AT = 0.75
 _GRANTED = 10
 # Held-out letters of each language from which its least likelihood is set.
 _LEAST_HELD_OUT = 10_000
+# Steps in which the share of a language's documents to fit on is chosen: fine enough for any number of them.
+_SHARES = 10**15
+_RESULTS = ("language", "confidence", "accepted")
 
 
 @dataclass
@@ -76,18 +79,21 @@ def _weights(totals: np.ndarray) -> np.ndarray:
 
 
 def _floors(fitted: np.ndarray, held_out: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least likelihoods, from trigram counts of the texts to fit on and of others; none where those are too few."""
-    size, letters = fitted.shape[1], held_out.sum(axis=0)
-    if letters.min() < _LEAST_HELD_OUT:
-        return np.full(size, -np.inf), np.zeros(size)
+    """The least likelihoods, from trigram counts of the texts to fit on and of others.
+
+    Languages with too few held-out letters have none, nor do they set those of others.
+    """
+    letters = held_out.sum(axis=0)
+    enough = letters >= _LEAST_HELD_OUT
     weights = _weights(fitted)
-    means = (held_out / letters).T @ weights
+    means = (held_out / np.maximum(letters, 1)).T @ weights
     own = means.diagonal().copy()
     np.fill_diagonal(means, -np.inf)
+    means[~enough] = -np.inf
     # Trigrams at random are one more kind of other text.
     others = np.maximum(means.max(axis=0), weights.mean(axis=0))
     floors = own + _FLOOR_AT * np.minimum(others - own, 0)
-    return floors, _GRANTED * (own - floors)
+    return np.where(enough, floors, -np.inf), np.where(enough, _GRANTED * (own - floors), 0.0)
 
 
 def train(labelled: DataFrame, languages: list[str] | None = None, per_language: int = 2000) -> TextModel:
@@ -100,8 +106,8 @@ def train(labelled: DataFrame, languages: list[str] | None = None, per_language:
     names = sorted(counts)
     if not names:
         return TextModel([], np.zeros((1 << _BITS, 0), np.float32), np.zeros(0), np.zeros(0))
-    share = F.create_map(*(F.lit(x) for name in names for x in (name, int(1e6 * min(1.0, per_language / counts[name])))))
-    chosen = rows.where(F.col("lang").isin(names) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")]))
+    share = F.create_map(*(F.lit(x) for name in names for x in (name, int(_SHARES * min(1.0, per_language / counts[name])))))
+    chosen = rows.where(F.col("lang").isin(names) & (F.pmod(F.xxhash64("text"), F.lit(_SHARES)) < share[F.col("lang")]))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, len(names), 1 << _BITS), np.int64)
@@ -147,12 +153,12 @@ def _smoothed(prefix: str, total: str, wider: list[Column]) -> list[Column]:
 def identify(evidence: DataFrame, model: TextModel, least_confidence: float = 0.5) -> DataFrame:
     """Identify the language of every row from ``text, declared, suffix, host``; all but the text may be null.
 
-    Returns the other columns and ``language, confidence, accepted``. ``confidence`` is the language's posterior probability.
+    Returns the other columns and ``language, confidence, accepted``, which replace columns of those names. ``confidence`` is the language's posterior probability.
     Texts without letters have no language and aren't accepted, nor are those below ``least_confidence`` or too
     unlike the language's labelled texts, such as texts in a language that the model doesn't know. Only the
     first part of a declared tag counts (``en`` in ``en-GB``); rows without a host or suffix share one prior.
     """
-    kept = [c for c in evidence.columns if c not in ("text", "declared", "suffix", "host")]
+    kept = [c for c in evidence.columns if c not in ("text", "declared", "suffix", "host", *_RESULTS)]
     size = len(model.languages)
     named = evidence.select(
         *(F.col(c).alias(f"__{k}") for k, c in enumerate(kept)),

@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 _OPEN_END = "9999-12-31 00:00:00"
 
 
+_RESULTS = ("blocked", "pattern", "reason", "valid_from")
+
+
+def _host(name: Column) -> Column:
+    """A host in lower case, without the dot that may end it."""
+    return F.regexp_replace(F.lower(name), r"\.$", "")
+
+
 def url_keys(url: Column) -> Column:
     """The patterns that may cover an address, the widest first: domains, then the host's paths.
 
     ``https://a.b.org/x/y?q`` has ``org``, ``b.org``, ``a.b.org``, ``a.b.org/x`` and ``a.b.org/x/y``. Scheme, port, user, query
     and letter case of the host don't count. Without a host there are none.
     """
-    host = F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    labels = F.split(F.regexp_replace(host, r"\.$", ""), r"\.")
+    host = _host(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.size(labels), F.lit(1), F.lit(-1)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     path = F.filter(F.split(F.regexp_extract(url, r"^[^:]*://[^/?#]*([^?#]*)", 1), "/"), lambda p: p != "")
     paths = F.transform(F.sequence(F.lit(1), F.greatest(F.size(path), F.lit(1))), lambda k: F.concat_ws("/", host, F.array_join(F.slice(path, 1, k), "/")))
@@ -29,11 +37,14 @@ def url_keys(url: Column) -> Column:
 def validity(entries: DataFrame) -> DataFrame:
     """Intervals ``pattern, action, reason, valid_from, valid_to`` of dated list changes.
 
-    ``entries`` holds ``pattern, action, reason, changed_at``. A change is in force from its time until just before
+    ``entries`` holds ``pattern, action, reason, changed_at``. Letter case of a pattern's host doesn't count. A change is in force from its time until just before
     the pattern's next one. Of changes at one time, the greatest action, then reason, holds. Changes without a
     pattern or a time are none.
     """
-    dated = entries.where("pattern is not null and changed_at is not null").groupBy("pattern", "changed_at")
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(_host(host), F.substring(F.col("pattern"), F.length(host) + 1, F.length("pattern")))
+    known = entries.where("pattern is not null and changed_at is not null")
+    dated = known.select(pattern.alias("pattern"), "action", "reason", "changed_at").groupBy("pattern", "changed_at")
     single = dated.agg(F.max(F.struct("action", "reason")).alias("x")).select("pattern", "changed_at", "x.*")
     following = F.lead("changed_at").over(Window.partitionBy("pattern").orderBy("changed_at"))
     end = F.lit(_OPEN_END).cast(entries.schema["changed_at"].dataType)
@@ -43,7 +54,7 @@ def validity(entries: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge every capture (``url, fetched_at``) by the list as it stood at its fetch.
 
-    Returns the columns of ``captures`` and ``blocked, pattern, reason, valid_from``. The entry of the longest pattern that is
+    Returns the columns of ``captures`` and ``blocked, pattern, reason, valid_from``, which replace columns of those names. The entry of the longest pattern that is
     in force decides: ``block`` or ``allow``; ``remove`` only ends an entry. A capture that no entry covers, or without
     address or time, isn't blocked and has nulls in the last three. Rows that repeat are judged each.
     """
@@ -62,7 +73,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     decided = met.groupBy("__url", "__at").agg(F.max(F.struct("rank", "pattern", "action", "reason", "valid_from")).alias("__x"))
     joined = captures.join(decided, (captures["url"] == F.col("__url")) & (captures["fetched_at"] == F.col("__at")), "left")
     return joined.select(
-        *(captures[c] for c in captures.columns),
+        *(captures[c] for c in captures.columns if c not in _RESULTS),
         F.coalesce(F.col("__x.action") == "block", F.lit(False)).alias("blocked"),
         F.col("__x.pattern").alias("pattern"),
         F.col("__x.reason").alias("reason"),

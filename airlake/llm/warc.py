@@ -10,6 +10,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -108,14 +109,33 @@ def _fields(stream) -> dict[str, str]:
     return out
 
 
+class _Unzipped(io.RawIOBase):
+    """The bytes of a gzip file, of which all before a damaged place can be read."""
+
+    def __init__(self, stream: io.BytesIO):
+        self._file = gzip.GzipFile(fileobj=stream)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = self._file.read1(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+
 def _records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     stream = io.BytesIO(data)
     if data[:2] == b"\x1f\x8b":
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
-    while line := stream.readline():
-        if line.startswith(b"WARC/"):
-            fields = _fields(stream)
-            yield fields, stream.read(int(fields.get("content-length", 0)))
+        stream = io.BufferedReader(_Unzipped(stream), 1 << 20)
+    try:
+        while line := stream.readline():
+            if line.startswith(b"WARC/"):
+                fields = _fields(stream)
+                length = fields.get("content-length", "")
+                yield fields, stream.read(int(length) if length.isdecimal() else 0)
+    except (EOFError, zlib.error, gzip.BadGzipFile):
+        return  # the archive was cut off or is damaged from here on
 
 
 def _row(fields: dict[str, str], block: bytes, with_payload: bool) -> dict:
@@ -159,6 +179,9 @@ def read_captures(spark: SparkSession, folder: str, with_payload: bool = True) -
     payload`` of each response or revisit, and arrays with the blocks of its ``request`` and ``metadata`` records, null
     where the archive has none. Records belong together if one names the other as concurrent, or both name the same one. A revisit's size and digest are those its headers state. ``with_payload=False`` leaves
     the payload null, which spares moving it.
+
+    A record whose length isn't a number has an empty block. Of a compressed archive that is cut off or damaged, the records
+    before that place are read.
     """
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,6 +223,7 @@ def archived_pages(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     captures = read_captures(pages.sparkSession, folder, with_payload=False).withColumn("page_id", F.when(page != "", page).cast("long"))
     captures = stored(captures.select("record_id", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"))
     responses = captures.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to")).agg(F.max("page_id").alias("response"))
-    return captures.join(responses, "refers_to", "left").select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", F.col("response").alias("refers_to")
-    )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type"]
+    # Responses refer to nothing and need no partner.
+    revisits = captures.where("refers_to is not null").join(responses, "refers_to", "left").select(*columns, F.col("response").alias("refers_to"))
+    return captures.where("refers_to is null").select(*columns, F.lit(None).cast("long").alias("refers_to")).unionByName(revisits)

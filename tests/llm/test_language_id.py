@@ -1,9 +1,10 @@
 import os
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from airlake.llm.language_id import document_evidence, identify, keep_identified, page_evidence, train
+from airlake.llm.language_id import _floors, _trigrams, document_evidence, identify, keep_identified, page_evidence, train
 from tests.llm.rows import ODD_TEXTS, documents
 
 EVIDENCE = "id long, text string, declared string, suffix string, host string, confidence string"
@@ -39,6 +40,31 @@ def test_unknown_languages_and_gibberish_are_not_accepted(spark, data_dir):
     assert kept / total > 0.99
 
 
+def test_a_rare_label_leaves_other_languages_their_floors():
+    # Trigram counts made up for the test: two languages with much text, one with hardly any.
+    counts = np.array([[9000, 10, 1], [3000, 20, 1], [10, 9000, 1], [10, 4000, 2]])
+    with_rare, alone = _floors(counts, counts), _floors(counts[:, :2], counts[:, :2])
+    for mine, others in zip(with_rare, alone):
+        assert np.allclose(mine[:2], others)
+    assert with_rare[0][2] == -np.inf and with_rare[1][2] == 0
+
+
+def test_posterior_follows_the_formula(spark):
+    model = _model(spark)
+    rows = [(n, text, tag, "uk", "a.uk", "x") for n, (text, tag) in enumerate([("the dog", "en"), ("the cat", "en"), ("der hund", "de"), ("katze", None)])]
+    got = {r["id"]: r for r in identify(spark.createDataFrame(rows, EVIDENCE), model).collect()}
+    scores = [sum(model.weights[g].sum(axis=0, dtype=float) for g in _trigrams(r[1])) for r in rows]
+    votes = np.array([np.eye(2)[s.argmax()] for s in scores])
+    base = (votes.sum(axis=0) + 1) / 6
+    suffix = (votes.sum(axis=0) + 10 * base) / 14
+    host = (votes.sum(axis=0) + 10 * suffix) / 14
+    for n, row in enumerate(rows):
+        tagged = votes[[r[2] == row[2] for r in rows]].sum(axis=0)
+        sums = scores[n] / 3 + np.log(host) + np.log((tagged + 1) / (votes.sum(axis=0) + 3))
+        assert got[n]["language"] == model.languages[sums.argmax()]
+        assert np.isclose(got[n]["confidence"], 1 / np.exp(sums - sums.max()).sum())
+
+
 def test_pages_are_identified_by_their_visible_text_and_markup(spark, data_dir):
     found = identify(page_evidence(_table(spark, data_dir, "pages"), "page_id", "html"), train(_table(spark, data_dir, "documents")))
     marked = found.where(F.col("html").contains(F.concat(F.lit('<html lang="'), "language", F.lit('"')))).count()
@@ -57,7 +83,7 @@ def test_other_evidence_decides_where_the_text_does_not(spark):
     english, german = "the dog went over the road and the cat", "der hund und die katze gehen weit"
     rows = [(n, english, "en-GB", "uk", f"e{n % 3}.uk", "x") for n in range(60)] + [(n, german, "DE", "de", f"d{n % 3}.de", "x") for n in range(60)]
     rows += [(100, "xq", "en", "uk", "e1.uk", "x"), (101, "xq", "de", "de", "d1.de", "x"), (102, "xq", None, "de", "new.de", "x")]
-    got = {r["id"]: r["language"] for r in identify(spark.createDataFrame(rows, EVIDENCE).drop("confidence"), model).where("id >= 100").collect()}
+    got = {r["id"]: r["language"] for r in identify(spark.createDataFrame(rows, EVIDENCE), model).where("id >= 100").collect()}
     assert got == {100: "en", 101: "de", 102: "de"}
 
 

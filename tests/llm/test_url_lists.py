@@ -18,6 +18,7 @@ def test_patterns_of_an_address(spark):
         "https://User@A.b.org:80/x//y/?q#z": ["org", "b.org", "a.b.org", "a.b.org/x", "a.b.org/x/y"],
         "http://b.org": ["org", "b.org"],
         "http://b.org./": ["org", "b.org"],
+        "http://B.org./X": ["org", "b.org", "b.org/X"],
         "no address": [],
         "": [],
     }
@@ -45,7 +46,7 @@ def test_equals_reading_the_list_at_each_fetch(spark):
     captures = [(pick.choice(urls), _day(pick.randrange(420), pick.choice([0, 5])), "clash") for _ in range(600)]
     captures += [captures[0], captures[0], (None, _day(3), None), ("http://b.org/", None, None)]
     table = spark.createDataFrame(captures, CAPTURES)
-    got = filter_urls(table.withColumnRenamed("pattern", "note"), spark.createDataFrame(entries, ENTRIES)).collect()
+    got = filter_urls(table, spark.createDataFrame(entries, ENTRIES)).collect()
     patterns = dict(map(tuple, table.where("url is not null").select("url", url_keys(F.col("url"))).distinct().collect()))
     assert len(got) == len(captures)
     assert sum(r["blocked"] for r in got) > 50
@@ -53,6 +54,13 @@ def test_equals_reading_the_list_at_each_fetch(spark):
         assert (r["blocked"], r["pattern"], r["reason"], r["valid_from"]) == _judge(r["url"], r["fetched_at"], entries, patterns)
 
 
+def test_listed_hosts_match_in_any_letter_case(spark):
+    entries = spark.createDataFrame([("B.Org./X", "block", "r", _day(0)), ("b.org/y", "block", "r", _day(0))], ENTRIES)
+    urls = ["http://b.ORG/X/1", "http://b.org./X", "http://b.org/x", "http://b.org/Y", "http://b.org./y"]
+    got = filter_urls(spark.createDataFrame([(u, _day(1), "x") for u in urls], CAPTURES), entries)
+    assert {r["url"]: r["blocked"] for r in got.collect()} == dict(zip(urls, [True, True, False, False, True]))
+
+
 def test_empty_tables(spark):
     captures = spark.createDataFrame([("http://b.org", _day(1), "x")], CAPTURES).drop("pattern")
     entries = spark.createDataFrame([("b.org", "block", "r", _day(0))], ENTRIES)

@@ -93,3 +93,17 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
     rows = archived_pages(pages, tempfile.mkdtemp() + "/archive").collect()
     assert sorted((str(r["page_id"]), r["record_type"]) for r in rows) == [("1", "response")] * 2 + [("None", "response")] * 2
     assert archived_pages(pages.limit(0), tempfile.mkdtemp() + "/archive").collect() == []
+
+
+def test_damaged_archives_are_read_up_to_the_damage(spark):
+    # Made-up records; the second one's length is no number.
+    record = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <{}>\r\nContent-Length: {}\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody{}\r\n\r\n"
+    folder = tempfile.mkdtemp(prefix="airlake-test-")
+    with open(os.path.join(folder, "a.warc"), "wb") as handle:
+        handle.write("".join(record.format(n, size, n) for n, size in ((1, 24), (2, "many"), (3, 24))).encode())
+    whole = gzip.compress("".join(record.format(n, 24, n) for n in range(4, 3000)).encode())
+    with open(os.path.join(folder, "b.warc.gz"), "wb") as handle:
+        handle.write(whole[: len(whole) // 2])
+    rows = {r["record_id"]: r["payload"] for r in read_captures(spark, folder).collect()}
+    assert (rows["<1>"], rows["<2>"], rows["<3>"], rows["<4>"]) == (b"body1", b"", b"body3", b"body4")
+    assert 100 < len(rows) < 2999
