@@ -71,11 +71,12 @@ def _contents(terms: pa.ListArray, times: pa.ListArray, weights: np.ndarray) ->
     """A direction for each text: the weighted sum of its terms' random ones, so texts that share telling terms lie close."""
     directions = _directions(len(weights))
     out = np.zeros((len(terms), _DIMENSIONS), np.float32)
-    for begin in range(0, len(terms), 100):
-        some, counts = terms.slice(begin, 100), times.slice(begin, 100).flatten().to_numpy()
-        at, values = some.offsets.to_numpy()[:-1] - some.offsets[0].as_py(), some.flatten().to_numpy()
+    for begin in range(0, len(terms), 10_000):
+        some, counts = terms.slice(begin, 10_000), times.slice(begin, 10_000).flatten().to_numpy()
+        at, values = some.offsets.to_numpy() - some.offsets[0].as_py(), some.flatten().to_numpy()
         score = (weights[values] ** 2 * counts / (counts + _K1)).astype(np.float32)
-        out[begin : begin + 100] = np.add.reduceat(directions[values] * score[:, None], at)
+        for k, (low, high) in enumerate(zip(at.tolist(), at[1:].tolist()), begin):
+            np.matmul(score[low:high], directions.take(values[low:high], axis=0), out=out[k])
     out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
     # A little noise parts large groups of equal texts, too.
     return out + 1e-4 * np.random.default_rng(1).standard_normal(out.shape, np.float32)
