@@ -162,6 +162,14 @@ def write_clustered(
         kept.unpersist()
 
 
+def _read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    # A stream writes the names of the files it took with its first batch.
+    if not path_exists(spark, f"{path}/{ENTRY}=file"):
+        return spark.read.schema(schema).parquet(path)
+    entries = spark.read.schema(T.StructType([*schema.fields, T.StructField(ENTRY, T.StringType())])).parquet(path)
+    return entries.where(F.col(ENTRY) == "observation").select(*OBSERVATION_COLUMNS)
+
+
 def read_observations(spark: SparkSession, paths: list[str], precise_position: bool = False) -> DataFrame:
     """The observation table: the union of its parts that exist.
 
@@ -173,9 +181,7 @@ def read_observations(spark: SparkSession, paths: list[str], precise_position: b
     present = [p for p in paths if path_exists(spark, p)]
     if not present:
         return spark.createDataFrame([], schema)
-    entries = T.StructType([*schema.fields, T.StructField(ENTRY, T.StringType())])
-    rows = F.col(ENTRY).isNull() | (F.col(ENTRY) == "observation")
-    frames = [spark.read.schema(entries).parquet(p).where(rows).select(*OBSERVATION_COLUMNS) for p in present]
+    frames = [_read_part(spark, p, schema) for p in present]
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
