@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.operators.quality import untrimmed
-from airlake.plans import alerts, costs, registry, weather
+from airlake.plans import alerts, costs, ownership, registry, weather
 from airlake.plans.landing import arrival_lag
 from airlake.plans.landing import path_date_mismatch as _path_date_mismatch
 from airlake.session import lake_dir
@@ -99,6 +99,10 @@ def load_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_one(spark, tables_dir, "master")
 
 
+def owner_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ownership.owner_groups(load_master(spark, tables_dir))
+
+
 def load_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_one(spark, tables_dir, "models")
 

@@ -9,13 +9,13 @@ anyway because its checkpoint remembers the files already taken.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits_broadcast
-from airlake.plans import flights, landing, registry
+from airlake.plans import blocking, flights, landing, registry
 from airlake.plans.stages import external_table, publish_external_view, publish_raw_view
 from airlake.session import path_exists
 from airlake.sources.stage import FLAT_LAYOUT, SNAPSHOT_LAYOUT, FeedLayout, Stage, list_files
@@ -29,6 +29,8 @@ class FlightLake:
     root: str
     layouts: tuple[FeedLayout, ...] = (FLAT_LAYOUT, SNAPSHOT_LAYOUT)
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    # Table of transponder codes that landing leaves out.
+    block_list: str | None = None
     _done: set = field(default_factory=set)
     _fits: dict = field(default_factory=dict)
 
@@ -48,12 +50,14 @@ class FlightLake:
         key = ("land", feed)
         if key in self._done and not again:
             return
+        codes = blocking.blocked_codes(self.spark, self.block_list) if self.block_list else None
         landing.land_files(
             self.spark,
             self.stage(feed),
             self.raw_path(feed),
             self.path("checkpoints", "land", feed),
             record_date,
+            change=None if codes is None else partial(blocking.without_blocked, codes=codes),
         )
         self._done.add(key)
 
@@ -221,11 +225,11 @@ def rebuild_lake(
 
     Both feeds are landed, the registry is loaded and all observations are conformed in a new version of the lake. Readers who
     open it with :func:`current_lake` see the old one until the new one is complete, and keep it if the run stops midway. The
-    enriched observations are then published as the view ``view``.
+    enriched observations are then published as the view ``view``. Aircraft that :func:`block_owner` blocked stay out.
     """
     versions = Versions(spark, root)
     folder = versions.new_folder()
-    lake = FlightLake(spark, stage_root, folder)
+    lake = FlightLake(spark, stage_root, folder, block_list=_block_list(root))
     lake.load_registry(registry_lines)
     lake.build_observations()
     versions.publish(folder)
@@ -239,4 +243,20 @@ def current_lake(spark: SparkSession, stage_root: str, root: str) -> FlightLake
     if folder is None:
         return None
     steps = {("land", FLAT_LAYOUT.name), ("land", SNAPSHOT_LAYOUT.name), ("observations", False), "registry"}
-    return FlightLake(spark, stage_root, folder, _done=steps)
+    return FlightLake(spark, stage_root, folder, block_list=_block_list(root), _done=steps)
+
+
+def block_owner(spark: SparkSession, stage_root: str, registry_lines: dict[str, DataFrame], root: str, owner: str) -> FlightLake:
+    """Leave the aircraft registered to ``owner`` out of the lake at ``root``, now and in all later loads.
+
+    The owner's codes join the block list first; then the lake is rebuilt from its files, and the list applies. If the
+    rebuild stops midway, the next one honours the request. The feed files themselves and older versions of the lake keep the
+    records until their folders are removed, and landing that already runs elsewhere must be restarted.
+    """
+    master, _ = registry.load_registry_file(registry_lines["master"], "master")
+    blocking.block_codes_of(master, owner, _block_list(root))
+    return rebuild_lake(spark, stage_root, registry_lines, root)
+
+
+def _block_list(root: str) -> str:
+    return f"{root.rstrip('/')}/blocked_codes"

@@ -16,6 +16,8 @@ their modification time. The table is partitioned by ``record_dt``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,17 +82,20 @@ def start_landing(
     record_date: str = "path",
     every: str | None = None,
     max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
+    change: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start the landing query; ``every=None`` loads what is there and stops.
 
+    ``change`` may alter the landing rows before they are written.
+
     A backlog is taken in micro-batches of at most ``max_files_per_trigger``
     files, each committed on its own, so a large backfill makes durable
     progress and a failure repeats one batch, not the whole load.
     """
     files = read_whole_files(spark, stage, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    lines = dated_lines(files, stage, record_date)
+    rows = landed_rows(dated_lines(files, stage, record_date), stage, record_date)
     writer = (
-        landed_rows(lines, stage, record_date)
+        (rows if change is None else change(rows))
         .writeStream.format("parquet")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
@@ -102,10 +107,15 @@ def start_landing(
 
 
 def land_files(
-    spark: SparkSession, stage: Stage, table_path: str, checkpoint_path: str, record_date: str = "path"
+    spark: SparkSession,
+    stage: Stage,
+    table_path: str,
+    checkpoint_path: str,
+    record_date: str = "path",
+    change: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
     """Bulk load: land every file not yet landed, then return."""
-    query = start_landing(spark, stage, table_path, checkpoint_path, record_date)
+    query = start_landing(spark, stage, table_path, checkpoint_path, record_date, change=change)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
