@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airlake.llm.common import DOC_KEY, one_array, same_key, stored, whole_groups, with_doc_key
-from airlake.llm.components import connected_components
+from airlake.operators.components import connected_components
 
 SEED = 42
 _FAN = 8
@@ -185,7 +185,7 @@ def close_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
 def _linked(prints: DataFrame, max_bits: int) -> DataFrame:
     """``bits, component`` of every different fingerprint that is linked to another one."""
     links = close_links(prints.select("bits").distinct(), max_bits)
-    return connected_components(links).select(F.col("node").alias("bits"), "component")
+    return connected_components(links, stored).select(F.col("node").alias("bits"), "component")
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
