@@ -161,6 +161,9 @@ def _near(keyed: DataFrame, lines: DataFrame) -> DataFrame:
     first = found.groupBy("line").agg(F.min(F.struct(_place().alias("place"), "words")).alias("x")).select("line", "x.*")
     first = stored(first)
     variants = first.select("place", "words").mapInArrow(_variants, "place decimal(38,0), variant long, proof int, kind int")
+    # Shuffled once: the search for the earliest and the join both read it. The filter drops nothing; without it
+    # Spark would add one for the join alone, and shuffle twice.
+    variants = variants.where("place is not null and variant is not null and proof is not null").repartition("variant", "proof")
     # A whole line and lines with one word more meet under the variant. The proof, another hash of the same
     # words, confirms that all words but one are equal, so the lines are at most one word apart.
     earliest = variants.groupBy("variant", "proof").agg(
