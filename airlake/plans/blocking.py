@@ -35,29 +35,48 @@ def blocked_codes(spark: SparkSession, block_list: str) -> DataFrame | None:
     return spark.read.schema("code string").parquet(block_list).distinct() if path_exists(spark, block_list) else None
 
 
+# Lists that share the blocked codes between them, so that a code is looked for in a short one.
+_CODE_LISTS = 1 << 16
+
+
+def _list_of(code: Column) -> Column:
+    return F.pmod(F.xxhash64(code), F.lit(_CODE_LISTS)).cast("int")
+
+
+def code_lists(codes: DataFrame) -> Column:
+    """The codes as one value, an array of lists, for :func:`is_blocked`.
+
+    Transponder codes have 24 bits, so the value is bounded however long the feeds are.
+    """
+    lists = codes.groupBy(_list_of(F.col("code")).alias("place")).agg(F.collect_set("code").alias("codes"))
+    places = codes.sparkSession.range(_CODE_LISTS).select(F.col("id").cast("int").alias("place"))
+    # An empty place has no list.
+    every = places.join(lists, "place", "left").agg(F.sort_array(F.collect_list(F.struct("place", "codes"))).alias("lists"))
+    return every.select(F.col("lists.codes")).scalar()
+
+
+def is_blocked(code: Column, lists: Column) -> Column:
+    """Whether a bare code is among the blocked ones; false for NULL. Takes as long for many blocked codes as for few."""
+    return F.coalesce(F.array_contains(F.get(lists, _list_of(code)), code), F.lit(False))
+
+
 def without_blocked(landed: DataFrame, codes: DataFrame) -> DataFrame:
     """Landing rows without blocked aircraft, plus ``removed``, the elements taken out of each document.
 
     A flat record with a blocked ``hexid`` goes as a whole. Of a snapshot document only the blocked elements of
     ``aircraft`` go, and the rest stays as it was. Works on batch and streaming frames.
     """
-    v = F.col("v")
-    kept = landed.join(codes, bare_code(json_string(v, "hexid")) == codes["code"], "left_anti")
+    v, lists = F.col("v"), code_lists(codes)
+    kept = landed.where(~is_blocked(bare_code(json_string(v, "hexid")), lists))
     aircraft = F.try_variant_get(v, "$.aircraft", "array<variant>")
-
-    def code_of(element: Column) -> Column:
-        return bare_code(json_string(element, "hex"))
-
-    # The codes of blocked owners: transponder codes have 24 bits, so the list is bounded however long the feeds are.
-    every_code = codes.agg(F.collect_set("code")).scalar()
-    marked = kept.withColumn("_hits", F.array_intersect(F.transform(aircraft, code_of), every_code))
-    blocked = F.size("_hits") > 0
-    rest = F.filter(aircraft, lambda e: ~F.coalesce(F.array_contains(F.col("_hits"), code_of(e)), F.lit(False)))
+    others = F.filter(aircraft, lambda e: ~is_blocked(bare_code(json_string(e, "hex")), F.col("_lists")))
+    marked = kept.withColumn("_lists", lists).withColumn("_rest", others)
+    removed = F.coalesce(F.size(aircraft) - F.size("_rest"), F.lit(0)).cast("bigint")
     members = F.try_variant_get(v, "$", "map<string,variant>")
-    edited = F.to_variant_object(F.transform_values(members, lambda key, x: F.when(key == "aircraft", F.to_variant_object(rest)).otherwise(x)))
-    removed = F.when(blocked, F.size(aircraft) - F.size(rest)).otherwise(0).cast("bigint")
+    rest = F.to_variant_object("_rest")
+    edited = F.to_variant_object(F.transform_values(members, lambda key, x: F.when(key == "aircraft", rest).otherwise(x)))
     return marked.select(
-        *(F.when(blocked, edited).otherwise(v).alias("v") if c == "v" else F.col(c) for c in landed.columns), removed.alias("removed")
+        *(F.when(removed > 0, edited).otherwise(v).alias("v") if c == "v" else F.col(c) for c in landed.columns), removed.alias("removed")
     )
 
 

@@ -5,7 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from airlake.plans.blocking import WHITE_SPACE, bare_code, rows_after_blocking
+from airlake.plans.blocking import WHITE_SPACE, bare_code, code_lists, is_blocked, rows_after_blocking
 from airlake.plans.lake import block_owner, current_lake, rebuild_lake
 from airlake.plans.structure import document_structure
 from tests.helpers import write_file
@@ -51,6 +51,17 @@ def test_bare_codes_lose_all_white_space(spark):
     assert row.c == "~A B1é"
 
 
+def test_a_code_is_looked_for_in_a_short_list_however_many_are_blocked(spark):
+    codes = spark.range(0, 60_000, 2).select(F.hex("id").alias("code"))
+    lists = code_lists(codes)
+    longest = spark.range(1).select(lists.alias("l")).select(F.array_max(F.transform("l", F.size)).alias("n")).first().n
+    assert longest < 12
+    tried = spark.range(60_000).select("id", is_blocked(F.hex("id"), lists).alias("blocked"))
+    assert tried.where(F.col("blocked") != (F.col("id") % 2 == 0)).count() == 0
+    assert spark.range(1).select(is_blocked(F.lit(None).cast("string"), lists).alias("b")).first().b is False
+    assert spark.range(1).select(is_blocked(F.lit("A"), code_lists(codes.limit(0))).alias("b")).first().b is False
+
+
 def _registry(spark, owned):
     master = [(1, "header")] + [(n + 2, f"{n},,,,,,{owner}," + "," * 26 + code) for n, (owner, code) in enumerate(owned)]
     return {k: spark.createDataFrame(rows, "line_no long, line string") for k, rows in (("master", master), ("models", master[:1]), ("engines", master[:1]))}
