@@ -80,3 +80,9 @@ def test_decimals_round_and_flag_misfits(spark):
     assert str(row.p) == "1.234568"
     assert not row.r_present and not row.m_present
     assert abs(row.d - 1.2345675) < 1e-12
+
+
+def test_a_number_is_read_from_its_document_once():
+    v = F.col("v")
+    for column in (json_integer(v, "a"), json_double(v, "a"), json_decimal(v, "a", 5, 1)):
+        assert str(column).count("variant_get") == 1
