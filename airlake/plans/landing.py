@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from airlake.functions.variant import json_epoch_timestamp, parse_json_strict
-from airlake.session import path_exists
+from airlake.session import path_exists, settings
 from airlake.sources.stage import Stage, number_lines, read_whole_files
 
 LANDED_SCHEMA = T.StructType(
@@ -91,9 +91,13 @@ def start_landing(
     A backlog is taken in micro-batches of at most ``max_files_per_trigger``
     files, each committed on its own, so a large backfill makes durable
     progress and a failure repeats one batch, not the whole load.
+
+    Files are brought together by date before they are parsed. A batch then adds few
+    files to each day's folder, not one for every feed file, and a busy day is still shared among tasks.
     """
     files = read_whole_files(spark, stage, streaming=True, max_files_per_trigger=max_files_per_trigger)
-    rows = landed_rows(dated_lines(files, stage, record_date), stage, record_date)
+    by_date = files.withColumn("record_dt", _record_date(stage, record_date)).hint("rebalance", "record_dt")
+    rows = landed_rows(number_lines(by_date), stage, record_date)
     writer = (
         (rows if change is None else change(rows))
         .writeStream.format("parquet")
@@ -103,7 +107,9 @@ def start_landing(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    return writer.start()
+    # Documents are read whole, so taking them apart into columns, anew for each file, would only cost time.
+    with settings(spark, {"spark.sql.variant.writeShredding.enabled": "false"}):
+        return writer.start()
 
 
 def land_files(

@@ -173,3 +173,11 @@ def test_pipe_can_start_before_the_first_file(spark, workdir):
     finally:
         query.stop()
     assert landing.raw_rows(spark, table).count() == 1
+
+
+def test_many_files_of_one_day_land_in_one_file(spark, workdir):
+    for n in range(100):
+        write_file(f"{workdir}/stage", f"flat-0001/year=2021/month=12/day=07/{n}.json", f'{{"hexid":"{n}"}}\n')
+    landing.land_files(spark, Stage(f"{workdir}/stage", FLAT_LAYOUT), f"{workdir}/raw", f"{workdir}/checkpoint")
+    assert landing.raw_rows(spark, f"{workdir}/raw").count() == 100
+    assert len([f for f in os.listdir(f"{workdir}/raw/record_dt=2021-12-07") if f.endswith(".parquet")]) == 1
