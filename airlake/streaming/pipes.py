@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airlake.functions.dates import date_from_groups
 from airlake.plans.flights import ENTRY, conform_flat, conform_snapshot, observation_schema
 from airlake.plans.landing import LANDED_SCHEMA
-from airlake.session import path_exists
+from airlake.session import list_in_few_tasks, path_exists
 
 
 def start_incremental_conform(
@@ -36,6 +36,7 @@ def start_incremental_conform(
     ``every=None`` runs once over what is pending and stops. ``feed`` names
     the raw table's feed: ``flat`` or ``snapshot``.
     """
+    list_in_few_tasks(spark)
     conform = {"flat": conform_flat, "snapshot": conform_snapshot}[feed]
     landed = spark.readStream.schema(LANDED_SCHEMA).parquet(raw_table)
     conformed = conform(landed.where(F.col("rejected_line").isNull()), precise_position)

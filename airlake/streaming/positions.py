@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from airlake.operators.joins import normalized_code
 from airlake.plans.flights import conform_flat, conform_snapshot, owners_by_code
 from airlake.plans.landing import LANDED_SCHEMA
-from airlake.session import ensure_folder
+from airlake.session import ensure_folder, list_in_few_tasks
 from airlake.sources.versions import Versions
 
 POSITION_COLUMNS = ["record_ts", "aircraft_lat", "aircraft_lon", "aircraft_alt_baro", "aircraft_flight", "filename"]
@@ -62,6 +62,7 @@ def start_position_table(
     ``raw_tables`` names the landed tables of the feeds ``flat`` and ``snapshot``. ``master`` is called for each update, so a
     registry that is loaded while the stream runs counts from then on. A table belongs to one checkpoint.
     """
+    list_in_few_tasks(spark)
     raw = {}
     for feed, path in raw_tables.items():
         ensure_folder(spark, path)

@@ -110,3 +110,16 @@ def test_pipe_status_counts_files_without_records(spark, workdir):
     orders.refresh_orders(spark, stage, table, checkpoint)
     after = orders.pipe_status(spark, stage, table).first()
     assert (after.files_pending, after.rows_loaded, after.last_file) == (0, before[0].rows_loaded, "orders/2023/01/01/broken.json")
+
+
+def test_a_pipe_looks_up_its_files_in_few_tasks(spark, workdir):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.unset(setting)
+    stage = Stage(f"{workdir}/stage", orders.ORDER_LAYOUT)
+    orders.refresh_orders(spark, stage, f"{workdir}/details", f"{workdir}/checkpoint")
+    assert int(spark.conf.get(setting)) == 4 * spark.sparkContext.defaultParallelism
+    # A choice of the user's own stays.
+    spark.conf.set(setting, "7")
+    orders.refresh_orders(spark, stage, f"{workdir}/details", f"{workdir}/checkpoint")
+    assert spark.conf.get(setting) == "7"
+    spark.conf.unset(setting)
