@@ -87,6 +87,24 @@ def one_array(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
 
 
+def bytes_column(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """Numbers as an Arrow column of their bytes, in runs that begin and end at ``cuts``."""
+    ends = pa.py_buffer((cuts * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, ends, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def numbers(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of a column from :func:`bytes_column`, and where each row's begin and the last end."""
+    column = one_array(column).cast(pa.large_binary())
+    if not len(column):
+        return np.empty(0, kind), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    size = np.dtype(kind).itemsize
+    values = np.frombuffer(data, kind, (at[-1] - at[0]) // size, at[0]) if at[-1] > at[0] else np.empty(0, kind)
+    return values, (at - at[0]) // size
+
+
 def utf8_buffer(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its values; nulls are empty."""
     column = pc.fill_null(one_array(column).cast(pa.large_string()), "")

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.llm.common import one_array, small_batches, stored
-from airlake.llm.tokens import encoded_slices, ids_column, piece_crc32
+from airlake.llm.common import bytes_column, numbers, one_array, small_batches, stored
+from airlake.llm.tokens import encoded_slices, id_type, ids_column, piece_crc32
 
 _K1, _B = 1.2, 0.75
 
@@ -28,8 +28,11 @@ _DIMENSIONS = 128
 _SAMPLE, _MOST_SAMPLED = 100, 100_000
 
 
-def _parts(window: int, tokenizer_file: str, end_id: int):
-    """Each document's whole windows and its rest, with the ids; the rest has the whole document's terms and their counts."""
+def _parts(window: int, tokenizer_file: str, end_id: int, kind: type):
+    """Each document's whole windows and its rest, with the ids; the rest has the whole document's terms and their counts.
+
+    Ids and terms are the bytes of numbers of type ``kind``, counts those of 32-bit ones: Spark moves them as they are.
+    """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids, cuts in encoded_slices(batches, tokenizer_file, end_id):
@@ -43,22 +46,26 @@ def _parts(window: int, tokenizer_file: str, end_id: int):
             last = np.append(owner[1:] != owner[:-1], True)[: len(owner)]
             ends = np.append(0, np.cumsum(np.where(last, np.bincount(terms >> 32, minlength=len(lengths))[owner], 0)))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), piece_crc32(ids, places), ids_column(ids, places), ids_column((terms & 0xFFFFFFFF).astype(np.int32), ends), ids_column(times.astype(np.int32), ends)],
-                ["doc_id", "start", "doc_tokens", "ids_crc32", "ids", "terms", "times"],
+                [rows.column("doc_id").take(pa.array(owner)), pa.array(starts), pa.array(lengths[owner]), piece_crc32(ids, places), pa.array(np.diff(places)), bytes_column(ids.astype(kind), places), bytes_column((terms & 0xFFFFFFFF).astype(kind), ends), bytes_column(times.astype(np.uint32), ends)],
+                ["doc_id", "start", "doc_tokens", "ids_crc32", "tokens", "ids", "terms", "times"],
             )
 
     return cut
 
 
-def _document_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _document_counts(kind: type):
     """How many texts hold each token, summed up for all texts that one task reads."""
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        more = np.bincount(batch.column("terms").flatten().to_numpy(), minlength=len(counts))
-        more[: len(counts)] += counts
-        counts = more
-    held = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["token", "texts"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            more = np.bincount(numbers(batch.column("terms"), kind)[0], minlength=len(counts))
+            more[: len(counts)] += counts
+            counts = more
+        held = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["token", "texts"])
+
+    return count
 
 
 @cache
@@ -67,13 +74,12 @@ def _directions(tokens: int) -> np.ndarray:
     return np.random.default_rng(0).standard_normal((tokens, _DIMENSIONS), np.float32)
 
 
-def _contents(terms: pa.ListArray, times: pa.ListArray, weights: np.ndarray) -> np.ndarray:
+def _contents(terms: pa.Array, times: pa.Array, weights: np.ndarray, kind: type) -> np.ndarray:
     """A direction for each text: the weighted sum of its terms' random ones, so texts that share telling terms lie close."""
     directions = _directions(len(weights))
     out = np.zeros((len(terms), _DIMENSIONS), np.float32)
     for begin in range(0, len(terms), 10_000):
-        some, counts = terms.slice(begin, 10_000), times.slice(begin, 10_000).flatten().to_numpy()
-        at, values = some.offsets.to_numpy() - some.offsets[0].as_py(), some.flatten().to_numpy()
+        (values, at), (counts, _) = numbers(terms.slice(begin, 10_000), kind), numbers(times.slice(begin, 10_000), np.uint32)
         score = (weights[values] ** 2 * counts / (counts + _K1)).astype(np.float32)
         for k, (low, high) in enumerate(zip(at.tolist(), at[1:].tolist()), begin):
             np.matmul(score[low:high], directions.take(values[low:high], axis=0), out=out[k])
@@ -201,7 +207,7 @@ def _powers_of_two(pieces: list[tuple[int, int, int]], used: int) -> list[list[t
     return out
 
 
-def _grown(rests: DataFrame, weights: np.ndarray, total: int, texts: int, shard_tokens: int) -> Shards:
+def _grown(rests: DataFrame, weights: np.ndarray, total: int, texts: int, shard_tokens: int, kind: type) -> Shards:
     """The tree of shards for ``texts`` rows with ``total`` ids, from a sample of bounded size."""
     if total <= shard_tokens:
         return Shards(np.zeros((1, _DIMENSIONS), np.float32), np.zeros(1), 0)
@@ -209,12 +215,12 @@ def _grown(rests: DataFrame, weights: np.ndarray, total: int, texts: int, shard_
 
     def contents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = _contents(batch.column("terms"), batch.column("times"), weights)
+            values = _contents(batch.column("terms"), batch.column("times"), weights, kind)
             yield pa.RecordBatch.from_arrays([batch.column("tokens"), pa.array([v.tobytes() for v in values], pa.binary())], ["tokens", "content"])
 
     # The stored rows keep their order, so the sample is the same whenever a task runs again.
     chosen = rests.where(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(1_000_000)) < int(1e6 * share) + 1)
-    found = chosen.select(F.size("ids").alias("tokens"), "terms", "times").mapInArrow(contents, "tokens int, content binary").toArrow()
+    found = chosen.select("tokens", "terms", "times").mapInArrow(contents, "tokens long, content binary").toArrow()
     tokens = one_array(found.column("tokens")).to_numpy()
     values = np.frombuffer(b"".join(found.column("content").to_pylist()), np.float32).reshape(-1, _DIMENSIONS)
     return Shards(values, tokens, shard_tokens * tokens.sum() / total)
@@ -235,29 +241,27 @@ def pack(
     asked for.
     """
     doc = docs.schema["doc_id"].dataType.simpleString()
-    cut = _parts(window, tokenizer_file, end_id)
-    parts = stored(docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {doc}, start long, doc_tokens long, ids_crc32 long, ids array<int>, terms array<int>, times array<int>"))
-    whole, rests = parts.where(F.size("ids") == window), parts.where(F.size("ids") < window)
-    total, texts, read = rests.agg(F.sum(F.size("ids")), F.count(F.lit(1)), F.sum("doc_tokens")).first()
+    kind = id_type(tokenizer_file, end_id)
+    cut = _parts(window, tokenizer_file, end_id, kind)
+    parts = stored(docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {doc}, start long, doc_tokens long, ids_crc32 long, tokens long, ids binary, terms binary, times binary"))
+    whole, rests = parts.where(F.col("tokens") == window), parts.where(F.col("tokens") < window)
+    total, texts, read = rests.agg(F.sum("tokens"), F.count(F.lit(1)), F.sum("doc_tokens")).first()
     # At most one row per token of the vocabulary.
-    held = rests.select("terms").mapInArrow(_document_counts, "token int, texts long").groupBy("token").agg(F.sum("texts").alias("texts"))
+    held = rests.select("terms").mapInArrow(_document_counts(kind), "token int, texts long").groupBy("token").agg(F.sum("texts").alias("texts"))
     with small_batches(docs.sparkSession):
         counts = held.toPandas()
     weights = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1)
     weights[counts["token"]] = np.log1p((texts - counts["texts"] + 0.5) / (counts["texts"] + 0.5))
     mean = (read or 0) / max(texts, 1)
-    shards = _grown(rests, weights, total or 0, texts, shard_tokens)
+    shards = _grown(rests, weights, total or 0, texts, shard_tokens, kind)
 
     def shard_of(terms: pa.Array, times: pa.Array) -> pa.Array:
-        return pa.array(shards.of(_contents(terms, times, weights)))
+        return pa.array(shards.of(_contents(terms, times, weights, kind)))
 
     def fill(shard: pa.Table) -> pa.Table:
-        ids = one_array(shard.column("ids"))
-        values, offsets = ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        offsets = offsets - offsets[0]
-        terms, times = one_array(shard.column("terms")), one_array(shard.column("times")).flatten().to_numpy()
-        at = terms.offsets.to_numpy().astype(np.int64)
-        index = Index(terms.flatten().to_numpy(), times, at - at[0], one_array(shard.column("doc_tokens")).to_numpy(), weights, mean, query_terms)
+        values, offsets = numbers(shard.column("ids"), kind)
+        (terms, at), (times, _) = numbers(shard.column("terms"), kind), numbers(shard.column("times"), np.uint32)
+        index = Index(terms.astype(np.int64), times, at, one_array(shard.column("doc_tokens")).to_numpy(), weights, mean, query_terms)
         sequences = fill_windows(index, np.diff(offsets), window)
         pieces = np.array([p for s in sequences for p in s], np.int64)
         counts = np.array([len(s) for s in sequences])
@@ -277,17 +281,21 @@ def pack(
                 "sequence_id": 2 * ((int(shard.column("shard")[0].as_py()) << 32) + number) + 1,
                 "offset": ends - pieces[:, 2] - first,
                 "ids_crc32": piece_crc32(packed, cuts),
-                "ids": ids_column(packed, cuts),
+                "ids": bytes_column(packed, cuts),
             }
         )
 
+    def listed(ids: pa.Array) -> pa.Array:
+        values, cuts = numbers(ids, kind)
+        return ids_column(values.astype(np.uint32), cuts)
+
     dealt = rests.withColumn("shard", F.arrow_udf(shard_of, "long")("terms", "times") if shards.count > 1 else F.lit(0).cast("long"))
-    schema = f"doc_id {doc}, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, ids array<int>"
+    schema = f"doc_id {doc}, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, ids binary"
     mixed = dealt.groupBy("shard").applyInArrow(fill, schema)
     # Even numbers are whole windows of one document, odd ones the shards' sequences.
     number = (2 * F.monotonically_increasing_id()).alias("sequence_id")
     alone = whole.select("doc_id", "start", F.lit(window).cast("long").alias("length"), "doc_tokens", number, F.lit(0).cast("long").alias("offset"), "ids_crc32", "ids")
-    return alone.unionByName(mixed)
+    return alone.unionByName(mixed).withColumn("ids", F.arrow_udf(listed, "array<int>")("ids"))
 
 
 def packing_plan(docs: DataFrame, tokenizer_file: str, end_id: int = 0, window: int = 1024) -> DataFrame:

@@ -162,6 +162,11 @@ def encoder(path: str) -> Encoder:
     return _ENCODERS[path]
 
 
+def id_type(path: str, end_id: int) -> type:
+    """The smallest unsigned number type, of 16 or 32 bits, that holds every id of the tokenizer file and ``end_id``."""
+    return np.uint16 if max(len(encoder(path).leads) - 1, end_id) < 1 << 16 else np.uint32
+
+
 def encoded_slices(batches: Iterable[pa.RecordBatch], path: str, end_id: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of rows with the ids of their ``text``, each ended by ``end_id``, and where each row's ids begin and the last end."""
     for rows, raw, at in text_slices(batches, 1 << 20):
