@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airlake.llm.common import DOC_KEY, same_key, stored, with_doc_key
+from airlake.llm.common import DOC_KEY, same_key, small_batches, stored, with_doc_key
 
 _BITS = 16
 _CHUNK = 1 << 20
@@ -120,7 +120,9 @@ def train(labelled: DataFrame, languages: list[str] | None = None, per_language:
 
     # One text in five is held out to set the least likelihoods; the final weights are fitted on all.
     parted = chosen.select("text", "lang", (F.pmod(F.xxhash64("text", F.lit(1)), F.lit(5)) == 0).cast("int").alias("part"))
-    found = parted.mapInArrow(count, "part long, language long, gram long, n long").groupBy("part", "language", "gram").agg(F.sum("n").alias("n")).toPandas()
+    counted = parted.mapInArrow(count, "part long, language long, gram long, n long").groupBy("part", "language", "gram").agg(F.sum("n").alias("n"))
+    with small_batches(labelled.sparkSession):
+        found = counted.toPandas()
     totals = np.zeros((2, 1 << _BITS, len(names)))
     totals[found["part"], found["gram"], found["language"]] = found["n"]
     return TextModel(names, _weights(totals.sum(axis=0)).astype(np.float32), *_floors(*totals))

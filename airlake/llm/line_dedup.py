@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -191,14 +190,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return drops.groupBy(*DOC_KEY).agg(F.collect_set("line_no").alias("dropped"))
 
 
-def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
-    def cut(text: str, numbers) -> str:
-        if numbers is None:
-            return text
-        gone = set(numbers)
-        return "\n".join([line for k, line in enumerate(text.split("\n")) if k not in gone])
+def _without(text: Column, dropped: Column) -> Column:
+    """``text`` without the lines of the numbers in ``dropped``; as it is where those are null.
 
-    return pd.Series([cut(t, d) for t, d in zip(texts, dropped)], dtype=object)
+    Whole texts stay out of Python, where a batch of them takes several times its size.
+    """
+
+    def kept(x: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(x["lines"]) - 1), x["dropped"])
+        return F.array_join(F.transform(numbers, lambda k: F.get(x["lines"], k)), "\n")
+
+    # Held in an array of one, the text is split once and not for every line.
+    held = F.array(F.struct(F.split(text, "\n").alias("lines"), dropped.alias("dropped")))
+    return F.when(dropped.isNull(), text).otherwise(F.get(F.transform(held, kept), F.lit(0)))
 
 
 def dedup_lines(docs: DataFrame, dropped: str | None = None) -> DataFrame:
@@ -217,6 +221,6 @@ def dedup_lines(docs: DataFrame, dropped: str | None = None) -> DataFrame:
     for name in DOC_KEY:
         match = match & F.col(name).eqNullSafe(F.col(f"{name}_d"))
     # The lists are small beside the texts, which this join then needn't sort.
-    joined = keyed.join(drops.hint("shuffle_hash"), match, "left").withColumn("text", F.pandas_udf(_without, "string")("text", "__dropped"))
+    joined = keyed.join(drops.hint("shuffle_hash"), match, "left").withColumn("text", _without(F.col("text"), F.col("__dropped")))
     added = [F.coalesce(F.array_sort("__dropped"), F.array().cast("array<int>")).alias(dropped)] if dropped else []
     return joined.select(*docs.columns, *added)

@@ -87,3 +87,11 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
     rows = sorted((str(r["doc_id"]), r["text"]) for r in dedup_lines(docs).collect())
     assert rows == [("4", line), ("4", line), ("9", "end"), ("None", "")]
     assert dedup_lines(docs.limit(0)).collect() == []
+
+
+def test_lines_are_taken_out_of_texts_within_spark(spark, capsys):
+    texts = ["a line\n\n" * 3000, "\na line\nlast\n", None, ""]
+    out = dedup_lines(documents(spark, texts))
+    assert [r["text"] for r in out.orderBy("doc_id").collect()] == ["a line\n" + "\n" * 3000, "\nlast\n", None, ""]
+    out.explain()
+    assert "EvalPython" not in capsys.readouterr().out
