@@ -26,6 +26,8 @@ _K1, _B = 1.2, 0.75
 _DIMENSIONS = 128
 # Texts per shard, and at most in all, from which the tree of shards is grown on Spark's driver.
 _SAMPLE, _MOST_SAMPLED = 100, 100_000
+# Whole windows that go back to Spark at a time.
+_LISTED = 1000
 
 
 def _parts(window: int, tokenizer_file: str, end_id: int, kind: type):
@@ -68,6 +70,19 @@ def _document_counts(kind: type):
     return count
 
 
+def _listed(kind: type):
+    """``ids`` as lists of numbers instead of bytes, some rows at a time, so that a task's memory does not follow the size of Spark's batches."""
+
+    def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin in range(0, batch.num_rows, _LISTED):
+                rows = batch.slice(begin, _LISTED)
+                values, cuts = numbers(rows.column("ids"), kind)
+                yield rows.set_column(rows.schema.get_field_index("ids"), "ids", ids_column(values.astype(np.uint32), cuts))
+
+    return convert
+
+
 @cache
 def _directions(tokens: int) -> np.ndarray:
     """A random direction for each token, drawn once in a worker process."""
@@ -227,7 +242,7 @@ def _grown(rests: DataFrame, weights: np.ndarray, total: int, texts: int, shard_
 
 
 def pack(
-    docs: DataFrame, tokenizer_file: str, end_id: int = 0, window: int = 1024, shard_tokens: int = 2_000_000, query_terms: int = 24
+    docs: DataFrame, tokenizer_file: str, end_id: int = 0, window: int = 1024, shard_tokens: int = 2_000_000, query_terms: int = 24, with_ids: bool = True
 ) -> DataFrame:
     """Encode whole texts, end each with ``end_id``, and pack all ids into sequences of ``window`` ids.
 
@@ -238,7 +253,10 @@ def pack(
 
     A shard holds at most about ``shard_tokens`` ids of texts with like content, which bounds a task's memory and time.
     The weights count texts over the whole corpus. ``query_terms`` is how many of a text's terms the index is
-    asked for.
+    asked for. ``ids`` is left out unless ``with_ids``.
+
+    Each task has one Python process at a time, which also makes the lists of ids: a second one for them would hold
+    its own copy of everything that a process keeps.
     """
     doc = docs.schema["doc_id"].dataType.simpleString()
     kind = id_type(tokenizer_file, end_id)
@@ -271,33 +289,28 @@ def pack(
         begins = offsets[pieces[:, 0]] + pieces[:, 1]
         places = np.repeat(begins - (ends - pieces[:, 2]), pieces[:, 2]) + np.arange(ends[-1])
         number = np.repeat(np.arange(len(sequences)), counts)
-        packed, cuts = values[places], np.append(0, ends)
-        return pa.table(
-            {
-                "doc_id": shard.column("doc_id").take(text),
-                "start": pa.array(one_array(shard.column("start")).to_numpy()[pieces[:, 0]] + pieces[:, 1]),
-                "length": pieces[:, 2],
-                "doc_tokens": shard.column("doc_tokens").take(text),
-                "sequence_id": 2 * ((int(shard.column("shard")[0].as_py()) << 32) + number) + 1,
-                "offset": ends - pieces[:, 2] - first,
-                "ids_crc32": piece_crc32(packed, cuts),
-                "ids": bytes_column(packed, cuts),
-            }
-        )
-
-    def listed(ids: pa.Array) -> pa.Array:
-        values, cuts = numbers(ids, kind)
-        return ids_column(values.astype(np.uint32), cuts)
+        packed, cuts = values[places].astype(np.uint32), np.append(0, ends)
+        columns = {
+            "doc_id": shard.column("doc_id").take(text),
+            "start": pa.array(one_array(shard.column("start")).to_numpy()[pieces[:, 0]] + pieces[:, 1]),
+            "length": pieces[:, 2],
+            "doc_tokens": shard.column("doc_tokens").take(text),
+            "sequence_id": 2 * ((int(shard.column("shard")[0].as_py()) << 32) + number) + 1,
+            "offset": ends - pieces[:, 2] - first,
+            "ids_crc32": piece_crc32(packed, cuts),
+        }
+        return pa.table(columns | ({"ids": ids_column(packed, cuts)} if with_ids else {}))
 
     dealt = rests.withColumn("shard", F.arrow_udf(shard_of, "long")("terms", "times") if shards.count > 1 else F.lit(0).cast("long"))
-    schema = f"doc_id {doc}, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long, ids binary"
+    schema = f"doc_id {doc}, start long, length long, doc_tokens long, sequence_id long, offset long, ids_crc32 long" + ", ids array<int>" * with_ids
     mixed = dealt.groupBy("shard").applyInArrow(fill, schema)
     # Even numbers are whole windows of one document, odd ones the shards' sequences.
     number = (2 * F.monotonically_increasing_id()).alias("sequence_id")
-    alone = whole.select("doc_id", "start", F.lit(window).cast("long").alias("length"), "doc_tokens", number, F.lit(0).cast("long").alias("offset"), "ids_crc32", "ids")
-    return alone.unionByName(mixed).withColumn("ids", F.arrow_udf(listed, "array<int>")("ids"))
+    alone = whole.select("doc_id", "start", F.lit(window).cast("long").alias("length"), "doc_tokens", number, F.lit(0).cast("long").alias("offset"), "ids_crc32", *["ids"] * with_ids)
+    return (alone.mapInArrow(_listed(kind), schema) if with_ids else alone).unionByName(mixed)
 
 
 def packing_plan(docs: DataFrame, tokenizer_file: str, end_id: int = 0, window: int = 1024) -> DataFrame:
     """Where ``pack`` puts every piece, without its ids."""
-    return pack(docs, tokenizer_file, end_id, window).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = pack(docs, tokenizer_file, end_id, window, with_ids=False)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

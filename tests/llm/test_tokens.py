@@ -137,6 +137,13 @@ def test_packing_matches_long_texts_by_all_their_terms(spark, tokenizer):
     assert same / len(rows) > 0.6
 
 
+def test_packing_takes_one_python_process_a_task(spark):
+    docs = documents(spark, [prose(n, 200) for n in range(4)])
+    plan = pack(docs, default_tokenizer_file(), 0, window=256)._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("FlatMapGroupsInArrow")]
+    assert "ArrowEvalPython" not in above
+
+
 def test_packing_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["b c", "b c", None], [5, 5, None])
     assert sum(r["length"] for r in packing_plan(docs, default_tokenizer_file()).collect()) == 7
